@@ -13,7 +13,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from quarry.functions.text import flag_true, is_ascii_digits
 from quarry.functions.time import ntz_epoch_micros, parse_us_timestamp
@@ -29,6 +37,15 @@ INCIDENT_FEED_SCHEMA = StructType([StructField(c, StringType(), True) for c in R
 INCIDENT_COLUMNS = ["id", "case_number", "event_time", "block", "iucr", "primary_type",
                     "description", "arrest", "domestic", "beat", "district", "year", "updated_at"]
 
+INCIDENT_TYPED_SCHEMA = StructType([
+    StructField("id", LongType()), StructField("case_number", StringType()),
+    StructField("event_time", TimestampNTZType()), StructField("block", StringType()),
+    StructField("iucr", StringType()), StructField("primary_type", StringType()),
+    StructField("description", StringType()), StructField("arrest", BooleanType()),
+    StructField("domestic", BooleanType()), StructField("beat", StringType()),
+    StructField("district", StringType()), StructField("year", IntegerType()),
+    StructField("updated_at", TimestampNTZType())])
+
 # Offence codes starting with these two digits are violent crimes.
 VIOLENT_PREFIXES = ("01", "02", "03", "04", "05", "06")
 
@@ -63,14 +80,15 @@ def is_header_copy() -> F.Column:
     return ~F.coalesce(is_ascii_digits("id"), F.lit(False))
 
 
-def type_incidents(feed: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
-    """Drop header copies and type the requested columns.
+def type_incidents(feed: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS,
+                   extra: Sequence[str] = ()) -> DataFrame:
+    """Drop header copies and type the requested columns (``extra`` columns pass through).
 
     Dates parse as ``MM/dd/yyyy hh:mm:ss AM|PM`` (anything else is NULL), flags are
     true only for the text 'true', year is an int only when it is four digits;
     other columns keep the feed's text.
     """
-    return feed.where(~is_header_copy()).select(*[_TYPED[c]().alias(c) for c in columns])
+    return feed.where(~is_header_copy()).select(*[_TYPED[c]().alias(c) for c in columns], *extra)
 
 
 def incident_history(feed: DataFrame) -> DataFrame:
@@ -153,11 +171,15 @@ SELECT CAST(id AS BIGINT) AS id, case_number,
 FROM (SELECT DISTINCT * FROM incident_feed WHERE regexp_full_match(id, '[0-9]+'))
 """
 
+# Typed rows with their place in the feed (``pos``), the order rows arrive in.
+POSITIONED_INCIDENTS_SQL = (
+    TYPED_INCIDENTS_SQL.replace("FROM incident_feed", "FROM (SELECT *, row_number() OVER () AS pos FROM incident_feed)")
+    .replace("AS updated_at", "AS updated_at, pos"))
+
 CURRENT_INCIDENTS_SQL = f"""
 SELECT {", ".join(INCIDENT_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, pos) AS rn
-  FROM ({TYPED_INCIDENTS_SQL.replace("FROM incident_feed", "FROM (SELECT *, row_number() OVER () AS pos FROM incident_feed)")
-                            .replace("AS updated_at", "AS updated_at, pos")})
+  FROM ({POSITIONED_INCIDENTS_SQL})
 ) WHERE rn = 1
 """
 

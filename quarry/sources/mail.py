@@ -61,7 +61,7 @@ def parse_mail(files: DataFrame) -> DataFrame:
     value = F.regexp_replace(F.regexp_extract("_h", _DATE, 1), r"\A\s+|\s+\z", "")
     tokens = F.split(value, " ", -1)
     reason = F.when(~has_date, F.lit("no_date")).when(F.size(tokens) < 3, F.lit("short_date"))
-    return df.select("row_key", "user", F.when(has_date, tokens[2]).alias("month"), "body", "modified_at",
+    return df.select("row_key", "user", F.when(has_date, F.get(tokens, 2)).alias("month"), "body", "modified_at",
                      reason.alias("reason"))
 
 

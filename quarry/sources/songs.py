@@ -33,10 +33,10 @@ def parse_songs(lines: DataFrame) -> DataFrame:
     f = _split(lines).where(F.size("_f") >= SONG_FIELDS)
     return f.select(
         "line_no",
-        trim_control(F.col("_f")[0]).alias("title"),
-        trim_control(F.col("_f")[2]).alias("artist"),
-        lenient_double(trim_control(F.col("_f")[3]), nan_text=True).alias("duration"),
-        trim_control(F.col("_f")[SONG_FIELDS - 1]).alias("year"))
+        trim_control(F.get("_f", 0)).alias("title"),
+        trim_control(F.get("_f", 2)).alias("artist"),
+        lenient_double(trim_control(F.get("_f", 3)), nan_text=True).alias("duration"),
+        trim_control(F.get("_f", SONG_FIELDS - 1)).alias("year"))
 
 
 def song_rejects(lines: DataFrame) -> DataFrame:
