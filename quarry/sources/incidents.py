@@ -97,14 +97,17 @@ def incident_history(feed: DataFrame) -> DataFrame:
 
 
 def with_feed_position(feed: DataFrame) -> DataFrame:
-    """Add the row's place in the feed (``_file``, ``_row``) when it was read from
-    Parquet files; otherwise NULLs. Reading the position costs no column I/O."""
-    try:
-        return feed.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        return feed.select("*", F.lit(None).cast("string").alias("_file"),
-                           F.lit(None).cast("long").alias("_row"))
+    """Add the row's place in the feed (``_file``, ``_row``). For Parquet input it is
+    the file and row index, which costs no column I/O; for other input it is the
+    partition order."""
+    if feed.inputFiles():
+        try:
+            return feed.select("*", F.col("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+        except AnalysisException:
+            pass
+    return feed.select("*", F.lit(None).cast("string").alias("_file"),
+                       F.monotonically_increasing_id().alias("_row"))
 
 
 def current_incidents(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -129,6 +132,20 @@ def current_incidents(feed: DataFrame, columns: Sequence[str] | None = None) ->
     return latest.select("id", *wanted)
 
 
+def upsert_current(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """Merge a feed batch into an existing current table: a batch row replaces the
+    stored row of its id only with a later ``updated_at``; within the batch, the
+    first of equally recent versions wins."""
+    stored = current.select(*INCIDENT_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"),
+                            F.lit(None).cast("long").alias("_row"))
+    batch = with_feed_position(feed).where(~is_header_copy()).select(
+        *[_TYPED[c]().alias(c) for c in INCIDENT_COLUMNS], F.lit(1).alias("_src"), "_file", "_row")
+    values = [c for c in INCIDENT_COLUMNS if c != "id"]
+    merged = latest_by_key(stored.unionByName(batch), ["id"], ntz_epoch_micros("updated_at"),
+                           [F.col("_src"), F.col("_file"), F.col("_row")], values)
+    return merged.select(*INCIDENT_COLUMNS)
+
+
 def incident_rejects(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be placed in time or on a beat, with the first failing reason:
     'header' (id not all digits), 'bad_date' (date does not parse) or 'no_beat'."""

@@ -23,26 +23,32 @@ def read_song_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return read_raw(spark, path, SONG_LINES_SCHEMA, fmt)
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("line_no", "line", F.split("line", ",", -1).alias("_f"))
+def field(line: str, index: int) -> F.Column:
+    """Field ``index`` (0-based) of a comma-separated line, cut with ``substring_index``
+    so no array of all fields is built."""
+    return F.substring_index(F.substring_index(F.col(line), ",", index + 1), ",", -1)
+
+
+def field_count(line: str) -> F.Column:
+    """Number of comma-separated fields (commas + 1)."""
+    return F.length(line) - F.length(F.replace(F.col(line), F.lit(","), F.lit(""))) + 1
 
 
 def parse_songs(lines: DataFrame) -> DataFrame:
     """Accepted lines as (line_no, title, artist, duration, year); repeats are kept.
     Duration 'nan' (any case) is NaN, other non-numbers NULL; year stays text."""
-    f = _split(lines).where(F.size("_f") >= SONG_FIELDS)
-    return f.select(
+    return lines.where(field_count("line") >= SONG_FIELDS).select(
         "line_no",
-        trim_control(F.get("_f", 0)).alias("title"),
-        trim_control(F.get("_f", 2)).alias("artist"),
-        lenient_double(trim_control(F.get("_f", 3)), nan_text=True).alias("duration"),
-        trim_control(F.get("_f", SONG_FIELDS - 1)).alias("year"))
+        trim_control(field("line", 0)).alias("title"),
+        trim_control(field("line", 2)).alias("artist"),
+        lenient_double(trim_control(field("line", 3)), nan_text=True).alias("duration"),
+        trim_control(field("line", SONG_FIELDS - 1)).alias("year"))
 
 
 def song_rejects(lines: DataFrame) -> DataFrame:
     """Lines with fewer than 166 fields, with the field count."""
-    f = _split(lines).where(F.size("_f") < SONG_FIELDS)
-    return f.select("line_no", "line", F.size("_f").alias("fields"), F.lit("short").alias("reason"))
+    return (lines.where(field_count("line") < SONG_FIELDS)
+            .select("line_no", "line", field_count("line").alias("fields"), F.lit("short").alias("reason")))
 
 
 _TRIM_SQL = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

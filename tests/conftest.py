@@ -19,7 +19,7 @@ TABLES = ["incident_feed", "trade_bars", "ngram_lines", "song_lines", "mail_file
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -50,12 +50,18 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
-        pytest.skip("no odd-rows folder")
+        pytest.skip("no odd-rows folder beside the scale folders")
     return path
 
 
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
+
+
 class Result:
     """Column names and rows of a DuckDB result."""
 
