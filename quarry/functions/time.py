@@ -22,33 +22,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _digits(col: Column, pos: int, length: int) -> Column:
+    return F.substring(col, pos, length).try_cast("int")
 
 
 def parse_us_timestamp(c: str | Column) -> Column:
-    """``MM/dd/yyyy hh:mm:ss AM|PM`` to timestamp_ntz; any other text or NULL gives NULL."""
+    """``MM/dd/yyyy hh:mm:ss AM|PM`` to timestamp_ntz; any other text or NULL gives NULL.
+
+    The fixed-width text is checked once against the pattern and then cut by
+    position, which is much cheaper than one pattern match per field.
+    """
     col = _col(c)
-    p = US_TIMESTAMP
-    hour12 = _part(col, p, 4)
-    pm = F.regexp_extract(col, p, 7) == F.lit("PM")
+    hour12 = _digits(col, 12, 2)
+    pm = F.substring(col, 21, 2) == F.lit("PM")
     hour = F.when((hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
     ts = F.try_make_timestamp_ntz(
-        years=_part(col, p, 3), months=_part(col, p, 1), days=_part(col, p, 2),
-        hours=hour, mins=_part(col, p, 5), secs=_part(col, p, 6).cast("decimal(16,6)"),
+        years=_digits(col, 7, 4), months=_digits(col, 1, 2), days=_digits(col, 4, 2),
+        hours=hour, mins=_digits(col, 15, 2), secs=_digits(col, 18, 2).cast("decimal(16,6)"),
     )
-    return F.when(col.rlike(p), ts)
+    return F.when(col.rlike(US_TIMESTAMP), ts)
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` to timestamp_ntz; any other text or NULL gives NULL."""
     col = _col(c)
-    p = ISO_TIMESTAMP
     ts = F.try_make_timestamp_ntz(
-        years=_part(col, p, 1), months=_part(col, p, 2), days=_part(col, p, 3),
-        hours=_part(col, p, 4), mins=_part(col, p, 5), secs=_part(col, p, 6).cast("decimal(16,6)"),
+        years=_digits(col, 1, 4), months=_digits(col, 6, 2), days=_digits(col, 9, 2),
+        hours=_digits(col, 12, 2), mins=_digits(col, 15, 2), secs=_digits(col, 18, 2).cast("decimal(16,6)"),
     )
-    return F.when(col.rlike(p), ts)
+    return F.when(col.rlike(ISO_TIMESTAMP), ts)
 
 
 def calendar_parts(ts: str | Column) -> dict[str, Column]:

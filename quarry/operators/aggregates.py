@@ -58,3 +58,22 @@ def metric_summary(df: DataFrame, metric: str, prefix: str | None = None) -> Dat
     p = prefix or metric
     return df.agg(F.avg(metric).alias(f"avg_{p}"), F.min(metric).alias(f"min_{p}"),
                   F.max(metric).alias(f"max_{p}"))
+
+
+def align_periods(df: DataFrame, key: Sequence[str], period: str, first: tuple, second: tuple,
+                  names: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """Per key, row counts in two inclusive ranges of ``period``, keeping keys present in
+    both. One scan and one aggregate pair the periods by key (a NULL key is a key of
+    its own), so no join is needed."""
+    in_first = F.col(period).between(first[0], first[1])
+    in_second = F.col(period).between(second[0], second[1])
+    totals = df.groupBy(*key).agg(F.count_if(in_first).alias(names[0]), F.count_if(in_second).alias(names[1]))
+    return totals.where((F.col(names[0]) > 0) & (F.col(names[1]) > 0))
+
+
+def pivot_series(df: DataFrame, period: str, key: str, value: str, fill=0) -> DataFrame:
+    """Period x key matrix of ``value``: one row per period, one column per key value.
+    Run it on pre-aggregated rows; the number of columns is the number of keys."""
+    wide = df.groupBy(period).pivot(key).agg(F.first(value))
+    cols = [c for c in wide.columns if c != period]
+    return (wide.fillna(fill, subset=cols) if fill is not None else wide).orderBy(period)

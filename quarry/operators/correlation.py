@@ -52,7 +52,7 @@ def series_correlation(a_periods: Column, a_values: Column, b_periods: Column,
     return n.cast("int"), r
 
 
-def block_pairs(entities: DataFrame, key: str, blocks: int = 16) -> DataFrame:
+def entity_pairs(entities: DataFrame, key: str, blocks: int = 16) -> DataFrame:
     """Every unordered pair of distinct entities once, as ``a_<col>``/``b_<col>`` with a.key < b.key.
 
     Entities are hashed into ``blocks`` groups; each pair of groups (i <= j) is one
@@ -86,12 +86,12 @@ def pair_correlation(series: DataFrame, key: str, pairs: DataFrame | None = None
                      blocks: int = 16) -> DataFrame:
     """Correlation for pairs of entities from their series (``periods``, ``values``).
 
-    Without ``pairs`` every pair of entities is scored (see ``block_pairs``);
+    Without ``pairs`` every pair of entities is scored (see ``entity_pairs``);
     with ``pairs`` (columns beat_a, beat_b) only those pairs are, by two
     equi-joins with the series table.
     """
     if pairs is None:
-        p = block_pairs(series, key, blocks)
+        p = entity_pairs(series, key, blocks)
     else:
         sa = series.select(*[F.col(c).alias(f"a_{c}") for c in series.columns])
         sb = series.select(*[F.col(c).alias(f"b_{c}") for c in series.columns])

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.operators.aggregates import metric_summary
+from quarry.operators.relational import drop_incomplete, sequence_blocks
+from quarry.operators.windows import join_previous_block
 from quarry.operators.models import DEFAULT_SEED, forest_pipeline, is_test_row, mape
 from quarry.sources.bars import (
     BAR_COLUMNS,
+    BAR_REJECTS_SQL,
     TYPED_BARS_SQL,
     VAR_COLUMNS,
     bar_rejects,
@@ -50,6 +53,7 @@ def bar_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BAR_INGEST_SQL = TYPED_BARS_SQL
+BAR_REJECTS_SQL = BAR_REJECTS_SQL
 
 
 def block_of(bar_num: str = "bar_num", size: int = BLOCK_SIZE) -> F.Column:
@@ -103,13 +107,9 @@ BAR_BLOCK_SUMMARIES_SQL = f"WITH bars AS ({TYPED_BARS_SQL}),{_BLOCK_CTES}\n{_BLO
 def block_features(typed: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
     """Bars after the first block joined to their trade's previous-block summary;
     rows with a NULL in any output column are dropped."""
-    summaries = block_summaries(typed, size).withColumnRenamed("block", "_prev")
-    later = typed.where(F.col("bar_num") > size).withColumn("_prev", block_of("bar_num", size) - 1)
-    joined = later.join(summaries, ["trade_id", "_prev"]).select(*FEATURE_COLUMNS)
-    complete = F.lit(True)
-    for c in FEATURE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    return joined.where(complete)
+    later = sequence_blocks(typed.where(F.col("bar_num") > size), "bar_num", size)
+    joined = join_previous_block(later, block_summaries(typed, size), "trade_id", "block")
+    return drop_incomplete(joined.select(*FEATURE_COLUMNS))
 
 
 def bar_block_features(bars: DataFrame) -> DataFrame:

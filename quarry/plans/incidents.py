@@ -13,14 +13,15 @@ and are used by the tests as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import starts_with_any
-from quarry.operators.aggregates import count_by, seasonal_profile
+from quarry.operators.aggregates import align_periods, count_by, pivot_series, seasonal_profile
 from quarry.operators.correlation import collect_series, normalized_edges, pair_correlation
 from quarry.operators.graph import connected_components
 from quarry.operators.ranking import top_k
+from quarry.operators.relational import prefix_key, sort_rows
+from quarry.operators.windows import lag_features
 from quarry.operators.ttest import paired_t_test
 from quarry.sources.incidents import (
     CURRENT_INCIDENTS_SQL,
@@ -88,7 +89,7 @@ def monthly_incident_profile(feed: DataFrame) -> DataFrame:
     cur = current_incidents(feed, ["event_time", "year"])
     rows = (cur.where(F.col("event_time").isNotNull() & F.col("year").isNotNull())
             .select("year", F.lpad(F.month("event_time").cast("string"), 2, "0").alias("month")))
-    return seasonal_profile(rows, ["year"], ["month"]).orderBy("month")
+    return sort_rows(seasonal_profile(rows, ["year"], ["month"]), ["month"])
 
 
 def monthly_incident_profile_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +263,7 @@ FROM current GROUP BY iucr
 def block_prefix_counts_by_year(feed: DataFrame) -> DataFrame:
     """Incidents per (year, hundred-block prefix = first five characters of block)."""
     cur = current_incidents(feed, ["block", "year"])
-    rows = (cur.where(F.col("year").isNotNull() & F.col("block").isNotNull())
-            .select("year", F.substring("block", 1, 5).alias("prefix")))
+    rows = prefix_key(cur.where(F.col("year").isNotNull() & F.col("block").isNotNull()), "block", 5, "prefix")
     return count_by(rows, ["year", "prefix"])
 
 
@@ -393,10 +393,7 @@ def beat_year_matrix(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS
     """Year x beat matrix of incident counts: one row per year, one column per beat,
     0 where a beat had none that year. The pivot runs on the (beat, year) counts,
     whose size is bounded by beats x years."""
-    counts = beat_year_counts(feed, years)
-    wide = counts.groupBy("year").pivot("beat").agg(F.first("n"))
-    beats = [c for c in wide.columns if c != "year"]
-    return wide.fillna(0, subset=beats).orderBy("year")
+    return pivot_series(beat_year_counts(feed, years), "year", "beat", "n", fill=0)
 
 
 def beat_year_matrix_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,9 +504,7 @@ def district_period_totals(feed: DataFrame, first: tuple[int, int] = FIRST_PERIO
     the periods; a NULL district is a key of its own.
     """
     cur = current_incidents(feed, ["district", "year", *by])
-    totals = cur.groupBy(*by, "district").agg(F.count_if(_in_years("year", first)).alias("a"),
-                                              F.count_if(_in_years("year", second)).alias("b"))
-    return totals.where((F.col("a") > 0) & (F.col("b") > 0))
+    return align_periods(cur, [*by, "district"], "year", first, second)
 
 
 def district_period_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,14 +577,8 @@ def weekly_beat_lags(feed: DataFrame) -> DataFrame:
     partition holds one row per observed week of one beat: its size is bounded
     by the calendar, not by the number of incidents.
     """
-    panel = weekly_beat_panel(feed)
-    w = Window.partitionBy("beat").orderBy("year", "week")
-    lags = []
-    for m in PANEL_MEASURES:
-        lags += [F.lag(m, 1).over(w).alias(f"lag1_{m}"), F.lag(m, 2).over(w).alias(f"lag2_{m}")]
-    out = panel.select("year", "week", "beat", "n", "arrests", "domestic", "violent", *lags,
-                       F.row_number().over(w).alias("_rn"))
-    return out.where(F.col("_rn") > 2).drop("_rn")
+    panel = weekly_beat_panel(feed).select("year", "week", "beat", "n", "arrests", "domestic", "violent")
+    return lag_features(panel, "beat", ["year", "week"], PANEL_MEASURES, (1, 2))
 
 
 def weekly_beat_lags_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import scan_keyed, to_cells
 from quarry.sources import mail as mail_source
 from quarry.sources.mail import ingest_messages, mail_rejects, read_mail_files
 from quarry.sources.tables import table_path
@@ -77,10 +78,7 @@ def messages_by_user_month_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_cells(messages: DataFrame) -> DataFrame:
     """The table as keyed cells: three rows per message ('body:body', 'month:month',
     'user:user') with the message's write time and the cell value."""
-    cells = F.array(*[F.struct(F.lit(f"{c}:{c}").alias("column"), F.col(c).alias("value"))
-                      for c in ("body", "month", "user")])
-    return (messages.select("row_key", "written_at", F.explode(cells).alias("_c"))
-            .select("row_key", F.col("_c.column").alias("column"), "written_at", F.col("_c.value").alias("value")))
+    return to_cells(messages, "row_key", "written_at", ["body", "month", "user"])
 
 
 def message_cells_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +98,8 @@ def scan_message_table(spark: SparkSession, table: str, user: str | None = None,
                        month: str | None = None) -> DataFrame:
     """Filtered scan of a stored message table: the month filter prunes partitions,
     the user filter is pushed into the Parquet reader."""
-    df = spark.read.parquet(table)
-    if month is not None:
-        df = df.where(F.col("month") == F.lit(month))
-    if user is not None:
-        df = df.where(F.col("user") == F.lit(user))
-    return df.select(*SCAN_COLUMNS)
+    equals = {k: v for k, v in (("month", month), ("user", user)) if v is not None}
+    return scan_keyed(spark.read.parquet(table), SCAN_COLUMNS, equals)
 
 
 _MESSAGES_CTE = f"messages AS ({MAIL_INGEST_SQL})"

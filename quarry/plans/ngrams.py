@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import is_ascii_digits
 from quarry.operators.aggregates import population_stddev
 from quarry.operators.ranking import top_k
+from quarry.operators.relational import filter_valid_year, tag_substrings
 from quarry.sources.ngrams import (
     NGRAM_REJECTS_SQL,
     PARSED_NGRAMS_SQL,
@@ -46,11 +46,8 @@ NGRAM_PARSE_SQL = PARSED_NGRAMS_SQL
 def pattern_tags(parsed: DataFrame, patterns: Sequence[str] = PATTERNS) -> DataFrame:
     """One row per (line_no, word position, pattern) where the word contains the pattern
     (case-sensitive; several occurrences in one word give one row)."""
-    words = parsed.select("line_no", "year", "volumes", F.posexplode("words").alias("pos", "word"))
-    pats = F.array(*[F.lit(p) for p in patterns])
-    hits = F.filter(pats, lambda p: F.contains(F.col("word"), p))
-    return words.select("line_no", F.col("pos").cast("int").alias("pos"), F.explode(hits).alias("pattern"),
-                        "word", "year", "volumes")
+    tags = tag_substrings(parsed, "words", patterns, keep=["line_no", "year", "volumes"])
+    return tags.select("line_no", "pos", "pattern", "word", "year", "volumes")
 
 
 def ngram_pattern_tags(lines: DataFrame, patterns: Sequence[str] = PATTERNS) -> DataFrame:
@@ -64,7 +61,7 @@ def ngram_pattern_tags_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_pattern_means(lines: DataFrame, patterns: Sequence[str] = PATTERNS) -> DataFrame:
     """Mean volumes per (year, pattern) over pattern-matching words of lines with a
     four-digit year; a bigram whose two words match contributes twice."""
-    parsed = parse_ngrams(lines).where(is_ascii_digits("year", 4))
+    parsed = filter_valid_year(parse_ngrams(lines), "year")
     tags = pattern_tags(parsed, patterns)
     return tags.groupBy("year", "pattern").agg(F.avg("volumes").alias("avg_volumes"))
 
@@ -103,7 +100,7 @@ NGRAM_VOLUME_STDDEV_SQL = f"SELECT stddev_pop(volumes) AS stddev FROM ({PARSED_N
 
 def ngram_year_means(lines: DataFrame) -> DataFrame:
     """Parsed lines and their mean volumes per four-digit year."""
-    parsed = parse_ngrams(lines).where(is_ascii_digits("year", 4))
+    parsed = filter_valid_year(parse_ngrams(lines), "year")
     return parsed.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("volumes").alias("avg_volumes"))
 
 
@@ -137,7 +134,7 @@ GROUP BY word ORDER BY total DESC, word LIMIT 20
 
 def approx_distinct_words_by_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct word texts per four-digit year."""
-    parsed = parse_ngrams(lines).where(is_ascii_digits("year", 4))
+    parsed = filter_valid_year(parse_ngrams(lines), "year")
     words = parsed.select("year", F.explode("words").alias("word"))
     return words.groupBy("year").agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import is_ascii_digits
 from quarry.operators.aggregates import group_max_floor
 from quarry.operators.ranking import alphabet_bucket
-from quarry.sources.songs import PARSED_SONGS_SQL, parse_songs, read_song_lines, song_rejects
+from quarry.operators.relational import filter_range, filter_valid_year
+from quarry.sources.songs import PARSED_SONGS_SQL, SONG_REJECTS_SQL, parse_songs, read_song_lines, song_rejects
 from quarry.sources.tables import table_path
 
 RELEASE_YEARS = (2000, 2010)
@@ -28,14 +28,14 @@ def song_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SONG_PARSE_SQL = PARSED_SONGS_SQL
+SONG_REJECTS_SQL = SONG_REJECTS_SQL
 
 
 def songs_in_years(lines: DataFrame, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """Parsed songs whose year is four digits within ``years``; repeats stay.
     A filter over a scan: no shuffle."""
-    songs = parse_songs(lines)
-    ok = is_ascii_digits("year", 4) & F.col("year").try_cast("int").between(years[0], years[1])
-    return songs.where(ok)
+    valid = filter_valid_year(parse_songs(lines), "year")
+    return filter_range(valid, F.col("year").try_cast("int"), years[0], years[1])
 
 
 def songs_in_years_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ FROM ({PARSED_SONGS_SQL}) GROUP BY artist
 
 def songs_per_year(lines: DataFrame) -> DataFrame:
     """Songs (repeats counted) and distinct artists per four-digit release year."""
-    songs = parse_songs(lines).where(is_ascii_digits("year", 4))
+    songs = filter_valid_year(parse_songs(lines), "year")
     return songs.groupBy("year").agg(F.count(F.lit(1)).alias("songs"),
                                      F.countDistinct("artist").alias("artists"))
 

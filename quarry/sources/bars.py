@@ -88,3 +88,11 @@ SELECT {", ".join(BAR_COLUMNS)} FROM (
                                ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _VALUE_ORDER)}) AS rn
   FROM ({_TYPED_BARS_SQL})) WHERE rn = 1
 """
+
+BAR_REJECTS_SQL = f"""
+SELECT trade_id, bar_num, reason FROM (
+  SELECT trade_id, bar_num,
+         CASE WHEN t IS NULL THEN 'no_trade_id' WHEN b IS NULL THEN 'no_bar_num' WHEN b < 1 THEN 'bad_bar_num' END AS reason
+  FROM (SELECT trade_id, bar_num, {_int_sql("trade_id", "BIGINT")} AS t, {_int_sql("bar_num")} AS b FROM trade_bars))
+WHERE reason IS NOT NULL
+"""

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from quarry.functions.text import flag_true, is_ascii_digits
 from quarry.functions.time import ntz_epoch_micros, parse_us_timestamp
 from quarry.operators.latest import latest_by_key
+from quarry.operators.relational import tag_rejects
 from quarry.sources.tables import read_raw
 
 RAW_COLUMNS = ["id", "case_number", "date", "block", "iucr", "primary_type", "description",
@@ -149,11 +150,9 @@ def upsert_current(current: DataFrame, feed: DataFrame) -> DataFrame:
 def incident_rejects(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be placed in time or on a beat, with the first failing reason:
     'header' (id not all digits), 'bad_date' (date does not parse) or 'no_beat'."""
-    reason = (F.when(is_header_copy(), F.lit("header"))
-              .when(parse_us_timestamp("date").isNull(), F.lit("bad_date"))
-              .when(F.col("beat").isNull(), F.lit("no_beat")))
-    return (feed.select("id", "date", "beat", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    rules = [("header", is_header_copy()), ("bad_date", parse_us_timestamp("date").isNull()),
+             ("no_beat", F.col("beat").isNull())]
+    return tag_rejects(feed.select("id", "date", "beat"), rules).where(F.col("reason").isNotNull())
 
 
 # --- DuckDB statements of the same rules, used by the tests ----------------------------

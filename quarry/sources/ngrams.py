@@ -27,7 +27,8 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def _classified(lines: DataFrame) -> DataFrame:
     stripped = F.regexp_replace("line", WHITE_SPACE + "+\\z", "")
-    tokens = F.split(stripped, WHITE_SPACE, -1)
+    # One separator character, so the split takes Java's single-character fast path.
+    tokens = F.split(F.regexp_replace(stripped, "[ \\r\\n]", "\t"), "\t", -1)
     df = lines.select("line_no", "line", tokens.alias("_t"))
     n = F.size("_t")
     vol = F.when(n == 4, F.col("_t")[3]).when(n == 5, F.col("_t")[4])

@@ -63,3 +63,8 @@ SELECT line_no,
   {_TRIM_SQL.format(x='f[166]')} AS year
 FROM (SELECT line_no, string_split(line, ',') AS f FROM song_lines) WHERE len(f) >= 166
 """
+
+SONG_REJECTS_SQL = """
+SELECT line_no, line, CAST(len(string_split(line, ',')) AS INTEGER) AS fields, 'short' AS reason
+FROM song_lines WHERE len(string_split(line, ',')) < 166
+"""

@@ -20,12 +20,12 @@ CASES = [
     (incidents, "beat_yearly_series"), (incidents, "beat_pair_correlation"), (incidents, "correlated_beats"),
     (incidents, "correlated_adjacent_beats"), (incidents, "district_period_totals"),
     (incidents, "weekly_beat_panel"), (incidents, "weekly_beat_lags"),
-    (bars, "bar_ingest"), (bars, "bar_block_summaries"), (bars, "bar_block_features"),
+    (bars, "bar_ingest"), (bars, "bar_rejects"), (bars, "bar_block_summaries"), (bars, "bar_block_features"),
     (bars, "walk_forward_folds"), (bars, "bar_monthly_profile"),
     (ngrams, "ngram_parse"), (ngrams, "ngram_rejects"), (ngrams, "ngram_pattern_means"),
     (ngrams, "ngram_volume_stddev"), (ngrams, "ngram_pattern_tags"), (ngrams, "ngram_year_means"),
     (ngrams, "top_ngram_words"),
-    (songs, "song_parse"), (songs, "songs_in_years"), (songs, "artist_longest_song"), (songs, "songs_per_year"),
+    (songs, "song_parse"), (songs, "song_rejects"), (songs, "songs_in_years"), (songs, "artist_longest_song"), (songs, "songs_per_year"),
     (mail, "mail_ingest"), (mail, "mail_rejects"), (mail, "messages_by_user"), (mail, "messages_by_month"),
     (mail, "messages_by_user_month"), (mail, "message_cells"), (mail, "messages_per_user_month"),
 ]

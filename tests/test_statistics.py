@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import student_t_two_sided
-from quarry.operators.correlation import block_pairs, collect_series, pair_correlation
+from quarry.operators.correlation import collect_series, entity_pairs, pair_correlation
 from quarry.operators.graph import connected_components
 from quarry.operators.ttest import paired_t_test
 
@@ -74,10 +74,10 @@ def test_pair_correlation_matches_brute_force(spark):
 
 
 @pytest.mark.parametrize("blocks", [1, 2, 3, 8])
-def test_block_pairs_gives_every_pair_once(spark, blocks):
+def test_entity_pairs_gives_every_pair_once(spark, blocks):
     keys = [f"k{i:03d}" for i in range(37)]
     df = spark.createDataFrame([(k,) for k in keys], "key string")
-    pairs = [(r["a_key"], r["b_key"]) for r in block_pairs(df, "key", blocks).collect()]
+    pairs = [(r["a_key"], r["b_key"]) for r in entity_pairs(df, "key", blocks).collect()]
     assert sorted(pairs) == list(itertools.combinations(keys, 2))
 
 
