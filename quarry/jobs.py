@@ -32,7 +32,7 @@ def ingest_incidents(spark: SparkSession, feed_path: str, output: str, fmt: str
     """Typed history (partitioned by year), current table and quarantine of the feed."""
     feed = read_incident_feed(spark, feed_path, fmt)
     write_table(incident_history(feed), f"{output}/history", partition_by=["year"])
-    write_table(current_incidents(feed), f"{output}/current")
+    write_table(current_incidents(feed), f"{output}/current", partition_by=["year"])
     write_table(incident_rejects(feed), f"{output}/rejects")
 
 
@@ -82,12 +82,13 @@ def load_mail_snapshot(spark: SparkSession, files_path: str, output: str) -> Non
 
 def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> None:
     """Ranked and profile reports as CSV with a header."""
-    feed = incidents._feed(spark, data_dir)
+    current = current_incidents(incidents._feed(spark, data_dir), ["event_time", "year", "block", "beat"])
     neighbors = incidents._neighbors(spark, data_dir)
-    write_csv(incidents.monthly_incident_profile(feed).coalesce(1).orderBy("month"), f"{output}/monthly_profile")
-    write_csv(incidents.top_blocks(feed).coalesce(1), f"{output}/top_blocks")
-    write_csv(incidents.correlated_beats(feed).coalesce(1), f"{output}/correlated_beats")
-    write_csv(incidents.correlated_adjacent_beats(feed, neighbors).coalesce(1), f"{output}/correlated_adjacent_beats")
+    write_csv(incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"), f"{output}/monthly_profile")
+    write_csv(incidents.top_blocks(current).coalesce(1), f"{output}/top_blocks")
+    write_csv(incidents.correlated_beats(current).coalesce(1), f"{output}/correlated_beats")
+    write_csv(incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
+              f"{output}/correlated_adjacent_beats")
 
 
 def write_ngram_reports(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -117,8 +118,8 @@ def write_backtest_report(spark: SparkSession, bars_path: str, output: str) -> D
 
 def write_weekly_predictions(spark: SparkSession, feed_path: str, output: str) -> None:
     """Fit the weekly forecast, save the model and write the held-out predictions."""
-    preds = forecasts.weekly_incident_predictions(read_incident_feed(spark, feed_path),
-                                                  model_path=f"{output}/model")
+    current = current_incidents(read_incident_feed(spark, feed_path), incidents.PANEL_COLUMNS)
+    preds = forecasts.weekly_incident_predictions(current, model_path=f"{output}/model")
     write_table(preds, f"{output}/predictions")
 
 

@@ -209,13 +209,14 @@ BACKTEST_SCHEMA = StructType([
 
 
 def backtest(features: DataFrame, calendar: DataFrame, seed: int = DEFAULT_SEED,
-             parallelism: int = 4) -> DataFrame:
+             parallelism: int = 8) -> DataFrame:
     """Refit a seeded forest per fold on its train months and score its test month.
 
-    ``features`` should be persisted by the caller. Fold membership is a filter on
-    (year, month), so no join is needed per fold. Fits run concurrently as separate
-    Spark jobs. Returns one row per fold with row counts and the MAPE (NULL when the
-    fold has no train rows or no test rows with non-zero profit).
+    ``features`` should be persisted by the caller. Row counts of every fold and role
+    come from one aggregate over the broadcast calendar; fold membership for fitting
+    is a filter on (year, month), so no join is needed per fold. Fits run concurrently
+    as separate Spark jobs. Returns one row per fold with row counts and the MAPE
+    (NULL when the fold has no train rows or no test rows with non-zero profit).
     """
     spark = features.sparkSession
     cal = calendar.collect()  # folds x months rows, bounded by the parameters
@@ -224,6 +225,9 @@ def backtest(features: DataFrame, calendar: DataFrame, seed: int = DEFAULT_SEED,
         f = folds.setdefault(r["fold"], {"train": [], "test": [], "train_date": r["train_date"],
                                          "test_date": r["test_date"]})
         f[r["role"]].append((r["year"], r["month"]))
+    counts = {(r["fold"], r["role"]): r["n"] for r in
+              features.select("year", "month").join(F.broadcast(calendar), ["year", "month"])
+              .groupBy("fold", "role").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def months_filter(months: list[tuple[int, int]]) -> F.Column:
         cond = F.lit(False)
@@ -236,14 +240,11 @@ def backtest(features: DataFrame, calendar: DataFrame, seed: int = DEFAULT_SEED,
 
     def run(fold: int) -> tuple:
         spec = folds[fold]
-        train = labelled.where(months_filter(spec["train"]))
-        test = labelled.where(months_filter(spec["test"]))
-        n_train = train.count()
-        n_test = test.count()
+        n_train, n_test = counts.get((fold, "train"), 0), counts.get((fold, "test"), 0)
         score = None
         if n_train > 0 and n_test > 0:
-            model = pipeline.fit(train)
-            score = model.transform(test).agg(mape("label")).first()[0]
+            model = pipeline.fit(labelled.where(months_filter(spec["train"])))
+            score = model.transform(labelled.where(months_filter(spec["test"]))).agg(mape("label")).first()[0]
         return (fold, spec["train_date"], spec["test_date"], n_train, n_test, score)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -257,7 +258,6 @@ def profit_backtest(bars: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     features = bar_block_features(bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = backtest(features, fold_calendar(spark), seed)
-        result = spark.createDataFrame(result.collect(), BACKTEST_SCHEMA)
     finally:
         features.unpersist()
     return result

@@ -1,7 +1,7 @@
 """Weekly beat forecasts: a random forest predicts a beat's weekly count from the
 beat, the week, the year and the previous two observed weeks' measures.
 
-The feature table is ``weekly_beat_lags``. Rows are split by a hash of
+The feature table is ``weekly_beat_lags`` of the current incidents. Rows are split by a hash of
 (beat, year, week), so the split is fixed across runs; about 20 % go to test.
 The feature table is persisted once and released after fitting and scoring.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quarry.operators.models import DEFAULT_SEED, forest_pipeline, is_test_row
-from quarry.plans.incidents import _feed, weekly_beat_lags
+from quarry.plans.incidents import PANEL_COLUMNS, _current, weekly_beat_lags
 from quarry.session import ensure_checkpoint_dir
 
 LAG_COLUMNS = ["lag1_n", "lag2_n", "lag1_arrests", "lag2_arrests", "lag1_violent", "lag2_violent",
@@ -85,43 +85,43 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def weekly_incident_forecast(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def weekly_incident_forecast(current: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score report of the weekly incident-count forecast."""
-    with WeeklyForecast(weekly_beat_lags(feed), "n", "weekly", seed) as fc:
+    with WeeklyForecast(weekly_beat_lags(current), "n", "weekly", seed) as fc:
         return fc.report()
 
 
-def weekly_violent_forecast(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def weekly_violent_forecast(current: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score report of the weekly violent-incident forecast (its own split)."""
-    with WeeklyForecast(weekly_beat_lags(feed), "violent", "weekly-violent", seed) as fc:
+    with WeeklyForecast(weekly_beat_lags(current), "violent", "weekly-violent", seed) as fc:
         return fc.report()
 
 
-def weekly_forecast_error_by_beat(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def weekly_forecast_error_by_beat(current: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per-beat test error of the weekly incident forecast."""
-    with WeeklyForecast(weekly_beat_lags(feed), "n", "weekly", seed) as fc:
+    with WeeklyForecast(weekly_beat_lags(current), "n", "weekly", seed) as fc:
         return _materialize(fc.errors_by_beat())
 
 
-def weekly_incident_predictions(feed: DataFrame, seed: int = DEFAULT_SEED, model_path: str | None = None) -> DataFrame:
+def weekly_incident_predictions(current: DataFrame, seed: int = DEFAULT_SEED, model_path: str | None = None) -> DataFrame:
     """Predictions for every held-out beat week; with ``model_path`` the fitted model is saved there."""
-    with WeeklyForecast(weekly_beat_lags(feed), "n", "weekly", seed) as fc:
+    with WeeklyForecast(weekly_beat_lags(current), "n", "weekly", seed) as fc:
         if model_path:
             fc.model.write().overwrite().save(model_path)
         return _materialize(fc.predictions())
 
 
 def weekly_incident_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_incident_forecast(_feed(spark, data_dir))
+    return weekly_incident_forecast(_current(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_violent_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_violent_forecast(_feed(spark, data_dir))
+    return weekly_violent_forecast(_current(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_forecast_error_by_beat_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_forecast_error_by_beat(_feed(spark, data_dir))
+    return weekly_forecast_error_by_beat(_current(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_incident_predictions_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_incident_predictions(_feed(spark, data_dir))
+    return weekly_incident_predictions(_current(spark, data_dir, PANEL_COLUMNS))

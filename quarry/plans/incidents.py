@@ -1,10 +1,13 @@
 """Incident analytics: seasonal profiles, rankings, beat correlations, period
 tests and the weekly beat panel.
 
-Every query reads the raw feed and works on the current incidents (latest
-version per id, see ``quarry.sources.incidents``). Each query function takes
-DataFrames and returns a DataFrame; the ``*_at`` functions read the tables
-from a data folder holding ``incident_feed.parquet`` and ``beat_neighbors.parquet``.
+Every query works on the current incidents (latest version per id, see
+``quarry.sources.incidents``): each query function takes a DataFrame of current
+incidents -- a stored current table, or ``current_incidents(feed, columns)`` --
+and returns a DataFrame. The ``*_at`` functions read the raw feed (and the beat
+adjacency list) from a data folder holding ``incident_feed.parquet`` and
+``beat_neighbors.parquet`` and derive the current rows with only the columns the
+query reads.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the raw tables
 and are used by the tests as an independent check.
@@ -40,6 +43,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 NEIGHBOR_SCHEMA = StructType([StructField("beat_a", StringType()), StructField("beat_b", StringType())])
 
 CORRELATION_YEARS = (2016, 2020)
+SERIES_COLUMNS = ["beat", "year"]
+PANEL_COLUMNS = ["event_time", "year", "beat", "arrest", "domestic", "iucr"]
 FIRST_PERIOD = (2008, 2010)
 SECOND_PERIOD = (2016, 2018)
 TOP_BLOCK_YEARS = (2018, 2020)
@@ -49,6 +54,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incident_feed(spark, table_path(data_dir, "incident_feed"))
 
 
+def _current(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Current incidents of the feed in ``data_dir``, carrying only ``columns``."""
+    return current_incidents(_feed(spark, data_dir), columns)
+
+
 def _neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, table_path(data_dir, "beat_neighbors"), NEIGHBOR_SCHEMA)
 
@@ -84,16 +94,15 @@ INCIDENT_CURRENT_SQL = CURRENT_INCIDENTS_SQL
 
 # --- seasonal profiles ----------------------------------------------------------------
 
-def monthly_incident_profile(feed: DataFrame) -> DataFrame:
+def monthly_incident_profile(current: DataFrame) -> DataFrame:
     """Mean incidents per calendar month ('01'..'12') over the years with any in that month."""
-    cur = current_incidents(feed, ["event_time", "year"])
-    rows = (cur.where(F.col("event_time").isNotNull() & F.col("year").isNotNull())
+    rows = (current.where(F.col("event_time").isNotNull() & F.col("year").isNotNull())
             .select("year", F.lpad(F.month("event_time").cast("string"), 2, "0").alias("month")))
     return sort_rows(seasonal_profile(rows, ["year"], ["month"]), ["month"])
 
 
 def monthly_incident_profile_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_incident_profile(_feed(spark, data_dir))
+    return monthly_incident_profile(_current(spark, data_dir, ["event_time", "year"]))
 
 
 MONTHLY_INCIDENT_PROFILE_SQL = with_current("""
@@ -104,16 +113,15 @@ GROUP BY month ORDER BY month
 """)
 
 
-def arrests_by_hour(feed: DataFrame) -> DataFrame:
+def arrests_by_hour(current: DataFrame) -> DataFrame:
     """Mean arrests per hour of day over the dates that had arrests in that hour."""
-    cur = current_incidents(feed, ["arrest", "event_time"])
-    rows = (cur.where(F.col("arrest") & F.col("event_time").isNotNull())
+    rows = (current.where(F.col("arrest") & F.col("event_time").isNotNull())
             .select(F.to_date("event_time").alias("date"), F.hour("event_time").alias("hour")))
     return seasonal_profile(rows, ["date"], ["hour"])
 
 
 def arrests_by_hour_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_hour(_feed(spark, data_dir))
+    return arrests_by_hour(_current(spark, data_dir, ["arrest", "event_time"]))
 
 
 ARRESTS_BY_HOUR_SQL = with_current("""
@@ -124,17 +132,16 @@ GROUP BY hour
 """)
 
 
-def arrests_by_weekday(feed: DataFrame) -> DataFrame:
+def arrests_by_weekday(current: DataFrame) -> DataFrame:
     """Mean arrests per weekday (1 = Sunday) over (year column, ISO week) periods."""
-    cur = current_incidents(feed, ["arrest", "event_time", "year"])
-    rows = (cur.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
+    rows = (current.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
             .select("year", F.weekofyear("event_time").alias("week"),
                     F.dayofweek("event_time").alias("day_of_week")))
     return seasonal_profile(rows, ["year", "week"], ["day_of_week"])
 
 
 def arrests_by_weekday_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_weekday(_feed(spark, data_dir))
+    return arrests_by_weekday(_current(spark, data_dir, ["arrest", "event_time", "year"]))
 
 
 ARRESTS_BY_WEEKDAY_SQL = with_current("""
@@ -146,16 +153,15 @@ GROUP BY day_of_week
 """)
 
 
-def arrests_by_month(feed: DataFrame) -> DataFrame:
+def arrests_by_month(current: DataFrame) -> DataFrame:
     """Mean arrests per calendar month (1..12) over the years with arrests in that month."""
-    cur = current_incidents(feed, ["arrest", "event_time", "year"])
-    rows = (cur.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
+    rows = (current.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
             .select("year", F.month("event_time").alias("month")))
     return seasonal_profile(rows, ["year"], ["month"])
 
 
 def arrests_by_month_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_month(_feed(spark, data_dir))
+    return arrests_by_month(_current(spark, data_dir, ["arrest", "event_time", "year"]))
 
 
 ARRESTS_BY_MONTH_SQL = with_current("""
@@ -166,16 +172,15 @@ GROUP BY month
 """)
 
 
-def hourly_profile_by_district(feed: DataFrame) -> DataFrame:
+def hourly_profile_by_district(current: DataFrame) -> DataFrame:
     """Mean incidents per (district, hour) over the dates with incidents there, and the date count."""
-    cur = current_incidents(feed, ["district", "event_time"])
-    rows = (cur.where(F.col("event_time").isNotNull() & F.col("district").isNotNull())
+    rows = (current.where(F.col("event_time").isNotNull() & F.col("district").isNotNull())
             .select("district", F.to_date("event_time").alias("date"), F.hour("event_time").alias("hour")))
     return seasonal_profile(rows, ["date"], ["district", "hour"], days_name="days")
 
 
 def hourly_profile_by_district_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_profile_by_district(_feed(spark, data_dir))
+    return hourly_profile_by_district(_current(spark, data_dir, ["district", "event_time"]))
 
 
 HOURLY_PROFILE_BY_DISTRICT_SQL = with_current("""
@@ -188,30 +193,29 @@ GROUP BY district, hour
 
 # --- counts and rates -----------------------------------------------------------------
 
-def incidents_by_district_year(feed: DataFrame) -> DataFrame:
+def incidents_by_district_year(current: DataFrame) -> DataFrame:
     """Incidents per (district, year); NULL district or year is a group of its own."""
-    return count_by(current_incidents(feed, ["district", "year"]), ["district", "year"])
+    return count_by(current, ["district", "year"])
 
 
 def incidents_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents_by_district_year(_feed(spark, data_dir))
+    return incidents_by_district_year(_current(spark, data_dir, ["district", "year"]))
 
 
 INCIDENTS_BY_DISTRICT_YEAR_SQL = with_current(
     "SELECT district, year, count(*) AS n FROM current GROUP BY district, year")
 
 
-def arrest_rate_by_district_year(feed: DataFrame) -> DataFrame:
+def arrest_rate_by_district_year(current: DataFrame) -> DataFrame:
     """Incidents, arrests and arrest share per (district, year)."""
-    cur = current_incidents(feed, ["district", "year", "arrest"])
-    return (cur.where(F.col("district").isNotNull() & F.col("year").isNotNull())
+    return (current.where(F.col("district").isNotNull() & F.col("year").isNotNull())
             .groupBy("district", "year")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("arrests"))
             .withColumn("arrest_rate", F.col("arrests") / F.col("n")))
 
 
 def arrest_rate_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrest_rate_by_district_year(_feed(spark, data_dir))
+    return arrest_rate_by_district_year(_current(spark, data_dir, ["district", "year", "arrest"]))
 
 
 ARREST_RATE_BY_DISTRICT_YEAR_SQL = with_current("""
@@ -220,17 +224,16 @@ FROM current WHERE district IS NOT NULL AND year IS NOT NULL GROUP BY district,
 """)
 
 
-def violent_incidents_by_beat_year(feed: DataFrame) -> DataFrame:
+def violent_incidents_by_beat_year(current: DataFrame) -> DataFrame:
     """Incidents, violent incidents and the violent share per (beat, year)."""
-    cur = current_incidents(feed, ["beat", "year", "iucr"])
-    return (cur.where(F.col("beat").isNotNull() & F.col("year").isNotNull())
+    return (current.where(F.col("beat").isNotNull() & F.col("year").isNotNull())
             .groupBy("beat", "year")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(_violent()).alias("violent"))
             .withColumn("violent_share", F.col("violent") / F.col("n")))
 
 
 def violent_incidents_by_beat_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return violent_incidents_by_beat_year(_feed(spark, data_dir))
+    return violent_incidents_by_beat_year(_current(spark, data_dir, ["beat", "year", "iucr"]))
 
 
 _VIOLENT_SQL = "coalesce(substr(iucr, 1, 2) IN ('01', '02', '03', '04', '05', '06'), false)"
@@ -242,16 +245,15 @@ FROM current WHERE beat IS NOT NULL AND year IS NOT NULL GROUP BY beat, year
 """)
 
 
-def arrest_rate_by_offence(feed: DataFrame) -> DataFrame:
+def arrest_rate_by_offence(current: DataFrame) -> DataFrame:
     """Incidents, arrests and arrest share per offence code (exact text, NULL a group)."""
-    cur = current_incidents(feed, ["iucr", "arrest"])
-    return (cur.groupBy("iucr")
+    return (current.groupBy("iucr")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("arrests"))
             .withColumn("arrest_rate", F.col("arrests") / F.col("n")))
 
 
 def arrest_rate_by_offence_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrest_rate_by_offence(_feed(spark, data_dir))
+    return arrest_rate_by_offence(_current(spark, data_dir, ["iucr", "arrest"]))
 
 
 ARREST_RATE_BY_OFFENCE_SQL = with_current("""
@@ -260,15 +262,14 @@ FROM current GROUP BY iucr
 """)
 
 
-def block_prefix_counts_by_year(feed: DataFrame) -> DataFrame:
+def block_prefix_counts_by_year(current: DataFrame) -> DataFrame:
     """Incidents per (year, hundred-block prefix = first five characters of block)."""
-    cur = current_incidents(feed, ["block", "year"])
-    rows = prefix_key(cur.where(F.col("year").isNotNull() & F.col("block").isNotNull()), "block", 5, "prefix")
+    rows = prefix_key(current.where(F.col("year").isNotNull() & F.col("block").isNotNull()), "block", 5, "prefix")
     return count_by(rows, ["year", "prefix"])
 
 
 def block_prefix_counts_by_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return block_prefix_counts_by_year(_feed(spark, data_dir))
+    return block_prefix_counts_by_year(_current(spark, data_dir, ["block", "year"]))
 
 
 BLOCK_PREFIX_COUNTS_BY_YEAR_SQL = with_current("""
@@ -279,16 +280,15 @@ FROM current WHERE year IS NOT NULL AND block IS NOT NULL GROUP BY ALL
 
 # --- rankings -------------------------------------------------------------------------
 
-def top_blocks(feed: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS, k: int = 10) -> DataFrame:
+def top_blocks(current: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS, k: int = 10) -> DataFrame:
     """The ``k`` hundred-block prefixes with most incidents in ``years``, ties by prefix."""
-    cur = current_incidents(feed, ["block", "year"])
-    rows = (cur.where(_in_years("year", years) & F.col("block").isNotNull())
+    rows = (current.where(_in_years("year", years) & F.col("block").isNotNull())
             .select(F.substring("block", 1, 5).alias("block")))
     return top_k(count_by(rows, ["block"]), "n", ["block"], k)
 
 
 def top_blocks_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_blocks(_feed(spark, data_dir))
+    return top_blocks(_current(spark, data_dir, ["block", "year"]))
 
 
 TOP_BLOCKS_SQL = with_current("""
@@ -298,14 +298,13 @@ GROUP BY 1 ORDER BY n DESC, block LIMIT 10
 """)
 
 
-def top_beats(feed: DataFrame, k: int = 10) -> DataFrame:
+def top_beats(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` beats with most incidents over all years, ties by beat."""
-    cur = current_incidents(feed, ["beat"]).where(F.col("beat").isNotNull())
-    return top_k(count_by(cur, ["beat"]), "n", ["beat"], k)
+    return top_k(count_by(current.where(F.col("beat").isNotNull()), ["beat"]), "n", ["beat"], k)
 
 
 def top_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_beats(_feed(spark, data_dir))
+    return top_beats(_current(spark, data_dir, ["beat"]))
 
 
 TOP_BEATS_SQL = with_current("""
@@ -314,7 +313,7 @@ GROUP BY beat ORDER BY n DESC, beat LIMIT 10
 """)
 
 
-def approx_top_blocks(feed: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS,
+def approx_top_blocks(current: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS,
                       support: float = 0.01) -> DataFrame:
     """Heavy-hitter block prefixes: every prefix holding at least ``support`` of the rows.
 
@@ -323,8 +322,7 @@ def approx_top_blocks(feed: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS,
     number of distinct prefixes, and the estimate is exact. The row total is a
     scalar subquery over those counts.
     """
-    cur = current_incidents(feed, ["block", "year"])
-    rows = (cur.where(_in_years("year", years) & F.col("block").isNotNull())
+    rows = (current.where(_in_years("year", years) & F.col("block").isNotNull())
             .select(F.substring("block", 1, 5).alias("block")))
     counts = count_by(rows, ["block"])
     total = counts.agg(F.sum("n")).scalar()
@@ -333,28 +331,26 @@ def approx_top_blocks(feed: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS,
 
 
 def approx_top_blocks_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_blocks(_feed(spark, data_dir))
+    return approx_top_blocks(_current(spark, data_dir, ["block", "year"]))
 
 
 # --- sketches ----------------------------------------------------------------------------
 
-def approx_distinct_blocks_by_district(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_blocks_by_district(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct block texts per district (relative sd ``rsd``)."""
-    cur = current_incidents(feed, ["district", "block"])
-    return (cur.where(F.col("district").isNotNull() & F.col("block").isNotNull())
+    return (current.where(F.col("district").isNotNull() & F.col("block").isNotNull())
             .groupBy("district")
             .agg(F.approx_count_distinct("block", rsd).cast("double").alias("distinct_blocks")))
 
 
 def approx_distinct_blocks_by_district_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_blocks_by_district(_feed(spark, data_dir))
+    return approx_distinct_blocks_by_district(_current(spark, data_dir, ["district", "block"]))
 
 
-def approx_daily_count_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_daily_count_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per district: number of dates with incidents, and approximate median and
     90th percentile of the daily counts (Greenwald-Khanna summary, partial per partition)."""
-    cur = current_incidents(feed, ["district", "event_time"])
-    daily = (cur.where(F.col("event_time").isNotNull() & F.col("district").isNotNull())
+    daily = (current.where(F.col("event_time").isNotNull() & F.col("district").isNotNull())
              .groupBy("district", F.to_date("event_time").alias("date")).agg(F.count(F.lit(1)).alias("c")))
     q = F.percentile_approx("c", [0.5, 0.9], accuracy)
     return (daily.groupBy("district").agg(F.count(F.lit(1)).alias("days"), q.alias("_q"))
@@ -363,51 +359,50 @@ def approx_daily_count_quantiles(feed: DataFrame, accuracy: int = 10000) -> Data
 
 
 def approx_daily_count_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_daily_count_quantiles(_feed(spark, data_dir))
+    return approx_daily_count_quantiles(_current(spark, data_dir, ["district", "event_time"]))
 
 
 # --- beat series and correlation ---------------------------------------------------------
 
-def beat_year_counts(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
+def beat_year_counts(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """Incidents per (beat, year) in ``years`` for non-NULL beats."""
-    cur = current_incidents(feed, ["beat", "year"])
-    return count_by(cur.where(_in_years("year", years) & F.col("beat").isNotNull()), ["beat", "year"])
+    return count_by(current.where(_in_years("year", years) & F.col("beat").isNotNull()), ["beat", "year"])
 
 
-def beat_series(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
+def beat_series(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """(beat, periods, values): each beat's years with incidents and their counts."""
-    return collect_series(beat_year_counts(feed, years), "beat", "year", "n")
+    return collect_series(beat_year_counts(current, years), "beat", "year", "n")
 
 
-def beat_yearly_series(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
+def beat_yearly_series(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """Per beat, ascending years with incidents and the counts for those years."""
-    return beat_series(feed, years).select("beat", F.col("periods").alias("years"),
+    return beat_series(current, years).select("beat", F.col("periods").alias("years"),
                                            F.col("values").alias("counts"))
 
 
 def beat_yearly_series_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_yearly_series(_feed(spark, data_dir))
+    return beat_yearly_series(_current(spark, data_dir, SERIES_COLUMNS))
 
 
-def beat_year_matrix(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
+def beat_year_matrix(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """Year x beat matrix of incident counts: one row per year, one column per beat,
     0 where a beat had none that year. The pivot runs on the (beat, year) counts,
     whose size is bounded by beats x years."""
-    return pivot_series(beat_year_counts(feed, years), "year", "beat", "n", fill=0)
+    return pivot_series(beat_year_counts(current, years), "year", "beat", "n", fill=0)
 
 
 def beat_year_matrix_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_year_matrix(_feed(spark, data_dir))
+    return beat_year_matrix(_current(spark, data_dir, SERIES_COLUMNS))
 
 
-def beat_pair_correlation(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS,
+def beat_pair_correlation(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS,
                           blocks: int = 16) -> DataFrame:
     """Pearson r of yearly counts for every pair of beats (beat_a < beat_b), over shared years."""
-    return pair_correlation(beat_series(feed, years), "beat", blocks=blocks)
+    return pair_correlation(beat_series(current, years), "beat", blocks=blocks)
 
 
 def beat_pair_correlation_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_pair_correlation(_feed(spark, data_dir))
+    return beat_pair_correlation(_current(spark, data_dir, SERIES_COLUMNS))
 
 
 _BEAT_COUNTS_SQL = """
@@ -446,35 +441,35 @@ GROUP BY beat
 """)
 
 
-def correlated_beats(feed: DataFrame, years: tuple[int, int] = CORRELATION_YEARS, k: int = 20) -> DataFrame:
+def correlated_beats(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS, k: int = 20) -> DataFrame:
     """The ``k`` beat pairs with the highest (signed) correlation, compared at 9 places."""
-    pairs = beat_pair_correlation(feed, years)
+    pairs = beat_pair_correlation(current, years)
     return top_k(pairs, "corr", ["beat_a", "beat_b"], k, round_to=9).select("beat_a", "beat_b", "corr")
 
 
 def correlated_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_beats(_feed(spark, data_dir))
+    return correlated_beats(_current(spark, data_dir, SERIES_COLUMNS))
 
 
-def adjacent_beat_correlation(feed: DataFrame, neighbors: DataFrame,
+def adjacent_beat_correlation(current: DataFrame, neighbors: DataFrame,
                               years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """Correlation of every listed neighbouring pair whose beats both have counts."""
     edges = normalized_edges(neighbors, "beat_a", "beat_b")
-    return pair_correlation(beat_series(feed, years), "beat", pairs=edges)
+    return pair_correlation(beat_series(current, years), "beat", pairs=edges)
 
 
-def correlated_adjacent_beats(feed: DataFrame, neighbors: DataFrame,
+def correlated_adjacent_beats(current: DataFrame, neighbors: DataFrame,
                               years: tuple[int, int] = CORRELATION_YEARS, k: int = 20) -> DataFrame:
     """The ``k`` neighbouring beat pairs with the highest correlation."""
-    pairs = adjacent_beat_correlation(feed, neighbors, years)
+    pairs = adjacent_beat_correlation(current, neighbors, years)
     return top_k(pairs, "corr", ["beat_a", "beat_b"], k, round_to=9).select("beat_a", "beat_b", "corr")
 
 
 def correlated_adjacent_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_adjacent_beats(_feed(spark, data_dir), _neighbors(spark, data_dir))
+    return correlated_adjacent_beats(_current(spark, data_dir, SERIES_COLUMNS), _neighbors(spark, data_dir))
 
 
-def correlated_beat_groups(feed: DataFrame, neighbors: DataFrame, threshold: float = 0.9,
+def correlated_beat_groups(current: DataFrame, neighbors: DataFrame, threshold: float = 0.9,
                            years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
     """Connected groups of neighbouring beats joined by correlation >= ``threshold``.
 
@@ -483,7 +478,7 @@ def correlated_beat_groups(feed: DataFrame, neighbors: DataFrame, threshold: flo
     """
     nodes = (neighbors.select(F.col("beat_a").alias("node"))
              .union(neighbors.select(F.col("beat_b").alias("node"))).distinct())
-    strong = (adjacent_beat_correlation(feed, neighbors, years)
+    strong = (adjacent_beat_correlation(current, neighbors, years)
               .where(F.col("corr") >= threshold)
               .select(F.col("beat_a").alias("src"), F.col("beat_b").alias("dst")))
     comps = connected_components(nodes, strong)
@@ -491,24 +486,23 @@ def correlated_beat_groups(feed: DataFrame, neighbors: DataFrame, threshold: flo
 
 
 def correlated_beat_groups_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_beat_groups(_feed(spark, data_dir), _neighbors(spark, data_dir))
+    return correlated_beat_groups(_current(spark, data_dir, SERIES_COLUMNS), _neighbors(spark, data_dir))
 
 
 # --- period comparison -------------------------------------------------------------------
 
-def district_period_totals(feed: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
+def district_period_totals(current: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
                            second: tuple[int, int] = SECOND_PERIOD, by: tuple[str, ...] = ()) -> DataFrame:
     """Per district (and ``by``), incidents in each period, for districts present in both.
 
     Both totals come from one scan and one aggregate, so no join is needed to pair
     the periods; a NULL district is a key of its own.
     """
-    cur = current_incidents(feed, ["district", "year", *by])
-    return align_periods(cur, [*by, "district"], "year", first, second)
+    return align_periods(current, [*by, "district"], "year", first, second)
 
 
 def district_period_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_period_totals(_feed(spark, data_dir))
+    return district_period_totals(_current(spark, data_dir, ["district", "year"]))
 
 
 DISTRICT_PERIOD_TOTALS_SQL = with_current("""
@@ -518,25 +512,25 @@ SELECT district, a, b FROM (
 """)
 
 
-def district_period_ttest(feed: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
+def district_period_ttest(current: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
                           second: tuple[int, int] = SECOND_PERIOD) -> DataFrame:
     """Paired t-test of district totals, first period minus second: n, t, df, p."""
-    return paired_t_test(district_period_totals(feed, first, second), "a", "b")
+    return paired_t_test(district_period_totals(current, first, second), "a", "b")
 
 
 def district_period_ttest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_period_ttest(_feed(spark, data_dir))
+    return district_period_ttest(_current(spark, data_dir, ["district", "year"]))
 
 
-def period_ttest_by_type(feed: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
+def period_ttest_by_type(current: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
                          second: tuple[int, int] = SECOND_PERIOD) -> DataFrame:
     """The district-period t-test computed separately for each offence category."""
-    totals = district_period_totals(feed, first, second, by=("primary_type",))
+    totals = district_period_totals(current, first, second, by=("primary_type",))
     return paired_t_test(totals.where(F.col("primary_type").isNotNull()), "a", "b", by=["primary_type"])
 
 
 def period_ttest_by_type_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_ttest_by_type(_feed(spark, data_dir))
+    return period_ttest_by_type(_current(spark, data_dir, ["district", "year", "primary_type"]))
 
 
 # --- weekly beat panel -------------------------------------------------------------------
@@ -553,14 +547,13 @@ def weekly_panel_from(rows: DataFrame) -> DataFrame:
                  F.count_if("domestic").alias("domestic"), F.count_if(_violent()).alias("violent")))
 
 
-def weekly_beat_panel(feed: DataFrame) -> DataFrame:
+def weekly_beat_panel(current: DataFrame) -> DataFrame:
     """Per (year, ISO week, beat): incidents, arrests, domestic and violent incidents."""
-    cur = current_incidents(feed, ["event_time", "year", "beat", "arrest", "domestic", "iucr"])
-    return weekly_panel_from(cur)
+    return weekly_panel_from(current)
 
 
 def weekly_beat_panel_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_beat_panel(_feed(spark, data_dir))
+    return weekly_beat_panel(_current(spark, data_dir, PANEL_COLUMNS))
 
 
 WEEKLY_BEAT_PANEL_SQL = with_current(f"""
@@ -570,19 +563,19 @@ FROM current WHERE event_time IS NOT NULL AND year IS NOT NULL AND beat IS NOT N
 """)
 
 
-def weekly_beat_lags(feed: DataFrame) -> DataFrame:
+def weekly_beat_lags(current: DataFrame) -> DataFrame:
     """The weekly panel with each measure's values in the previous two observed weeks of the beat.
 
     The window is partitioned by beat over the pre-aggregated panel, so a
     partition holds one row per observed week of one beat: its size is bounded
     by the calendar, not by the number of incidents.
     """
-    panel = weekly_beat_panel(feed).select("year", "week", "beat", "n", "arrests", "domestic", "violent")
+    panel = weekly_beat_panel(current).select("year", "week", "beat", "n", "arrests", "domestic", "violent")
     return lag_features(panel, "beat", ["year", "week"], PANEL_MEASURES, (1, 2))
 
 
 def weekly_beat_lags_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_beat_lags(_feed(spark, data_dir))
+    return weekly_beat_lags(_current(spark, data_dir, PANEL_COLUMNS))
 
 
 WEEKLY_BEAT_LAGS_SQL = with_current("""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import incidents, ngrams, songs
-from quarry.sources.incidents import INCIDENT_FEED_SCHEMA
+from quarry.sources.incidents import INCIDENT_FEED_SCHEMA, current_incidents
 from quarry.sources.ngrams import NGRAM_LINES_SCHEMA, ngram_rejects, parse_ngrams
 from quarry.sources.songs import SONG_LINES_SCHEMA
 
@@ -78,7 +78,7 @@ INCIDENTS = [
 
 @pytest.fixture()
 def feed(spark):
-    return spark.createDataFrame(INCIDENTS, INCIDENT_FEED_SCHEMA)
+    return current_incidents(spark.createDataFrame(INCIDENTS, INCIDENT_FEED_SCHEMA))
 
 
 def test_incident_profiles(feed):
