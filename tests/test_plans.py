@@ -44,3 +44,10 @@ def test_latest_version_is_combined_before_the_shuffle(spark, sf001):
     plan = _plan(incidents.incident_current_at(spark, sf001))
     # a partial aggregate sits below the exchange, so a hot id shrinks before it moves
     assert plan.count("SortAggregate") >= 2 or plan.count("HashAggregate") >= 2
+
+
+def test_no_cartesian_products_in_incident_plans(spark, sf001):
+    for fn in (incidents.beat_pair_correlation_at, incidents.correlated_adjacent_beats_at,
+               incidents.district_period_totals_at, incidents.weekly_beat_lags_at, incidents.approx_top_blocks_at):
+        plan = _plan(fn(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
