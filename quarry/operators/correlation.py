@@ -101,3 +101,9 @@ def pair_correlation(series: DataFrame, key: str, pairs: DataFrame | None = None
     n, r = series_correlation(F.col("a_periods"), F.col("a_values"), F.col("b_periods"), F.col("b_values"))
     return p.select(F.col(f"a_{key}").alias("beat_a"), F.col(f"b_{key}").alias("beat_b"),
                     n.alias("n_years"), r.alias("corr"))
+
+
+def keep_adjacent(pairs: DataFrame, edges: DataFrame, a: str = "beat_a", b: str = "beat_b") -> DataFrame:
+    """Pairs (a < b) that are listed as neighbours in ``edges`` in either order; a
+    left-semi join on the normalised edge list, which is read once."""
+    return pairs.join(normalized_edges(edges, a, b), [a, b], "left_semi")

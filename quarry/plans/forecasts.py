@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from quarry.operators.models import DEFAULT_SEED, forest_pipeline, is_test_row
+from quarry.operators.models import DEFAULT_SEED, forest_pipeline, is_test_row, rmse
 from quarry.plans.incidents import PANEL_COLUMNS, _current, weekly_beat_lags
 from quarry.session import ensure_checkpoint_dir
 
@@ -69,9 +69,7 @@ class WeeklyForecast:
 
     def errors_by_beat(self) -> DataFrame:
         """Per beat with test rows: n_test, rmse and mean label on its test rows."""
-        err = F.pow(F.col("label") - F.col("prediction"), 2)
-        return self.scored.groupBy("beat").agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err)).alias("rmse"),
-                                               F.avg("label").alias("mean_label"))
+        return rmse(self.scored, "label", by=["beat"]).withColumnRenamed("n", "n_test")
 
     def predictions(self) -> DataFrame:
         """One row per test row: key, label and prediction."""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import starts_with_any
+from quarry.functions.time import calendar_parts
 from quarry.operators.aggregates import align_periods, count_by, pivot_series, seasonal_profile
 from quarry.operators.correlation import collect_series, normalized_edges, pair_correlation
 from quarry.operators.graph import connected_components
@@ -542,7 +543,7 @@ def weekly_panel_from(rows: DataFrame) -> DataFrame:
     """Weekly totals per beat from typed incident rows (event_time, year, beat, arrest,
     domestic, iucr): ISO week of event_time, the year column, and four counts."""
     rows = rows.where(F.col("event_time").isNotNull() & F.col("year").isNotNull() & F.col("beat").isNotNull())
-    return (rows.groupBy("year", F.weekofyear("event_time").alias("week"), "beat")
+    return (rows.groupBy("year", calendar_parts("event_time")["week"].alias("week"), "beat")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("arrests"),
                  F.count_if("domestic").alias("domestic"), F.count_if(_violent()).alias("violent")))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import population_stddev
+from quarry.operators.aggregates import group_mean, population_stddev
 from quarry.operators.ranking import top_k
 from quarry.operators.relational import filter_valid_year, tag_substrings
 from quarry.sources.ngrams import (
@@ -63,7 +63,7 @@ def ngram_pattern_means(lines: DataFrame, patterns: Sequence[str] = PATTERNS) ->
     four-digit year; a bigram whose two words match contributes twice."""
     parsed = filter_valid_year(parse_ngrams(lines), "year")
     tags = pattern_tags(parsed, patterns)
-    return tags.groupBy("year", "pattern").agg(F.avg("volumes").alias("avg_volumes"))
+    return group_mean(tags, ["year", "pattern"], "volumes", "avg_volumes")
 
 
 def ngram_pattern_means_at(spark: SparkSession, data_dir: str) -> DataFrame:

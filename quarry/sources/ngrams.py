@@ -25,20 +25,25 @@ def read_ngram_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return read_raw(spark, path, NGRAM_LINES_SCHEMA, fmt)
 
 
+def _tab_separated(line: str) -> F.Column:
+    """The line with every separator turned into a tab and trailing ones removed.
+    Character mapping and trimming need no pattern matching, so the expression stays
+    cheap even where the optimizer repeats it inside a filter."""
+    return F.rtrim(F.translate(F.col(line), " \r\n", "\t\t\t"), F.lit("\t"))
+
+
 def _classified(lines: DataFrame) -> DataFrame:
-    stripped = F.regexp_replace("line", WHITE_SPACE + "+\\z", "")
-    # One separator character, so the split takes Java's single-character fast path.
-    tokens = F.split(F.regexp_replace(stripped, "[ \\r\\n]", "\t"), "\t", -1)
-    df = lines.select("line_no", "line", tokens.alias("_t"))
-    n = F.size("_t")
-    vol = F.when(n == 4, F.col("_t")[3]).when(n == 5, F.col("_t")[4])
+    text = _tab_separated("line")
+    n = F.length(text) - F.length(F.replace(text, F.lit("\t"), F.lit(""))) + 1
+    vol = F.substring_index(text, "\t", -1)  # the last token is the volumes field
     reason = (F.when(~n.isin(4, 5), F.lit("arity"))
               .when(~F.coalesce(vol.rlike(DECIMAL_NUMBER), F.lit(False)), F.lit("volumes")))
-    return df.select(
+    tokens = F.split(text, "\t", -1)
+    return lines.select(
         "line_no", "line",
-        F.when(n == 4, F.slice("_t", 1, 1)).when(n == 5, F.slice("_t", 1, 2)).alias("words"),
-        F.when(n == 4, F.col("_t")[1]).when(n == 5, F.col("_t")[2]).alias("year"),
-        vol.try_cast("double").alias("volumes"),
+        F.when(n == 4, F.slice(tokens, 1, 1)).when(n == 5, F.slice(tokens, 1, 2)).alias("words"),
+        F.when(n == 4, F.get(tokens, 1)).when(n == 5, F.get(tokens, 2)).alias("year"),
+        F.when(n.isin(4, 5), vol).try_cast("double").alias("volumes"),
         reason.alias("reason"))
 
 

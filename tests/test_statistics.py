@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import student_t_two_sided
-from quarry.operators.correlation import collect_series, entity_pairs, pair_correlation
+from quarry.operators.correlation import collect_series, entity_pairs, keep_adjacent, pair_correlation
 from quarry.operators.graph import connected_components
 from quarry.operators.ttest import paired_t_test
 
@@ -115,3 +115,16 @@ def test_connected_components_without_edges(spark):
     ndf = spark.createDataFrame([("b",), ("a",)], "node string")
     edf = spark.createDataFrame([], "src string, dst string")
     assert {r["node"]: r["component"] for r in connected_components(ndf, edf).collect()} == {"a": "a", "b": "b"}
+
+
+def test_keep_adjacent_equals_scoring_only_the_edges(spark):
+    rows = [(f"{b:04d}", y, (b * 7 + y * 3) % 11) for b in range(12) for y in range(2016, 2021)]
+    series = collect_series(spark.createDataFrame(rows, "beat string, year int, n long"), "beat", "year", "n")
+    # listed in both orders, repeated, and with a self-pair
+    edges = spark.createDataFrame([("0001", "0002"), ("0002", "0001"), ("0003", "0003"), ("0005", "0004"),
+                                   ("0005", "0004"), ("0011", "0000")], "beat_a string, beat_b string")
+    filtered = keep_adjacent(pair_correlation(series, "beat"), edges)
+    direct = pair_correlation(series, "beat", pairs=edges.selectExpr(
+        "least(beat_a, beat_b) AS beat_a", "greatest(beat_a, beat_b) AS beat_b").where("beat_a <> beat_b").distinct())
+    assert sorted(map(tuple, filtered.collect())) == sorted(map(tuple, direct.collect()))
+    assert filtered.count() == 3
