@@ -25,8 +25,6 @@ MAIL_FILES_SCHEMA = StructType([
 
 MESSAGE_COLUMNS = ["row_key", "user", "month", "body", "written_at"]
 
-# Headers end at the first empty line; an empty first line means no headers.
-_SPLIT = r"(?s)\A(|.*?\r?\n)\r?\n(.*)\z"
 # A header line named Date, any case; its value up to the line end.
 _DATE = r"(?im)^date:([^\r\n]*)"
 
@@ -47,14 +45,33 @@ def read_mail_tree(spark: SparkSession, root: str) -> DataFrame:
                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
 
 
+def split_headers(content: str) -> tuple[F.Column, F.Column]:
+    """(headers, body) of a message: headers end at the first empty line (LF or CRLF
+    line ends) and keep their last line end; the body is everything after the empty
+    line, unchanged. An empty first line means no headers; a message without an
+    empty line is all headers. Only the text up to the first empty line is searched."""
+    c = F.col(content)
+    lf, crlf = F.instr(c, "\n\n"), F.instr(c, "\n\r\n")
+    # the earlier of the two blank-line markers; 0 when neither occurs
+    at = F.when((lf > 0) & ((crlf == 0) | (lf < crlf)), lf).otherwise(crlf)
+    width = F.when(at == lf, F.lit(2)).otherwise(F.lit(3))
+    starts_lf, starts_crlf = c.startswith("\n"), c.startswith("\r\n")
+    headers = (F.when(starts_lf | starts_crlf, F.lit(""))
+               .when(at > 0, F.substring(c, F.lit(1), at))
+               .otherwise(c))
+    body = (F.when(starts_lf, F.substring(c, F.lit(2), F.length(c)))
+            .when(starts_crlf, F.substring(c, F.lit(3), F.length(c)))
+            .when(at > 0, F.substring(c, at + width, F.length(c)))
+            .otherwise(F.lit("")))
+    return headers, body
+
+
 def parse_mail(files: DataFrame) -> DataFrame:
     """Every copy with row_key, user, month, body, modified_at and a reject reason
     ('no_date' or 'short_date', NULL when accepted)."""
     user = F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1)
     name = F.regexp_extract("path", r"([^/]*)\z", 1)
-    has_split = F.col("content").rlike(_SPLIT)
-    headers = F.when(has_split, F.regexp_extract("content", _SPLIT, 1)).otherwise(F.col("content"))
-    body = F.when(has_split, F.regexp_extract("content", _SPLIT, 2)).otherwise(F.lit(""))
+    headers, body = split_headers("content")
     df = files.select(F.concat_ws("/", user, name).alias("row_key"), user.alias("user"),
                       "modified_at", headers.alias("_h"), body.alias("body"))
     has_date = F.col("_h").rlike(_DATE)

@@ -10,7 +10,6 @@ versions stay readable while a new one is written.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 
@@ -65,9 +64,11 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_b
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    fs, hpath = _fs(spark, path)
+    if fs.isFile(hpath):
+        # A streaming source watches a folder: watch the file's folder for that name.
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
     df = reader.parquet(path)
     return df.select(*schema.fieldNames(), F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
