@@ -55,3 +55,22 @@ def test_backtest_report_has_folds_and_summary(spark, sf0001, scratch):
     jobs.write_backtest_report(spark, table_path(sf0001, "trade_bars"), f"{scratch}/report")
     text = "".join(open(f).read() for f in sorted(glob.glob(f"{scratch}/report/part-*")))
     assert "fold,train_date,test_date,n_train,n_test,mape" in text and "avg_mape,min_mape,max_mape" in text
+
+
+def test_command_line_ingests_a_csv_export(spark, scratch):
+    from quarry.__main__ import main
+    # made-up export rows; the second header line and the quoted comma are deliberate
+    header = "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Arrest,Domestic,Beat,District,Year,Updated On"
+    rows = [
+        '11,AB1,01/01/2018 10:00:00 AM,"001XX W ELM ST, REAR",0110,HOMICIDE,FIRST DEGREE,true,false,0111,001,2018,01/02/2018 10:00:00 AM',
+        header,
+        '12,AB2,,002XX N OAK ST,0820,THEFT,SIMPLE,false,false,,001,2018,01/02/2018 10:00:00 AM',
+    ]
+    os.makedirs(f"{scratch}/export")
+    with open(f"{scratch}/export/feed.csv", "w") as f:
+        f.write("\n".join([header, *rows]) + "\n")
+    main(["incident-ingest", "--input", f"{scratch}/export", "--output", f"{scratch}/out", "--format", "csv"])
+    current = {r["id"]: r for r in spark.read.parquet(f"{scratch}/out/current").collect()}
+    assert set(current) == {11, 12} and current[11]["block"] == "001XX W ELM ST, REAR" and current[11]["arrest"]
+    reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/out/rejects").collect())
+    assert reasons == [("12", "bad_date"), ("ID", "header")]
