@@ -117,10 +117,13 @@ def write_backtest_report(spark: SparkSession, bars_path: str, output: str) -> D
 
 
 def write_weekly_predictions(spark: SparkSession, feed_path: str, output: str) -> None:
-    """Fit the weekly forecast, save the model and write the held-out predictions."""
+    """Fit the weekly forecast once on a persisted feature table, then save the model,
+    the held-out predictions and the score report (CSV with a header)."""
     current = current_incidents(read_incident_feed(spark, feed_path), incidents.PANEL_COLUMNS)
-    preds = forecasts.weekly_incident_predictions(current, model_path=f"{output}/model")
-    write_table(preds, f"{output}/predictions")
+    with forecasts.WeeklyForecast(incidents.weekly_beat_lags(current)) as fc:
+        fc.model.write().overwrite().save(f"{output}/model")
+        write_table(fc.predictions(), f"{output}/predictions")
+        write_csv(fc.report().coalesce(1), f"{output}/report")
 
 
 def stream_incidents(spark: SparkSession, feed_path: str, output: str, checkpoint: str,

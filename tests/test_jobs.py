@@ -74,3 +74,13 @@ def test_command_line_ingests_a_csv_export(spark, scratch):
     assert set(current) == {11, 12} and current[11]["block"] == "001XX W ELM ST, REAR" and current[11]["arrest"]
     reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/out/rejects").collect())
     assert reasons == [("12", "bad_date"), ("ID", "header")]
+
+
+def test_weekly_job_saves_model_predictions_and_report(spark, sf0001, scratch):
+    from pyspark.ml import PipelineModel
+    jobs.write_weekly_predictions(spark, table_path(sf0001, "incident_feed"), f"{scratch}/weekly")
+    model = PipelineModel.load(f"{scratch}/weekly/model")
+    assert len(model.stages) == 6
+    preds = spark.read.parquet(f"{scratch}/weekly/predictions")
+    report = spark.read.option("header", "true").csv(f"{scratch}/weekly/report").first()
+    assert preds.count() == int(report["n_test"])

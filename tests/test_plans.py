@@ -51,3 +51,15 @@ def test_no_cartesian_products_in_incident_plans(spark, sf001):
                incidents.district_period_totals_at, incidents.weekly_beat_lags_at, incidents.approx_top_blocks_at):
         plan = _plan(fn(spark, sf001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
+
+
+def test_stored_current_table_prunes_years(spark, sf001, scratch):
+    from quarry import jobs
+    jobs.ingest_incidents(spark, table_path(sf001, "incident_feed"), f"{scratch}/inc")
+    current = spark.read.parquet(f"{scratch}/inc/current")
+    plan = _plan(incidents.top_blocks(current))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "ReadSchema: struct<block:string>" in scan
+    live = incidents.top_blocks_at(spark, sf001).collect()
+    assert [tuple(r) for r in incidents.top_blocks(current).collect()] == [tuple(r) for r in live]
