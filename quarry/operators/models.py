@@ -36,12 +36,13 @@ def forest_pipeline(label: str, numeric: Sequence[str], categorical: Sequence[st
     """Index and one-hot encode ``categorical`` (unseen values allowed), assemble them
     with ``numeric`` and fit a random-forest regressor of ``label``."""
     stages = []
-    vec_cols = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep"))
-        vec_cols.append(f"{c}__vec")
+    vec_cols = [f"{c}__vec" for c in categorical]
+    if categorical:
+        # One indexer and one encoder for all categorical columns: a single pass over the data.
+        stages.append(StringIndexer(inputCols=list(categorical), outputCols=[f"{c}__idx" for c in categorical],
+                                    handleInvalid="keep", stringOrderType="frequencyDesc"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical], outputCols=vec_cols,
+                                    handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=vec_cols + list(numeric), outputCol="features",
                                   handleInvalid="skip" if skip_invalid else "error"))
     stages.append(RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",

@@ -80,7 +80,7 @@ def test_weekly_job_saves_model_predictions_and_report(spark, sf0001, scratch):
     from pyspark.ml import PipelineModel
     jobs.write_weekly_predictions(spark, table_path(sf0001, "incident_feed"), f"{scratch}/weekly")
     model = PipelineModel.load(f"{scratch}/weekly/model")
-    assert len(model.stages) == 6
+    assert [type(st).__name__ for st in model.stages][-1] == "RandomForestRegressionModel"
     preds = spark.read.parquet(f"{scratch}/weekly/predictions")
     report = spark.read.option("header", "true").csv(f"{scratch}/weekly/report").first()
     assert preds.count() == int(report["n_test"])
