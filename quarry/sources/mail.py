@@ -9,6 +9,8 @@ archive may hold several copies of a file: the latest accepted copy wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -66,20 +68,20 @@ def split_headers(content: str) -> tuple[F.Column, F.Column]:
     return headers, body
 
 
-def parse_mail(files: DataFrame) -> DataFrame:
+def parse_mail(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every copy with row_key, user, month, body, modified_at and a reject reason
     ('no_date' or 'short_date', NULL when accepted)."""
     user = F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1)
     name = F.regexp_extract("path", r"([^/]*)\z", 1)
     headers, body = split_headers("content")
     df = files.select(F.concat_ws("/", user, name).alias("row_key"), user.alias("user"),
-                      "modified_at", headers.alias("_h"), body.alias("body"))
+                      "modified_at", headers.alias("_h"), body.alias("body"), *extra)
     has_date = F.col("_h").rlike(_DATE)
     value = F.regexp_replace(F.regexp_extract("_h", _DATE, 1), r"\A\s+|\s+\z", "")
     tokens = F.split(value, " ", -1)
     reason = F.when(~has_date, F.lit("no_date")).when(F.size(tokens) < 3, F.lit("short_date"))
     return df.select("row_key", "user", F.when(has_date, F.get(tokens, 2)).alias("month"), "body", "modified_at",
-                     reason.alias("reason"))
+                     reason.alias("reason"), *extra)
 
 
 def accepted_messages(files: DataFrame) -> DataFrame:

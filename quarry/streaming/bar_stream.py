@@ -1,61 +1,56 @@
 """Streaming block summaries of trade bars.
 
-Bars arrive in any order and repeats arrive late. The stream keeps the set of
-bars seen (first copy of each (trade_id, bar_num)) and, per micro-batch,
-recomputes the summaries of the blocks that received new bars, replacing their
-rows in the result table.
+The state store keeps, per (trade, block), the set of its bars as (bar number,
+profit); copies of a bar are identical, so a repeated bar adds nothing to the
+set. A block holds at most ten bars, so the state per key is bounded. Each
+micro-batch recomputes the summaries of the blocks it touched from their bar
+sets and appends them to a change table; the result is each block's latest
+change, for blocks whose closing bar has arrived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.operators.latest import first_by_key
 from quarry.plans.bars import BLOCK_SIZE, block_of, block_summaries
-from quarry.sources.bars import BAR_COLUMNS, TRADE_BARS_SCHEMA, _typed
+from quarry.sources.bars import TRADE_BARS_SCHEMA, _typed
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import table_path
-from quarry.streaming.core import SnapshotTable, run_to_end, stream_files, stream_locations
+from quarry.streaming.core import ChangeLog, run_to_end, stream_files, stream_locations
 
-SUMMARY_SCHEMA = StructType([
-    StructField("trade_id", LongType()), StructField("block", IntegerType()),
-    StructField("lag1", IntegerType()), StructField("lag2", IntegerType()), StructField("lag3", IntegerType()),
-    StructField("mean_profit", DoubleType()), StructField("std_profit", DoubleType()),
-    StructField("min_profit", IntegerType()), StructField("max_profit", IntegerType())])
+SUMMARY_COLUMNS = ["trade_id", "block", "lag1", "lag2", "lag3", "mean_profit", "std_profit", "min_profit",
+                   "max_profit"]
 
 
-def _bar_schema(spark: SparkSession) -> StructType:
-    return _typed(spark.createDataFrame([], TRADE_BARS_SCHEMA)).select(*BAR_COLUMNS).schema
+def _summaries_of_sets(blocks: DataFrame) -> DataFrame:
+    """Summaries of blocks given as (trade_id, block, bars: array of (bar_num, profit))."""
+    rows = blocks.select("trade_id", F.explode("bars").alias("b")).select(
+        "trade_id", F.col("b.bar_num").alias("bar_num"), F.col("b.profit").alias("profit"))
+    return block_summaries(rows, BLOCK_SIZE)
 
 
 def run_bar_summary_stream(spark: SparkSession, source: str, output: str | None = None,
                            checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the bars at ``source`` into block summaries; returns the final summary table."""
+    """Stream the bars at ``source`` into block summaries; the result is written to
+    ``<output>/summaries`` and returned."""
     output, checkpoint = stream_locations(spark, "bar-summaries", output, checkpoint)
-    pos = [StructField("_epoch", LongType()), StructField("_file", StringType()), StructField("_row", LongType())]
-    bar_schema = StructType(_bar_schema(spark).fields + pos)
-    seen = SnapshotTable(spark, output, "bars", bar_schema)
-    result = SnapshotTable(spark, output, "summaries", SUMMARY_SCHEMA)
-    values = [c for c in bar_schema.fieldNames() if c not in ("trade_id", "bar_num")]
-    order = [F.col("_epoch"), F.col("_file"), F.col("_row")]
+    raw = stream_files(spark, source, TRADE_BARS_SCHEMA, files_per_batch)
+    bars = _typed(raw).where(F.col("_reason").isNull())
+    state = (bars.groupBy("trade_id", block_of("bar_num", BLOCK_SIZE).alias("block"))
+             .agg(F.collect_set(F.struct("bar_num", "profit")).alias("bars")))
+    probe = _summaries_of_sets(spark.createDataFrame([], "trade_id long, block int, bars array<struct<bar_num:int,profit:int>>"))
+    changes = ChangeLog(spark, f"{output}/changes", probe.schema)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        typed = (_typed(batch, ("_file", "_row")).where(F.col("_reason").isNull())
-                 .select(*BAR_COLUMNS, F.lit(epoch).cast("long").alias("_epoch"), "_file", "_row"))
-        merged = first_by_key(seen.read(before=epoch).unionByName(typed), ["trade_id", "bar_num"], order, values)
-        seen.write(merged, epoch)
-        bars = seen.read(before=epoch + 1)
-        touched = (bars.where(F.col("_epoch") == epoch)
-                   .select("trade_id", block_of("bar_num", BLOCK_SIZE).alias("block")).distinct())
-        in_touched = bars.withColumn("block", block_of("bar_num", BLOCK_SIZE)) \
-            .join(touched, ["trade_id", "block"], "left_semi").drop("block")
-        fresh = block_summaries(in_touched)
-        kept = result.read(before=epoch).join(touched, ["trade_id", "block"], "left_anti")
-        result.write(kept.unionByName(fresh), epoch)
-
-    run_to_end(stream_files(spark, source, TRADE_BARS_SCHEMA, files_per_batch), process, checkpoint)
-    return result.read()
+        changes.write(_summaries_of_sets(batch), epoch)
+
+    run_to_end(state, process, checkpoint)
+    log = changes.read()
+    latest = Window.partitionBy("trade_id", "block").orderBy(F.col("batch").desc())
+    result = log.withColumn("_k", F.row_number().over(latest)).where("_k = 1").select(*SUMMARY_COLUMNS)
+    write_table(result, f"{output}/summaries")
+    return spark.read.parquet(f"{output}/summaries")
 
 
 def bar_stream_block_summaries_at(spark: SparkSession, data_dir: str) -> DataFrame:

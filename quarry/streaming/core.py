@@ -1,16 +1,17 @@
-"""Keyed snapshot tables maintained by a streaming query.
-
-A snapshot table lives under ``<root>/<name>/v=<batch id>``. Batch N reads the
-newest complete version older than N, merges its micro-batch into it and
-writes version N in full, replacing any partial attempt. Structured Streaming
-replays an unfinished batch with the same rows after a restart, so rewriting
-version N gives the same table: nothing is lost or counted twice. Old
-versions stay readable while a new one is written.
+"""Building blocks of the streaming jobs.
+
+A stream keeps one running row per key in Structured Streaming's state store: a
+streaming ``groupBy(key).agg(...)`` in update mode. Each micro-batch emits only
+the keys it touched; ``foreachBatch`` appends them to a change table under
+``batch=<id>``, overwriting that folder if the batch is replayed after a restart,
+so nothing is lost or written twice. The current table is the change table
+folded with the same associative merge (the aggregate only ever moves one way,
+so the last change of a key is also the merge of all its changes). Work per
+batch grows with the batch, not with the table.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,6 @@ from pyspark.sql.types import StructType
 
 from quarry.session import work_dir
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,39 +27,29 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-class SnapshotTable:
-    """Versioned Parquet snapshots of one keyed table."""
+class ChangeLog:
+    """Append-only table of per-batch changes, one folder per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/{name}"
+        self.path = path.rstrip("/")
         self.schema = schema
 
-    def _complete_versions(self) -> list[int]:
+    def write(self, df: DataFrame, batch: int) -> None:
+        """Write one batch's changes; a replayed batch replaces its own folder."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def read(self) -> DataFrame:
+        """Every change with its ``batch`` id; empty when nothing was written yet."""
         fs, hpath = _fs(self.spark, self.path)
         if not fs.exists(hpath):
-            return []
-        out = []
-        for st in fs.listStatus(hpath):
-            m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` if given); empty if none."""
-        versions = [v for v in self._complete_versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+            return self.spark.createDataFrame([], self.schema).withColumn("batch", F.lit(None).cast("int"))
+        return self.spark.read.parquet(self.path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, or one file of a folder) with an
-    explicit schema, adding each row's position in its file (``_file``, ``_row``)."""
+    explicit schema, adding each row's place in the input (``_file``, ``_row``)."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -74,13 +63,14 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_b
                      F.col("_metadata.row_index").alias("_row"))
 
 
-def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run a micro-batch fold over everything available now, then stop.
+def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "update") -> None:
+    """Run a streaming query over everything available now, then stop.
 
-    ``checkpoint`` records the consumed offsets; starting again with the same
-    folder resumes after the last committed batch.
+    ``checkpoint`` holds the consumed offsets and the state store; starting again
+    with the same folder resumes after the last committed batch.
     """
-    query = (stream.writeStream.foreachBatch(process)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

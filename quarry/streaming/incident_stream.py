@@ -1,11 +1,13 @@
 """Streaming jobs over the incident feed.
 
-- ``current``: upsert every batch into the current-incidents table; a row replaces
-  the stored one only with a later ``updated_at``.
-- ``hourly counts`` and ``weekly panel``: count each incident id once, with the
-  values of its first kept row, dropping rows that arrive more than 90 days after
-  the event. The set of counted ids is the stream's state; the result tables are
-  updated by adding the counts of ids first counted in the batch.
+- ``current``: a running latest version per id (a later ``updated_at`` replaces the
+  kept row; among equal times the first row in input order stays).
+- ``hourly counts`` and ``weekly panel``: each incident id counts once, with the
+  values of its first kept row in input order; rows arriving more than 90 days
+  after the event are dropped before they reach the state.
+
+The per-id state lives in the state store; each batch appends the ids it touched
+to a change table, and the final tables fold those changes.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.functions.time import ntz_epoch_micros
-from quarry.operators.latest import first_by_key, latest_by_key
 from quarry.plans.incidents import weekly_panel_from
 from quarry.sources.incidents import (
     INCIDENT_COLUMNS,
@@ -24,35 +25,45 @@ from quarry.sources.incidents import (
     POSITIONED_INCIDENTS_SQL,
     type_incidents,
 )
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import table_path
-from quarry.streaming.core import SnapshotTable, run_to_end, stream_files, stream_locations
+from quarry.streaming.core import ChangeLog, run_to_end, stream_files, stream_locations
 
-POSITION = [StructField("_epoch", LongType()), StructField("_file", StringType()), StructField("_row", LongType())]
 LATE_AFTER_DAYS = 90
 
 
-def _positioned(batch: DataFrame, epoch: int, columns=INCIDENT_COLUMNS) -> DataFrame:
-    return type_incidents(batch, columns, extra=["_file", "_row"]).withColumn("_epoch", F.lit(epoch).cast("long"))
+def _typed_stream(spark: SparkSession, source: str, columns: list[str], files_per_batch) -> DataFrame:
+    raw = stream_files(spark, source, INCIDENT_FEED_SCHEMA, files_per_batch)
+    return type_incidents(raw, columns, extra=["_file", "_row"])
 
 
-def _order() -> list[F.Column]:
-    return [F.col("_epoch"), F.col("_file"), F.col("_row")]
+def _change_schema(values: list[str], order: list[StructField]) -> StructType:
+    typed = {f.name: f for f in INCIDENT_TYPED_SCHEMA.fields}
+    packed = StructType(order + [typed[v] for v in values])
+    return StructType([typed["id"], StructField("r", packed)])
+
+
+def _folded(changes: DataFrame, values: list[str]) -> DataFrame:
+    merged = changes.groupBy("id").agg(F.min("r").alias("r"))
+    return merged.select("id", *[F.col(f"r.{v}").alias(v) for v in values])
 
 
 def run_incident_current_stream(spark: SparkSession, source: str, output: str | None = None,
                                 checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the feed at ``source`` into a current table (one latest version per id)."""
+    """Stream the feed at ``source`` into the current table (one latest version per id)."""
     output, checkpoint = stream_locations(spark, "incident-current", output, checkpoint)
-    schema = StructType(INCIDENT_TYPED_SCHEMA.fields + POSITION)
-    state = SnapshotTable(spark, output, "current", schema)
-    values = [c for c in schema.fieldNames() if c != "id"]
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        merged = state.read(before=epoch).unionByName(_positioned(batch, epoch))
-        state.write(latest_by_key(merged, ["id"], ntz_epoch_micros("updated_at"), _order(), values), epoch)
-
-    run_to_end(stream_files(spark, source, INCIDENT_FEED_SCHEMA, files_per_batch), process, checkpoint)
-    return state.read().select(*INCIDENT_COLUMNS)
+    values = [c for c in INCIDENT_COLUMNS if c != "id"]
+    order = [StructField("_stale", INCIDENT_TYPED_SCHEMA["arrest"].dataType), StructField("_age", LongType()),
+             StructField("_file", StringType()), StructField("_row", LongType())]
+    changes = ChangeLog(spark, f"{output}/changes", _change_schema(values, order))
+    typed = _typed_stream(spark, source, INCIDENT_COLUMNS, files_per_batch)
+    t = ntz_epoch_micros("updated_at")
+    packed = F.struct(t.isNull().alias("_stale"), (-t).alias("_age"), "_file", "_row", *values)
+    state = typed.groupBy("id").agg(F.min(packed).alias("r"))
+    run_to_end(state, lambda batch, epoch: changes.write(batch, epoch), checkpoint)
+    current = _folded(changes.read(), values)
+    write_table(current, f"{output}/current")
+    return spark.read.parquet(f"{output}/current").select(*INCIDENT_COLUMNS)
 
 
 def _kept(rows: DataFrame, required: list[str]) -> DataFrame:
@@ -62,35 +73,16 @@ def _kept(rows: DataFrame, required: list[str]) -> DataFrame:
     return rows.where(ok)
 
 
-def _first_counted(spark: SparkSession, source: str, name: str, columns: list[str], required: list[str],
-                   result_schema: StructType, result_keys: list[str], summarize, output, checkpoint,
-                   files_per_batch) -> DataFrame:
+def _first_kept_rows(spark: SparkSession, source: str, name: str, values: list[str], required: list[str],
+                     output, checkpoint, files_per_batch) -> tuple[str, DataFrame]:
+    """Run the stream that keeps each id's first kept row; return the output folder and those rows."""
     output, checkpoint = stream_locations(spark, name, output, checkpoint)
-    typed_fields = {f.name: f for f in INCIDENT_TYPED_SCHEMA.fields}
-    state_schema = StructType([typed_fields[c] for c in ["id", *columns]] + POSITION)
-    counted = SnapshotTable(spark, output, "counted", state_schema)
-    result = SnapshotTable(spark, output, "result", result_schema)
-    values = [c for c in state_schema.fieldNames() if c != "id"]
-    measures = [c for c in result_schema.fieldNames() if c not in result_keys]
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        before = counted.read(before=epoch)
-        fresh = _kept(_positioned(batch, epoch, ["id", *columns]), required)
-        merged = first_by_key(before.unionByName(fresh), ["id"], _order(), values)
-        counted.write(merged, epoch)
-        newly = counted.read(before=epoch + 1).where(F.col("_epoch") == epoch)
-        added = summarize(newly)
-        total = (result.read(before=epoch).unionByName(added).groupBy(*result_keys)
-                 .agg(*[F.sum(m).cast("long").alias(m) for m in measures]))
-        result.write(total, epoch)
-
-    run_to_end(stream_files(spark, source, INCIDENT_FEED_SCHEMA, files_per_batch), process, checkpoint)
-    return result.read()
-
-
-HOURLY_SCHEMA = StructType([StructField("district", StringType()),
-                            StructField("window_start", INCIDENT_TYPED_SCHEMA["event_time"].dataType),
-                            StructField("n", LongType())])
+    order = [StructField("_file", StringType()), StructField("_row", LongType())]
+    changes = ChangeLog(spark, f"{output}/changes", _change_schema(values, order))
+    kept = _kept(_typed_stream(spark, source, ["id", *values], files_per_batch), required)
+    state = kept.groupBy("id").agg(F.min(F.struct("_file", "_row", *values)).alias("r"))
+    run_to_end(state, lambda batch, epoch: changes.write(batch, epoch), checkpoint)
+    return output, _folded(changes.read(), values)
 
 
 def hour_start(ts: str) -> F.Column:
@@ -100,32 +92,28 @@ def hour_start(ts: str) -> F.Column:
                                     mins=F.lit(0), secs=F.lit(0).cast("decimal(16,6)"))
 
 
-def _hourly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("district", hour_start("event_time").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"))
-
-
 def run_incident_hourly_stream(spark: SparkSession, source: str, output: str | None = None,
                                checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the feed into counts of incidents per (district, event hour)."""
-    return _first_counted(spark, source, "incident-hourly", ["event_time", "updated_at", "district"],
-                          ["district"], HOURLY_SCHEMA, ["district", "window_start"], _hourly,
-                          output, checkpoint, files_per_batch)
+    """Stream the feed into counts of incidents per (district, event hour); the result
+    table is written to ``<output>/result``."""
+    output, first = _first_kept_rows(spark, source, "incident-hourly", ["event_time", "updated_at", "district"],
+                                     ["district"], output, checkpoint, files_per_batch)
+    result = first.groupBy("district", hour_start("event_time").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"))
+    write_table(result, f"{output}/result")
+    return spark.read.parquet(f"{output}/result")
 
 
-PANEL_SCHEMA = StructType([StructField("year", INCIDENT_TYPED_SCHEMA["year"].dataType),
-                           StructField("week", INCIDENT_TYPED_SCHEMA["year"].dataType),
-                           StructField("beat", StringType())] +
-                          [StructField(m, LongType()) for m in ("n", "arrests", "domestic", "violent")])
+PANEL_COLUMNS = ["event_time", "updated_at", "year", "beat", "arrest", "domestic", "iucr"]
 
 
 def run_incident_weekly_stream(spark: SparkSession, source: str, output: str | None = None,
                                checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the feed into the weekly beat panel."""
-    cols = ["event_time", "updated_at", "year", "beat", "arrest", "domestic", "iucr"]
-    return _first_counted(spark, source, "incident-weekly", cols, ["year", "beat"], PANEL_SCHEMA,
-                          ["year", "week", "beat"], lambda rows: weekly_panel_from(rows).select(*PANEL_SCHEMA.fieldNames()),
-                          output, checkpoint, files_per_batch)
+    """Stream the feed into the weekly beat panel; the result table is written to ``<output>/result``."""
+    output, first = _first_kept_rows(spark, source, "incident-weekly", PANEL_COLUMNS, ["year", "beat"],
+                                     output, checkpoint, files_per_batch)
+    write_table(weekly_panel_from(first), f"{output}/result")
+    return spark.read.parquet(f"{output}/result")
 
 
 def incident_stream_current_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ from quarry.streaming.mail_stream import run_mail_stream
 from tests.conftest import normalize
 
 
+def mail_rejects_count(files):
+    from quarry.sources.mail import parse_mail
+    return parse_mail(files).where(F.col("reason").isNotNull()).count()
+
+
 def _split_into_files(df, folder, parts):
     """Write ``df`` as ``parts`` files whose names sort in row order."""
     rows = df.withColumn("_i", F.monotonically_increasing_id()).orderBy("_i").drop("_i").collect()
@@ -75,14 +80,26 @@ def test_mail_stream_equals_batch(spark, odd, scratch):
     got = run_mail_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
     assert normalize(got.collect()) == normalize(ingest_messages(files).collect())
     rejects = spark.read.parquet(f"{scratch}/out/rejects")
-    assert rejects.count() > 0
+    assert rejects.count() == mail_rejects_count(files)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    from quarry.streaming.core import ChangeLog
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = ChangeLog(spark, f"{scratch}/log", schema)
+    assert log.read().count() == 0
+    log.write(spark.createDataFrame([(1, 1)], schema), 0)
+    log.write(spark.createDataFrame([(1, 2), (2, 5)], schema), 1)
+    log.write(spark.createDataFrame([(1, 2), (2, 5)], schema), 1)  # the same batch again after a restart
+    assert sorted(tuple(r) for r in log.read().select("batch", "k", "v").collect()) == [(0, 1, 1), (1, 1, 2), (1, 2, 5)]
 
 
-def test_replayed_batch_is_not_counted_twice(spark, odd, scratch):
-    from quarry.streaming.core import SnapshotTable
-    t = SnapshotTable(spark, scratch, "t", spark.createDataFrame([], "k long, v long").schema)
-    t.write(spark.createDataFrame([(1, 1)], "k long, v long"), 0)
-    t.write(spark.createDataFrame([(1, 2)], "k long, v long"), 1)
-    t.write(spark.createDataFrame([(1, 2)], "k long, v long"), 1)  # the same batch again after a restart
-    assert [tuple(r) for r in t.read().collect()] == [(1, 2)]
-    assert [tuple(r) for r in t.read(before=1).collect()] == [(1, 1)]
+def test_stream_state_is_per_key_not_per_table(spark, odd, scratch):
+    """Each batch writes only the keys it touched."""
+    feed = read_incident_feed(spark, table_path(odd, "incident_feed"))
+    chunks = _split_into_files(feed, f"{scratch}/chunks", 4)
+    _stage(chunks, f"{scratch}/in")
+    run_incident_current_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
+    per_batch = {r["batch"]: r["count"] for r in spark.read.parquet(f"{scratch}/out/changes").groupBy("batch").count().collect()}
+    ids = feed.where(F.col("id").rlike("^[0-9]+$")).select("id").distinct().count()
+    assert len(per_batch) == 4 and max(per_batch.values()) < ids
