@@ -15,7 +15,7 @@ and are used by the tests as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import starts_with_any
@@ -490,6 +490,64 @@ def correlated_beat_groups_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlated_beat_groups(_current(spark, data_dir, SERIES_COLUMNS), _neighbors(spark, data_dir))
 
 
+def neighbour_weekly_correlation(current: DataFrame, neighbors: DataFrame,
+                                 years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
+    """Pearson r of weekly incident counts (year column and ISO week) for every listed
+    neighbouring pair, over the weeks in which both beats have incidents; NULL for
+    fewer than two shared weeks or a constant side. Each beat's series holds one
+    value per week, so it is bounded by the calendar."""
+    panel = weekly_panel_from(current).where(_in_years("year", years))
+    weekly = panel.select("beat", (F.col("year") * 100 + F.col("week")).alias("period"), "n")
+    series = collect_series(weekly, "beat", "period", "n")
+    pairs = pair_correlation(series, "beat", pairs=normalized_edges(neighbors, "beat_a", "beat_b"))
+    return pairs.select("beat_a", "beat_b", F.col("n_years").alias("n_weeks"), "corr")
+
+
+def neighbour_weekly_correlation_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbour_weekly_correlation(_current(spark, data_dir, PANEL_COLUMNS), _neighbors(spark, data_dir))
+
+
+NEIGHBOUR_WEEKLY_CORRELATION_SQL = with_current("""
+SELECT s.beat_a, s.beat_b, CAST(s.n_weeks AS INTEGER) AS n_weeks, s.corr FROM (
+  SELECT a.beat AS beat_a, b.beat AS beat_b, count(*) AS n_weeks,
+         CASE WHEN count(*) >= 2 AND var_pop(a.n) > 0 AND var_pop(b.n) > 0 THEN corr(a.n, b.n) END AS corr
+  FROM weekly a JOIN weekly b ON a.year = b.year AND a.week = b.week AND a.beat < b.beat
+  GROUP BY a.beat, b.beat) s
+JOIN edges e USING (beat_a, beat_b)
+UNION ALL
+SELECT e.beat_a, e.beat_b, 0, NULL FROM edges e
+WHERE e.beat_a IN (SELECT beat FROM weekly) AND e.beat_b IN (SELECT beat FROM weekly)
+  AND NOT EXISTS (SELECT 1 FROM weekly a JOIN weekly b ON a.year = b.year AND a.week = b.week
+                  WHERE a.beat = e.beat_a AND b.beat = e.beat_b)
+""", """weekly AS (
+  SELECT year, CAST(weekofyear(event_time) AS INTEGER) AS week, beat, count(*) AS n FROM current
+  WHERE event_time IS NOT NULL AND year BETWEEN 2016 AND 2020 AND beat IS NOT NULL GROUP BY ALL),
+edges AS (SELECT DISTINCT least(beat_a, beat_b) AS beat_a, greatest(beat_a, beat_b) AS beat_b
+          FROM beat_neighbors WHERE beat_a <> beat_b)""")
+
+
+def offence_share_by_district_year(current: DataFrame) -> DataFrame:
+    """Per (district, year, offence category): incidents and their share of the
+    district's incidents that year (NULL category is a group of its own). The share's
+    denominator is a window over the pre-aggregated counts of one district-year,
+    whose size is bounded by the number of categories."""
+    counts = count_by(current.where(F.col("district").isNotNull() & F.col("year").isNotNull()),
+                      ["district", "year", "primary_type"])
+    total = F.sum("n").over(Window.partitionBy("district", "year"))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+def offence_share_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offence_share_by_district_year(_current(spark, data_dir, ["district", "year", "primary_type"]))
+
+
+OFFENCE_SHARE_BY_DISTRICT_YEAR_SQL = with_current("""
+SELECT district, year, primary_type, n, n / sum(n) OVER (PARTITION BY district, year) AS share FROM (
+  SELECT district, year, primary_type, count(*) AS n FROM current
+  WHERE district IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
+""")
+
+
 # --- period comparison -------------------------------------------------------------------
 
 def district_period_totals(current: DataFrame, first: tuple[int, int] = FIRST_PERIOD,

@@ -20,6 +20,7 @@ CASES = [
     (incidents, "beat_yearly_series"), (incidents, "beat_pair_correlation"), (incidents, "correlated_beats"),
     (incidents, "correlated_adjacent_beats"), (incidents, "district_period_totals"),
     (incidents, "weekly_beat_panel"), (incidents, "weekly_beat_lags"),
+    (incidents, "neighbour_weekly_correlation"), (incidents, "offence_share_by_district_year"),
     (bars, "bar_ingest"), (bars, "bar_rejects"), (bars, "bar_block_summaries"), (bars, "bar_block_features"),
     (bars, "walk_forward_folds"), (bars, "bar_monthly_profile"),
     (ngrams, "ngram_parse"), (ngrams, "ngram_rejects"), (ngrams, "ngram_pattern_means"),
