@@ -20,10 +20,11 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], newest: Column,
     """One row per ``keys``: the row with the largest ``newest`` (a long; NULL is
     oldest), and among equal ones the smallest ``tie_break`` tuple, then the smallest
     values. ``values`` are the carried columns (key columns excluded)."""
-    order = [newest.isNull().alias("_o_null"), (-newest).alias("_o_newest")]
+    staged = df.withColumn("_newest", newest)  # computed once, read twice below
+    order = [F.col("_newest").isNull().alias("_o_null"), (-F.col("_newest")).alias("_o_newest")]
     order += [c.alias(f"_o_tie{i}") for i, c in enumerate(tie_break)]
     packed = F.struct(*order, *[F.col(v) for v in values])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_latest"))
+    out = staged.groupBy(*keys).agg(F.min(packed).alias("_latest"))
     return out.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
