@@ -1,7 +1,8 @@
 """Command line: ``python -m quarry <job> --input PATH --output PATH [...]``.
 
-Jobs run on the session's master (``spark-submit -m quarry`` or a local
-session); see ``quarry.jobs`` for what each writes.
+Jobs run on the session's master: ``python -m quarry ...`` locally (``--master``),
+or ``spark-submit quarry/__main__.py ...`` on a cluster. See ``quarry.jobs`` for what
+each job writes.
 """
 
 from __future__ import annotations
