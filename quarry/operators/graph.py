@@ -2,9 +2,9 @@
 
 Each round every node takes the smallest label among itself and its
 neighbours; the loop stops when no label changes, after at most the graph
-diameter plus one rounds. Every round is a join and an aggregate on Spark, and
-the label table is checkpointed to the session's checkpoint folder so the plan
-does not grow with the number of rounds.
+diameter plus one rounds. Every round is a join and an aggregate on Spark; the
+label table is cached per round and checkpointed to the session's checkpoint
+folder every few rounds, so the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_rounds: int = 1000,
+                         checkpoint_every: int = 4) -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
+    Each round's labels are cached, and every ``checkpoint_every`` rounds they are
+    checkpointed, so the plan stays short without writing every round.
     """
     und = edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v")).union(
         edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))).distinct()
     und = und.checkpoint(eager=True)
     labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_l", F.col("_n"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = und.join(labels, und["_u"] == labels["_n"]).select(F.col("_v").alias("_n"), F.col("_l"))
         nxt = labels.unionByName(offers).groupBy("_n").agg(F.min("_l").alias("_l"))
-        nxt = nxt.join(labels.select("_n"), "_n", "left_semi").checkpoint(eager=True)
+        nxt = nxt.join(labels.select("_n"), "_n", "left_semi")
+        nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
         changed = nxt.alias("x").join(labels.alias("y"), "_n").where(F.col("x._l") != F.col("y._l")).limit(1).count()
+        labels.unpersist()
         labels = nxt
         if changed == 0:
             break
