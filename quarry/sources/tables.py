@@ -18,10 +18,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a raw table with ``schema``. ``fmt`` is 'parquet' or 'csv' (header row, quoted fields)."""
+def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+             multiline: bool = False) -> DataFrame:
+    """Read a raw table with ``schema``. ``fmt`` is 'parquet' or 'csv' (header row, quoted
+    fields may hold commas). ``multiline`` allows line breaks inside quoted fields; it
+    makes every CSV file a single task, so it is off unless the export needs it."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
         return (reader.option("header", "true").option("quote", '"').option("escape", '"')
-                .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
+                .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE").csv(path))
     return reader.format(fmt).load(path)

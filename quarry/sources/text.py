@@ -26,16 +26,18 @@ def read_positional(spark: SparkSession, path: str, fields: Mapping[str, int], s
                         *[trim_control(F.get(parts, i)).alias(n) for n, i in fields.items()])
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Header CSV with every column read as text (no inference), quoted fields kept whole."""
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False) -> DataFrame:
+    """Header CSV with every column read as text (no inference), quoted fields kept whole.
+    ``multiline`` allows line breaks inside quotes at the cost of one task per file."""
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").csv(path))
+            .option("multiLine", str(multiline).lower()).csv(path))
 
 
-def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str], header: Sequence[str],
+                    multiline: bool = False) -> DataFrame:
     """As ``read_csv``, also dropping rows that repeat the header line anywhere in the file."""
-    df = read_csv(spark, path, columns)
+    df = read_csv(spark, path, columns, multiline)
     same = F.lit(True)
     for c, h in zip(columns, header):
         same = same & F.col(c).eqNullSafe(F.lit(h))
