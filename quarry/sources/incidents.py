@@ -50,10 +50,6 @@ INCIDENT_TYPED_SCHEMA = StructType([
 # Offence codes starting with these two digits are violent crimes.
 VIOLENT_PREFIXES = ("01", "02", "03", "04", "05", "06")
 
-# Columns in the order that also breaks remaining ties between versions.
-TIE_BREAK = ["arrest", "domestic", "case_number", "event_time", "block", "iucr", "primary_type",
-             "description", "beat", "district", "year"]
-
 _TYPED = {
     "id": lambda: F.col("id").try_cast("bigint"),
     "case_number": lambda: F.col("case_number"),
@@ -124,10 +120,7 @@ def current_incidents(feed: DataFrame, columns: Sequence[str] | None = None) ->
     positioned = with_feed_position(feed)
     typed = positioned.where(~is_header_copy()).select(
         *[_TYPED[c]().alias(c) for c in need], "_file", "_row")
-    carried = [c for c in TIE_BREAK if c in wanted] + [
-        c for c in wanted if c not in TIE_BREAK and c != "updated_at"]
-    if "updated_at" in wanted:
-        carried.append("updated_at")
+    carried = [c for c in wanted if c != "updated_at"] + (["updated_at"] if "updated_at" in wanted else [])
     latest = latest_by_key(typed, ["id"], ntz_epoch_micros("updated_at"),
                            [F.col("_file"), F.col("_row")], carried)
     return latest.select("id", *wanted)
