@@ -40,8 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--base", help="stored table to merge into (merge jobs)")
     parser.add_argument("--checkpoint", help="progress folder (stream jobs)")
     parser.add_argument("--files-per-batch", type=int)
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"],
-                        help="raw input format for the ingest jobs")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text", "tree"],
+                        help="raw input: parquet table, csv export (incidents, bars), text lines "
+                             "(n-grams, songs) or a mail folder tree")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", master=args.master)
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.merge_incidents(spark, args.base, args.input, args.output)
     elif args.job == "mail-merge":
         jobs.merge_mail(spark, args.base, args.input, args.output)
-    elif args.job in ("incident-ingest", "bar-ingest"):
+    elif args.job in ("incident-ingest", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest"):
         BATCH[args.job](spark, args.input, args.output, fmt=args.format)
     else:
         BATCH[args.job](spark, args.input, args.output)

@@ -21,10 +21,11 @@ from quarry.sources.incidents import (
     read_incident_feed,
     upsert_current,
 )
-from quarry.sources.mail import ingest_messages, mail_rejects, read_mail_files
+from quarry.sources.mail import ingest_messages, mail_rejects, read_mail_files, read_mail_tree
 from quarry.sources.ngrams import ngram_rejects, parse_ngrams, read_ngram_lines
 from quarry.sources.sinks import write_csv, write_delimited, write_sorted_buckets, write_table
 from quarry.sources.songs import parse_songs, read_song_lines, song_rejects
+from quarry.sources.text import read_numbered_lines
 from quarry.streaming import bar_stream, incident_stream, mail_stream
 
 
@@ -52,21 +53,28 @@ def ingest_bars(spark: SparkSession, bars_path: str, output: str, fmt: str = "pa
     write_table(bar_rejects(raw), f"{output}/rejects")
 
 
-def parse_ngram_file(spark: SparkSession, lines_path: str, output: str) -> None:
-    raw = read_ngram_lines(spark, lines_path)
+def _lines(spark: SparkSession, path: str, fmt: str, reader) -> DataFrame:
+    return read_numbered_lines(spark, path) if fmt == "text" else reader(spark, path)
+
+
+def parse_ngram_file(spark: SparkSession, lines_path: str, output: str, fmt: str = "parquet") -> None:
+    """Parsed n-gram lines and their quarantine; ``fmt`` 'text' reads raw line files."""
+    raw = _lines(spark, lines_path, fmt, read_ngram_lines)
     write_table(parse_ngrams(raw), f"{output}/parsed")
     write_table(ngram_rejects(raw), f"{output}/rejects")
 
 
-def parse_song_file(spark: SparkSession, lines_path: str, output: str) -> None:
-    raw = read_song_lines(spark, lines_path)
+def parse_song_file(spark: SparkSession, lines_path: str, output: str, fmt: str = "parquet") -> None:
+    """Parsed song lines and their quarantine; ``fmt`` 'text' reads raw line files."""
+    raw = _lines(spark, lines_path, fmt, read_song_lines)
     write_table(parse_songs(raw), f"{output}/parsed")
     write_table(song_rejects(raw), f"{output}/rejects")
 
 
-def ingest_mail(spark: SparkSession, files_path: str, output: str) -> None:
-    """Keyed message table partitioned by month token, and quarantine of rejected files."""
-    files = read_mail_files(spark, files_path)
+def ingest_mail(spark: SparkSession, files_path: str, output: str, fmt: str = "parquet") -> None:
+    """Keyed message table partitioned by month token, and quarantine of rejected files.
+    ``fmt`` 'tree' reads a mail folder tree (``<root>/<user>/<file>``) instead of a table."""
+    files = read_mail_tree(spark, files_path) if fmt == "tree" else read_mail_files(spark, files_path)
     write_message_snapshot(ingest_messages(files), f"{output}/messages")
     write_table(mail_rejects(files), f"{output}/rejects")
 

@@ -16,6 +16,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as (line_no, line): ``line_no`` is unique and increases with
+    the position in the input, without gathering the lines in one task."""
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_no"), "line")
+
+
 def read_positional(spark: SparkSession, path: str, fields: Mapping[str, int], sep: str = ",") -> DataFrame:
     """Headerless delimited text: split at every ``sep`` (quotes are not interpreted),
     pick fields by position and trim characters with code 32 or below; a line too

@@ -84,3 +84,20 @@ def test_weekly_job_saves_model_predictions_and_report(spark, sf0001, scratch):
     preds = spark.read.parquet(f"{scratch}/weekly/predictions")
     report = spark.read.option("header", "true").csv(f"{scratch}/weekly/report").first()
     assert preds.count() == int(report["n_test"])
+
+
+def test_command_line_reads_raw_text_and_mail_trees(spark, scratch):
+    from quarry.__main__ import main
+    os.makedirs(f"{scratch}/ngrams")
+    with open(f"{scratch}/ngrams/part.txt", "w") as f:  # made-up count lines
+        f.write("nut nutmeg\t1900\t9\t5\nbad line\nmenu\t1900\t9\t2\n")
+    main(["ngram-parse", "--input", f"{scratch}/ngrams", "--output", f"{scratch}/ng", "--format", "text"])
+    parsed = spark.read.parquet(f"{scratch}/ng/parsed")
+    assert parsed.count() == 2 and parsed.select("line_no").distinct().count() == 2
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/ng/rejects").collect()] == ["arity"]
+    os.makedirs(f"{scratch}/maildir/ab-c")
+    with open(f"{scratch}/maildir/ab-c/1.", "w") as f:  # made-up message
+        f.write("Date: Mon, 7 Jan 2002 10:00:00 -0800\nSubject: x\n\nhello\n")
+    main(["mail-ingest", "--input", f"{scratch}/maildir", "--output", f"{scratch}/mail", "--format", "tree"])
+    rows = spark.read.parquet(f"{scratch}/mail/messages").collect()
+    assert [(r["row_key"], r["month"], r["body"]) for r in rows] == [("ab-c/1.", "Jan", "hello\n")]
