@@ -34,7 +34,7 @@ STREAMS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry")
-    parser.add_argument("job", choices=sorted([*BATCH, *STREAMS, "incident-merge", "mail-merge"]))
+    parser.add_argument("job", choices=sorted([*BATCH, *STREAMS, "incident-merge", "mail-merge", "mail-scan"]))
     parser.add_argument("--input", required=True, help="raw table, or data folder for report jobs")
     parser.add_argument("--output", required=True)
     parser.add_argument("--base", help="stored table to merge into (merge jobs)")
@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text", "tree"],
                         help="raw input: parquet table, csv export (incidents, bars), text lines "
                              "(n-grams, songs) or a mail folder tree")
+    parser.add_argument("--user", help="user to scan for (mail-scan)")
+    parser.add_argument("--month", help="month token to scan for (mail-scan)")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", master=args.master)
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         STREAMS[args.job](spark, args.input, args.output, args.checkpoint, args.files_per_batch)
     elif args.job == "incident-merge":
         jobs.merge_incidents(spark, args.base, args.input, args.output)
+    elif args.job == "mail-scan":
+        jobs.scan_mail(spark, args.input, args.output, user=args.user, month=args.month)
     elif args.job == "mail-merge":
         jobs.merge_mail(spark, args.base, args.input, args.output)
     elif args.job in ("incident-ingest", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import bars as bar_plans
-from quarry.plans import forecasts, incidents, ngrams, songs
+from quarry.plans import forecasts, incidents, mail, ngrams, songs
 from quarry.plans.snapshots import create_snapshot, upsert_snapshot, write_message_snapshot
 from quarry.sources.bars import bar_rejects, read_trade_bars, type_bars
 from quarry.sources.incidents import (
@@ -79,6 +79,15 @@ def ingest_mail(spark: SparkSession, files_path: str, output: str, fmt: str = "p
     write_table(mail_rejects(files), f"{output}/rejects")
 
 
+def scan_mail(spark: SparkSession, table: str, output: str, user: str | None = None,
+              month: str | None = None) -> DataFrame:
+    """Filtered scan of a stored message table (month prunes partitions, user is pushed
+    to the reader), written as a Parquet table (bodies span lines) and returned."""
+    rows = mail.scan_message_table(spark, table, user=user, month=month)
+    write_table(rows, output)
+    return rows
+
+
 def merge_mail(spark: SparkSession, snapshot: str, files_path: str, output: str) -> None:
     """Merge newly arrived mail files into a snapshot, writing a new snapshot."""
     upsert_snapshot(spark, snapshot, read_mail_files(spark, files_path), output)

@@ -101,3 +101,13 @@ def test_command_line_reads_raw_text_and_mail_trees(spark, scratch):
     main(["mail-ingest", "--input", f"{scratch}/maildir", "--output", f"{scratch}/mail", "--format", "tree"])
     rows = spark.read.parquet(f"{scratch}/mail/messages").collect()
     assert [(r["row_key"], r["month"], r["body"]) for r in rows] == [("ab-c/1.", "Jan", "hello\n")]
+
+
+def test_mail_scan_job(spark, sf0001, scratch):
+    from quarry.__main__ import main
+    jobs.ingest_mail(spark, table_path(sf0001, "mail_files"), f"{scratch}/mail")
+    stored = spark.read.parquet(f"{scratch}/mail/messages")
+    user = stored.groupBy("user").count().orderBy("count", ascending=False).first()["user"]
+    main(["mail-scan", "--input", f"{scratch}/mail/messages", "--output", f"{scratch}/scan", "--user", user])
+    got = spark.read.parquet(f"{scratch}/scan")
+    assert got.count() == stored.where(stored.user == user).count() and got.columns == ["row_key", "user", "month", "body"]
