@@ -138,7 +138,8 @@ def write_weekly_predictions(spark: SparkSession, feed_path: str, output: str) -
     the held-out predictions and the score report (CSV with a header)."""
     current = current_incidents(read_incident_feed(spark, feed_path), incidents.PANEL_COLUMNS)
     with forecasts.WeeklyForecast(incidents.weekly_beat_lags(current)) as fc:
-        fc.model.write().overwrite().save(f"{output}/model")
+        if fc.model is not None:
+            fc.model.write().overwrite().save(f"{output}/model")
         write_table(fc.predictions(), f"{output}/predictions")
         write_csv(fc.report().coalesce(1), f"{output}/report")
 

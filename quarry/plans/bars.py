@@ -290,13 +290,15 @@ def profit_forecast_holdout(bars: DataFrame, seed: int = DEFAULT_SEED, test_perc
     try:
         train = features.where(~F.col("_test"))
         test = features.where(F.col("_test"))
-        mean_label = train.agg(F.avg("label")).first()[0]
-        model = forest_pipeline("label", MODEL_INPUTS, seed=seed).fit(train)
-        scored = model.transform(test)
-        err = F.pow(F.col("label") - F.col("prediction"), 2)
-        base = F.pow(F.col("label") - F.lit(mean_label), 2)
-        row = scored.agg(F.sqrt(F.avg(err)), F.sqrt(F.avg(base)), mape("label")).first()
         n_train, n_test = train.count(), test.count()
+        row = (None, None, None)
+        if n_train:
+            mean_label = train.agg(F.avg("label")).first()[0]
+            model = forest_pipeline("label", MODEL_INPUTS, seed=seed).fit(train)
+            scored = model.transform(test)
+            err = F.pow(F.col("label") - F.col("prediction"), 2)
+            base = F.pow(F.col("label") - F.lit(mean_label), 2)
+            row = scored.agg(F.sqrt(F.avg(err)), F.sqrt(F.avg(base)), mape("label")).first()
     finally:
         features.unpersist()
     schema = StructType([StructField("n_train", LongType()), StructField("n_test", LongType()),

@@ -45,8 +45,12 @@ class WeeklyForecast:
         self.table = _model_table(lags, label, salt).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.table.where(~F.col("_test"))
         self.test = self.table.where(F.col("_test"))
-        self.model: PipelineModel = forest_pipeline("label", NUMERIC, CATEGORICAL, seed=seed).fit(self.train)
-        self.scored = self.model.transform(self.test)
+        self.model: PipelineModel | None = None
+        if self.train.limit(1).count():
+            self.model = forest_pipeline("label", NUMERIC, CATEGORICAL, seed=seed).fit(self.train)
+            self.scored = self.model.transform(self.test)
+        else:  # nothing to learn from: every score is NULL
+            self.scored = self.test.withColumn("prediction", F.lit(None).cast("double"))
 
     def __enter__(self) -> "WeeklyForecast":
         return self
@@ -104,7 +108,7 @@ def weekly_forecast_error_by_beat(current: DataFrame, seed: int = DEFAULT_SEED)
 def weekly_incident_predictions(current: DataFrame, seed: int = DEFAULT_SEED, model_path: str | None = None) -> DataFrame:
     """Predictions for every held-out beat week; with ``model_path`` the fitted model is saved there."""
     with WeeklyForecast(weekly_beat_lags(current), "n", "weekly", seed) as fc:
-        if model_path:
+        if model_path and fc.model is not None:
             fc.model.write().overwrite().save(model_path)
         return _materialize(fc.predictions())
 

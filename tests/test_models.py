@@ -94,3 +94,19 @@ def test_split_is_stable_and_near_twenty_percent(spark):
     a = df.where(is_test_row(["k"], 20)).count()
     b = df.where(is_test_row(["k"], 20)).count()
     assert a == b and 0.19 * 20000 <= a <= 0.21 * 20000
+
+
+def test_models_without_training_rows(spark):
+    from quarry.sources.bars import TRADE_BARS_SCHEMA
+    from quarry.sources.incidents import INCIDENT_FEED_SCHEMA, current_incidents
+    # a feed holding nothing but copies of the header line
+    header = ("ID", "Case Number", "Date", "Block", "IUCR", "Primary Type", "Description", "Arrest", "Domestic",
+              "Beat", "District", "Year", "Updated On")
+    feed = spark.createDataFrame([header, header], INCIDENT_FEED_SCHEMA)
+    r = forecasts.weekly_incident_forecast(current_incidents(feed, incidents.PANEL_COLUMNS)).first()
+    assert (r["n_train"], r["n_test"], r["rmse"]) == (0, 0, None)
+    bars_df = spark.createDataFrame([], TRADE_BARS_SCHEMA)
+    h = bars.profit_forecast_holdout(bars_df).first()
+    assert (h["n_train"], h["n_test"], h["rmse"]) == (0, 0, None)
+    folds = bars.profit_backtest(bars_df).collect()
+    assert len(folds) == 15 and all(f["mape"] is None for f in folds)
