@@ -99,8 +99,8 @@ def load_mail_snapshot(spark: SparkSession, files_path: str, output: str) -> Non
 
 def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> None:
     """Ranked and profile reports as CSV with a header."""
-    current = current_incidents(incidents._feed(spark, data_dir), ["event_time", "year", "block", "beat"])
-    neighbors = incidents._neighbors(spark, data_dir)
+    current = current_incidents(incidents.feed_at(spark, data_dir), ["event_time", "year", "block", "beat"])
+    neighbors = incidents.neighbors_at(spark, data_dir)
     write_csv(incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"), f"{output}/monthly_profile")
     write_csv(incidents.top_blocks(current).coalesce(1), f"{output}/top_blocks")
     write_csv(incidents.correlated_beats(current).coalesce(1), f"{output}/correlated_beats")

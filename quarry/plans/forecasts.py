@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quarry.operators.models import DEFAULT_SEED, forest_pipeline, is_test_row, rmse
-from quarry.plans.incidents import PANEL_COLUMNS, _current, weekly_beat_lags
+from quarry.plans.incidents import PANEL_COLUMNS, current_at, weekly_beat_lags
 from quarry.session import ensure_checkpoint_dir
 
 LAG_COLUMNS = ["lag1_n", "lag2_n", "lag1_arrests", "lag2_arrests", "lag1_violent", "lag2_violent",
@@ -114,16 +114,16 @@ def weekly_incident_predictions(current: DataFrame, seed: int = DEFAULT_SEED, mo
 
 
 def weekly_incident_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_incident_forecast(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_incident_forecast(current_at(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_violent_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_violent_forecast(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_violent_forecast(current_at(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_forecast_error_by_beat_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_forecast_error_by_beat(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_forecast_error_by_beat(current_at(spark, data_dir, PANEL_COLUMNS))
 
 
 def weekly_incident_predictions_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_incident_predictions(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_incident_predictions(current_at(spark, data_dir, PANEL_COLUMNS))

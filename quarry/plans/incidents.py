@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.text import starts_with_any
 from quarry.functions.time import calendar_parts
@@ -39,7 +40,6 @@ from quarry.sources.incidents import (
     with_current,
 )
 from quarry.sources.tables import read_raw, table_path
-from pyspark.sql.types import StringType, StructField, StructType
 
 NEIGHBOR_SCHEMA = StructType([StructField("beat_a", StringType()), StructField("beat_b", StringType())])
 
@@ -51,16 +51,18 @@ SECOND_PERIOD = (2016, 2018)
 TOP_BLOCK_YEARS = (2018, 2020)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incident feed of ``data_dir``."""
     return read_incident_feed(spark, table_path(data_dir, "incident_feed"))
 
 
-def _current(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def current_at(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Current incidents of the feed in ``data_dir``, carrying only ``columns``."""
-    return current_incidents(_feed(spark, data_dir), columns)
+    return current_incidents(feed_at(spark, data_dir), columns)
 
 
-def _neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbors_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beat adjacency list of ``data_dir``."""
     return read_raw(spark, table_path(data_dir, "beat_neighbors"), NEIGHBOR_SCHEMA)
 
 
@@ -76,17 +78,17 @@ def _violent() -> F.Column:
 
 def incident_ingest_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed history: every distinct version of every incident."""
-    return incident_history(_feed(spark, data_dir))
+    return incident_history(feed_at(spark, data_dir))
 
 
 def incident_current_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current table: the latest version of each incident id."""
-    return current_incidents(_feed(spark, data_dir))
+    return current_incidents(feed_at(spark, data_dir))
 
 
 def incident_rejects_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of rows without a usable date or beat, with the reason."""
-    return incident_rejects(_feed(spark, data_dir))
+    return incident_rejects(feed_at(spark, data_dir))
 
 
 INCIDENT_INGEST_SQL = INCIDENT_HISTORY_SQL
@@ -103,7 +105,7 @@ def monthly_incident_profile(current: DataFrame) -> DataFrame:
 
 
 def monthly_incident_profile_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_incident_profile(_current(spark, data_dir, ["event_time", "year"]))
+    return monthly_incident_profile(current_at(spark, data_dir, ["event_time", "year"]))
 
 
 MONTHLY_INCIDENT_PROFILE_SQL = with_current("""
@@ -122,7 +124,7 @@ def arrests_by_hour(current: DataFrame) -> DataFrame:
 
 
 def arrests_by_hour_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_hour(_current(spark, data_dir, ["arrest", "event_time"]))
+    return arrests_by_hour(current_at(spark, data_dir, ["arrest", "event_time"]))
 
 
 ARRESTS_BY_HOUR_SQL = with_current("""
@@ -142,7 +144,7 @@ def arrests_by_weekday(current: DataFrame) -> DataFrame:
 
 
 def arrests_by_weekday_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_weekday(_current(spark, data_dir, ["arrest", "event_time", "year"]))
+    return arrests_by_weekday(current_at(spark, data_dir, ["arrest", "event_time", "year"]))
 
 
 ARRESTS_BY_WEEKDAY_SQL = with_current("""
@@ -162,7 +164,7 @@ def arrests_by_month(current: DataFrame) -> DataFrame:
 
 
 def arrests_by_month_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrests_by_month(_current(spark, data_dir, ["arrest", "event_time", "year"]))
+    return arrests_by_month(current_at(spark, data_dir, ["arrest", "event_time", "year"]))
 
 
 ARRESTS_BY_MONTH_SQL = with_current("""
@@ -181,7 +183,7 @@ def hourly_profile_by_district(current: DataFrame) -> DataFrame:
 
 
 def hourly_profile_by_district_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_profile_by_district(_current(spark, data_dir, ["district", "event_time"]))
+    return hourly_profile_by_district(current_at(spark, data_dir, ["district", "event_time"]))
 
 
 HOURLY_PROFILE_BY_DISTRICT_SQL = with_current("""
@@ -200,7 +202,7 @@ def incidents_by_district_year(current: DataFrame) -> DataFrame:
 
 
 def incidents_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents_by_district_year(_current(spark, data_dir, ["district", "year"]))
+    return incidents_by_district_year(current_at(spark, data_dir, ["district", "year"]))
 
 
 INCIDENTS_BY_DISTRICT_YEAR_SQL = with_current(
@@ -216,7 +218,7 @@ def arrest_rate_by_district_year(current: DataFrame) -> DataFrame:
 
 
 def arrest_rate_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrest_rate_by_district_year(_current(spark, data_dir, ["district", "year", "arrest"]))
+    return arrest_rate_by_district_year(current_at(spark, data_dir, ["district", "year", "arrest"]))
 
 
 ARREST_RATE_BY_DISTRICT_YEAR_SQL = with_current("""
@@ -234,7 +236,7 @@ def violent_incidents_by_beat_year(current: DataFrame) -> DataFrame:
 
 
 def violent_incidents_by_beat_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return violent_incidents_by_beat_year(_current(spark, data_dir, ["beat", "year", "iucr"]))
+    return violent_incidents_by_beat_year(current_at(spark, data_dir, ["beat", "year", "iucr"]))
 
 
 _VIOLENT_SQL = "coalesce(substr(iucr, 1, 2) IN ('01', '02', '03', '04', '05', '06'), false)"
@@ -254,7 +256,7 @@ def arrest_rate_by_offence(current: DataFrame) -> DataFrame:
 
 
 def arrest_rate_by_offence_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrest_rate_by_offence(_current(spark, data_dir, ["iucr", "arrest"]))
+    return arrest_rate_by_offence(current_at(spark, data_dir, ["iucr", "arrest"]))
 
 
 ARREST_RATE_BY_OFFENCE_SQL = with_current("""
@@ -270,7 +272,7 @@ def block_prefix_counts_by_year(current: DataFrame) -> DataFrame:
 
 
 def block_prefix_counts_by_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return block_prefix_counts_by_year(_current(spark, data_dir, ["block", "year"]))
+    return block_prefix_counts_by_year(current_at(spark, data_dir, ["block", "year"]))
 
 
 BLOCK_PREFIX_COUNTS_BY_YEAR_SQL = with_current("""
@@ -289,7 +291,7 @@ def top_blocks(current: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEARS, k:
 
 
 def top_blocks_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_blocks(_current(spark, data_dir, ["block", "year"]))
+    return top_blocks(current_at(spark, data_dir, ["block", "year"]))
 
 
 TOP_BLOCKS_SQL = with_current("""
@@ -305,7 +307,7 @@ def top_beats(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_beats(_current(spark, data_dir, ["beat"]))
+    return top_beats(current_at(spark, data_dir, ["beat"]))
 
 
 TOP_BEATS_SQL = with_current("""
@@ -332,7 +334,7 @@ def approx_top_blocks(current: DataFrame, years: tuple[int, int] = TOP_BLOCK_YEA
 
 
 def approx_top_blocks_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_blocks(_current(spark, data_dir, ["block", "year"]))
+    return approx_top_blocks(current_at(spark, data_dir, ["block", "year"]))
 
 
 # --- sketches ----------------------------------------------------------------------------
@@ -345,7 +347,7 @@ def approx_distinct_blocks_by_district(current: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_distinct_blocks_by_district_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_blocks_by_district(_current(spark, data_dir, ["district", "block"]))
+    return approx_distinct_blocks_by_district(current_at(spark, data_dir, ["district", "block"]))
 
 
 def approx_daily_count_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -360,7 +362,7 @@ def approx_daily_count_quantiles(current: DataFrame, accuracy: int = 10000) -> D
 
 
 def approx_daily_count_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_daily_count_quantiles(_current(spark, data_dir, ["district", "event_time"]))
+    return approx_daily_count_quantiles(current_at(spark, data_dir, ["district", "event_time"]))
 
 
 # --- beat series and correlation ---------------------------------------------------------
@@ -382,7 +384,7 @@ def beat_yearly_series(current: DataFrame, years: tuple[int, int] = CORRELATION_
 
 
 def beat_yearly_series_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_yearly_series(_current(spark, data_dir, SERIES_COLUMNS))
+    return beat_yearly_series(current_at(spark, data_dir, SERIES_COLUMNS))
 
 
 def beat_year_matrix(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS) -> DataFrame:
@@ -393,7 +395,7 @@ def beat_year_matrix(current: DataFrame, years: tuple[int, int] = CORRELATION_YE
 
 
 def beat_year_matrix_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_year_matrix(_current(spark, data_dir, SERIES_COLUMNS))
+    return beat_year_matrix(current_at(spark, data_dir, SERIES_COLUMNS))
 
 
 def beat_pair_correlation(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS,
@@ -403,7 +405,7 @@ def beat_pair_correlation(current: DataFrame, years: tuple[int, int] = CORRELATI
 
 
 def beat_pair_correlation_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beat_pair_correlation(_current(spark, data_dir, SERIES_COLUMNS))
+    return beat_pair_correlation(current_at(spark, data_dir, SERIES_COLUMNS))
 
 
 _BEAT_COUNTS_SQL = """
@@ -449,7 +451,7 @@ def correlated_beats(current: DataFrame, years: tuple[int, int] = CORRELATION_YE
 
 
 def correlated_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_beats(_current(spark, data_dir, SERIES_COLUMNS))
+    return correlated_beats(current_at(spark, data_dir, SERIES_COLUMNS))
 
 
 def adjacent_beat_correlation(current: DataFrame, neighbors: DataFrame,
@@ -467,7 +469,7 @@ def correlated_adjacent_beats(current: DataFrame, neighbors: DataFrame,
 
 
 def correlated_adjacent_beats_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_adjacent_beats(_current(spark, data_dir, SERIES_COLUMNS), _neighbors(spark, data_dir))
+    return correlated_adjacent_beats(current_at(spark, data_dir, SERIES_COLUMNS), neighbors_at(spark, data_dir))
 
 
 def correlated_beat_groups(current: DataFrame, neighbors: DataFrame, threshold: float = 0.9,
@@ -487,7 +489,7 @@ def correlated_beat_groups(current: DataFrame, neighbors: DataFrame, threshold:
 
 
 def correlated_beat_groups_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlated_beat_groups(_current(spark, data_dir, SERIES_COLUMNS), _neighbors(spark, data_dir))
+    return correlated_beat_groups(current_at(spark, data_dir, SERIES_COLUMNS), neighbors_at(spark, data_dir))
 
 
 def neighbour_weekly_correlation(current: DataFrame, neighbors: DataFrame,
@@ -504,7 +506,7 @@ def neighbour_weekly_correlation(current: DataFrame, neighbors: DataFrame,
 
 
 def neighbour_weekly_correlation_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbour_weekly_correlation(_current(spark, data_dir, PANEL_COLUMNS), _neighbors(spark, data_dir))
+    return neighbour_weekly_correlation(current_at(spark, data_dir, PANEL_COLUMNS), neighbors_at(spark, data_dir))
 
 
 NEIGHBOUR_WEEKLY_CORRELATION_SQL = with_current("""
@@ -538,7 +540,7 @@ def offence_share_by_district_year(current: DataFrame) -> DataFrame:
 
 
 def offence_share_by_district_year_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offence_share_by_district_year(_current(spark, data_dir, ["district", "year", "primary_type"]))
+    return offence_share_by_district_year(current_at(spark, data_dir, ["district", "year", "primary_type"]))
 
 
 OFFENCE_SHARE_BY_DISTRICT_YEAR_SQL = with_current("""
@@ -561,7 +563,7 @@ def district_period_totals(current: DataFrame, first: tuple[int, int] = FIRST_PE
 
 
 def district_period_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_period_totals(_current(spark, data_dir, ["district", "year"]))
+    return district_period_totals(current_at(spark, data_dir, ["district", "year"]))
 
 
 DISTRICT_PERIOD_TOTALS_SQL = with_current("""
@@ -578,7 +580,7 @@ def district_period_ttest(current: DataFrame, first: tuple[int, int] = FIRST_PER
 
 
 def district_period_ttest_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_period_ttest(_current(spark, data_dir, ["district", "year"]))
+    return district_period_ttest(current_at(spark, data_dir, ["district", "year"]))
 
 
 def period_ttest_by_type(current: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
@@ -589,7 +591,7 @@ def period_ttest_by_type(current: DataFrame, first: tuple[int, int] = FIRST_PERI
 
 
 def period_ttest_by_type_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_ttest_by_type(_current(spark, data_dir, ["district", "year", "primary_type"]))
+    return period_ttest_by_type(current_at(spark, data_dir, ["district", "year", "primary_type"]))
 
 
 # --- weekly beat panel -------------------------------------------------------------------
@@ -612,7 +614,7 @@ def weekly_beat_panel(current: DataFrame) -> DataFrame:
 
 
 def weekly_beat_panel_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_beat_panel(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_beat_panel(current_at(spark, data_dir, PANEL_COLUMNS))
 
 
 WEEKLY_BEAT_PANEL_SQL = with_current(f"""
@@ -634,7 +636,7 @@ def weekly_beat_lags(current: DataFrame) -> DataFrame:
 
 
 def weekly_beat_lags_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_beat_lags(_current(spark, data_dir, PANEL_COLUMNS))
+    return weekly_beat_lags(current_at(spark, data_dir, PANEL_COLUMNS))
 
 
 WEEKLY_BEAT_LAGS_SQL = with_current("""
