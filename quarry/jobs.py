@@ -1,7 +1,10 @@
 """Runnable jobs: read raw inputs from given locations and write result tables.
 
-Every job overwrites its own output locations as a whole, so running it again
-after a stop gives the same tables. Streaming jobs keep their progress in the
+A job given an output folder writes named tables inside it (``history``,
+``current``, ``rejects``, ...) and replaces only those, so running it again after a
+stop gives the same tables and nothing else in the folder is touched. Jobs whose
+result is one new table (a merged table, a new snapshot, a scan) write to a
+location that must not exist yet. Streaming jobs keep their progress in the
 checkpoint folder they are given and resume from it.
 """
 
@@ -43,7 +46,7 @@ def merge_incidents(spark: SparkSession, current_path: str, feed_path: str, outp
     if current_path.rstrip("/") == output.rstrip("/"):
         raise ValueError("write the merged table to a new location")
     merged = upsert_current(spark.read.parquet(current_path), read_incident_feed(spark, feed_path, fmt))
-    write_table(merged, output)
+    write_table(merged, output, partition_by=["year"], mode="errorifexists")
 
 
 def ingest_bars(spark: SparkSession, bars_path: str, output: str, fmt: str = "parquet") -> None:
@@ -84,7 +87,7 @@ def scan_mail(spark: SparkSession, table: str, output: str, user: str | None = N
     """Filtered scan of a stored message table (month prunes partitions, user is pushed
     to the reader), written as a Parquet table (bodies span lines) and returned."""
     rows = mail.scan_message_table(spark, table, user=user, month=month)
-    write_table(rows, output)
+    write_table(rows, output, mode="errorifexists")
     return rows
 
 
@@ -126,10 +129,11 @@ def write_song_reports(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 def write_backtest_report(spark: SparkSession, bars_path: str, output: str) -> DataFrame:
-    """Fold table as CSV with a header, then the summary appended to the same report folder."""
+    """Fold table as CSV with a header in ``<output>/report``, then the summary appended
+    to the same report folder."""
     folds = bar_plans.profit_backtest(read_trade_bars(spark, bars_path))
-    write_csv(folds.coalesce(1).orderBy("fold"), output)
-    write_csv(bar_plans.backtest_summary(folds).coalesce(1), output, mode="append")
+    write_csv(folds.coalesce(1).orderBy("fold"), f"{output}/report")
+    write_csv(bar_plans.backtest_summary(folds).coalesce(1), f"{output}/report", mode="append")
     return folds
 
 

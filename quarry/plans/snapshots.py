@@ -25,14 +25,14 @@ def _same_location(a: str, b: str) -> bool:
     return _normalized(a) == _normalized(b)
 
 
-def write_message_snapshot(messages: DataFrame, path: str) -> None:
+def write_message_snapshot(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a keyed message table, partitioned by month token."""
-    write_table(messages, path, partition_by=[MESSAGE_PARTITION])
+    write_table(messages, path, partition_by=[MESSAGE_PARTITION], mode=mode)
 
 
 def create_snapshot(files: DataFrame, path: str) -> None:
-    """First load: the keyed table of ``files`` written to ``path``."""
-    write_message_snapshot(ingest_messages(files), path)
+    """First load: the keyed table of ``files`` written to ``path`` (a new location)."""
+    write_message_snapshot(ingest_messages(files), path, mode="errorifexists")
 
 
 def upsert_snapshot(spark: SparkSession, snapshot: str, batch_files: DataFrame, output: str) -> DataFrame:
@@ -41,5 +41,5 @@ def upsert_snapshot(spark: SparkSession, snapshot: str, batch_files: DataFrame,
     if _same_location(snapshot, output):
         raise ValueError("the new snapshot must not overwrite the one being read")
     current = spark.read.parquet(snapshot)
-    write_message_snapshot(upsert_messages(current, batch_files), output)
+    write_message_snapshot(upsert_messages(current, batch_files), output, mode="errorifexists")
     return spark.read.parquet(output).select("row_key", "user", "month", "body", "written_at")

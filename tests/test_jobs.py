@@ -52,8 +52,8 @@ def test_text_reports(spark, sf0001, scratch):
 
 
 def test_backtest_report_has_folds_and_summary(spark, sf0001, scratch):
-    jobs.write_backtest_report(spark, table_path(sf0001, "trade_bars"), f"{scratch}/report")
-    text = "".join(open(f).read() for f in sorted(glob.glob(f"{scratch}/report/part-*")))
+    jobs.write_backtest_report(spark, table_path(sf0001, "trade_bars"), f"{scratch}/backtest")
+    text = "".join(open(f).read() for f in sorted(glob.glob(f"{scratch}/backtest/report/part-*")))
     assert "fold,train_date,test_date,n_train,n_test,mape" in text and "avg_mape,min_mape,max_mape" in text
 
 
@@ -111,3 +111,14 @@ def test_mail_scan_job(spark, sf0001, scratch):
     main(["mail-scan", "--input", f"{scratch}/mail/messages", "--output", f"{scratch}/scan", "--user", user])
     got = spark.read.parquet(f"{scratch}/scan")
     assert got.count() == stored.where(stored.user == user).count() and got.columns == ["row_key", "user", "month", "body"]
+
+
+def test_single_table_jobs_never_replace_an_existing_location(spark, sf0001, scratch):
+    import pytest
+    jobs.ingest_mail(spark, table_path(sf0001, "mail_files"), f"{scratch}/mail")
+    os.makedirs(f"{scratch}/taken")
+    with open(f"{scratch}/taken/keep.txt", "w") as f:
+        f.write("not ours")
+    with pytest.raises(Exception):
+        jobs.scan_mail(spark, f"{scratch}/mail/messages", f"{scratch}/taken", month="Jan")
+    assert open(f"{scratch}/taken/keep.txt").read() == "not ours"
