@@ -135,12 +135,17 @@ GROUP BY hour
 """)
 
 
-def arrests_by_weekday(current: DataFrame) -> DataFrame:
-    """Mean arrests per weekday (1 = Sunday) over (year column, ISO week) periods."""
-    rows = (current.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
-            .select("year", F.weekofyear("event_time").alias("week"),
-                    F.dayofweek("event_time").alias("day_of_week")))
-    return seasonal_profile(rows, ["year", "week"], ["day_of_week"])
+def arrests_by_weekday(current: DataFrame, iso_year: bool = False) -> DataFrame:
+    """Mean arrests per weekday (1 = Sunday) over (year, ISO week) periods.
+
+    The period's year is the year column, so late-December days in ISO week 1 share
+    (year, 1) with early January; ``iso_year`` uses the ISO week-year instead.
+    """
+    rows = current.where(F.col("arrest") & F.col("event_time").isNotNull() & F.col("year").isNotNull())
+    year = F.extract(F.lit("YEAROFWEEK"), F.col("event_time")) if iso_year else F.col("year")
+    rows = rows.select(year.alias("period_year"), F.weekofyear("event_time").alias("week"),
+                       F.dayofweek("event_time").alias("day_of_week"))
+    return seasonal_profile(rows, ["period_year", "week"], ["day_of_week"])
 
 
 def arrests_by_weekday_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,8 @@ def test_incident_profiles(feed):
     assert _rows(incidents.top_blocks(feed), "block", "n") == [("001XX", 3), ("002XX", 1), ("003XX", 1)]
     assert _rows(incidents.arrests_by_hour(feed), "hour", "avg_count") == [(0, 1.5), (12, 1.0)]
     assert _rows(incidents.arrests_by_weekday(feed), "day_of_week", "avg_count") == [(2, 2.0)]
+    iso = _rows(incidents.arrests_by_weekday(feed, iso_year=True), "day_of_week", "avg_count")
+    assert [(d, round(a, 6)) for d, a in iso] == [(2, 1.333333)]
     assert _rows(incidents.arrests_by_month(feed), "month", "avg_count") == [(1, 1.5), (12, 1.0)]
 
 
