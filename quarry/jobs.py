@@ -10,6 +10,7 @@ checkpoint folder they are given and resume from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,14 +102,20 @@ def load_mail_snapshot(spark: SparkSession, files_path: str, output: str) -> Non
 
 
 def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Ranked and profile reports as CSV with a header."""
+    """Ranked and profile reports as CSV with a header. The current rows (four columns)
+    are derived once and kept for the four reports."""
     current = current_incidents(incidents.feed_at(spark, data_dir), ["event_time", "year", "block", "beat"])
-    neighbors = incidents.neighbors_at(spark, data_dir)
-    write_csv(incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"), f"{output}/monthly_profile")
-    write_csv(incidents.top_blocks(current).coalesce(1), f"{output}/top_blocks")
-    write_csv(incidents.correlated_beats(current).coalesce(1), f"{output}/correlated_beats")
-    write_csv(incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
-              f"{output}/correlated_adjacent_beats")
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        neighbors = incidents.neighbors_at(spark, data_dir)
+        write_csv(incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"),
+                  f"{output}/monthly_profile")
+        write_csv(incidents.top_blocks(current).coalesce(1), f"{output}/top_blocks")
+        write_csv(incidents.correlated_beats(current).coalesce(1), f"{output}/correlated_beats")
+        write_csv(incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
+                  f"{output}/correlated_adjacent_beats")
+    finally:
+        current.unpersist()
 
 
 def write_ngram_reports(spark: SparkSession, data_dir: str, output: str) -> None:

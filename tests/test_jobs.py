@@ -122,3 +122,11 @@ def test_single_table_jobs_never_replace_an_existing_location(spark, sf0001, scr
     with pytest.raises(Exception):
         jobs.scan_mail(spark, f"{scratch}/mail/messages", f"{scratch}/taken", month="Jan")
     assert open(f"{scratch}/taken/keep.txt").read() == "not ours"
+
+
+def test_incident_reports(spark, sf0001, scratch):
+    jobs.write_incident_reports(spark, sf0001, f"{scratch}/reports")
+    top = spark.read.option("header", "true").csv(f"{scratch}/reports/top_blocks")
+    assert top.columns == ["block", "n"] and 0 < top.count() <= 10
+    months = [r["month"] for r in spark.read.option("header", "true").csv(f"{scratch}/reports/monthly_profile").collect()]
+    assert months == sorted(months)
