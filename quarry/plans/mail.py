@@ -45,7 +45,8 @@ def messages_by_user(messages: DataFrame, user: str | None = None) -> DataFrame:
     """Messages of one user (exact, case-sensitive); by default the busiest user."""
     if user is not None:
         return messages.where(F.col("user") == F.lit(user)).select(*SCAN_COLUMNS)
-    return messages.join(busiest_user(messages), "user", "left_semi").select(*SCAN_COLUMNS)
+    # One row by construction, so it is broadcast: the busiest user's rows never meet in one task.
+    return messages.join(F.broadcast(busiest_user(messages)), "user", "left_semi").select(*SCAN_COLUMNS)
 
 
 def messages_by_month(messages: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -60,7 +61,7 @@ def messages_by_user_month(messages: DataFrame, user: str | None = None,
     in_month = messages.where(F.col("month") == F.lit(month))
     if user is not None:
         return in_month.where(F.col("user") == F.lit(user)).select(*SCAN_COLUMNS)
-    return in_month.join(busiest_user(messages), "user", "left_semi").select(*SCAN_COLUMNS)
+    return in_month.join(F.broadcast(busiest_user(messages)), "user", "left_semi").select(*SCAN_COLUMNS)
 
 
 def messages_by_user_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,15 @@ def test_stored_current_table_prunes_years(spark, sf001, scratch):
     assert "ReadSchema: struct<block:string>" in scan
     live = incidents.top_blocks_at(spark, sf001).collect()
     assert [tuple(r) for r in incidents.top_blocks(current).collect()] == [tuple(r) for r in live]
+
+
+def test_busiest_user_scan_broadcasts_the_single_user(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = mail.messages_by_user_at(spark, sf001)
+        df.collect()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
