@@ -27,7 +27,7 @@ from quarry.sources.incidents import (
 )
 from quarry.sources.mail import ingest_messages, mail_rejects, read_mail_files, read_mail_tree
 from quarry.sources.ngrams import ngram_rejects, parse_ngrams, read_ngram_lines
-from quarry.sources.sinks import write_csv, write_delimited, write_sorted_buckets, write_table
+from quarry.sources.sinks import write_csv, write_delimited, write_report, write_sorted_buckets, write_table
 from quarry.sources.songs import parse_songs, read_song_lines, song_rejects
 from quarry.sources.text import read_numbered_lines
 from quarry.streaming import bar_stream, incident_stream, mail_stream
@@ -108,12 +108,12 @@ def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> N
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         neighbors = incidents.neighbors_at(spark, data_dir)
-        write_csv(incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"),
-                  f"{output}/monthly_profile")
-        write_csv(incidents.top_blocks(current).coalesce(1), f"{output}/top_blocks")
-        write_csv(incidents.correlated_beats(current).coalesce(1), f"{output}/correlated_beats")
-        write_csv(incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
-                  f"{output}/correlated_adjacent_beats")
+        write_report({
+            "monthly_profile": incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"),
+            "top_blocks": incidents.top_blocks(current).coalesce(1),
+            "correlated_beats": incidents.correlated_beats(current).coalesce(1),
+            "correlated_adjacent_beats": incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
+        }, output)
     finally:
         current.unpersist()
 

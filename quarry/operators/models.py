@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -50,10 +50,6 @@ def forest_pipeline(label: str, numeric: Sequence[str], categorical: Sequence[st
     return Pipeline(stages=stages)
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train)
-
-
 def rmse(scored: DataFrame, label: str, prediction: str = "prediction",
          by: Sequence[str] = ()) -> DataFrame:
     """Root mean squared error (per ``by`` group) with the row count and mean label."""
