@@ -2,7 +2,7 @@
 by user and month, the cell view of the table and per-user monthly counts.
 
 The scan functions work on any message table. Over a stored table written by
-``quarry.plans.jobs.ingest_mail`` (Parquet partitioned by month), a month
+``quarry.jobs.ingest_mail`` (Parquet partitioned by month), a month
 filter prunes partitions and a user filter is pushed into the Parquet reader.
 """
 
