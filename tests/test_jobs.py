@@ -130,3 +130,24 @@ def test_incident_reports(spark, sf0001, scratch):
     assert top.columns == ["block", "n"] and 0 < top.count() <= 10
     months = [r["month"] for r in spark.read.option("header", "true").csv(f"{scratch}/reports/monthly_profile").collect()]
     assert months == sorted(months)
+
+
+def test_text_sink_round_trip(spark, sf001, scratch):
+    from quarry.plans import songs
+    from quarry.sources.text import read_positional
+    jobs.write_song_reports(spark, sf001, f"{scratch}/songs")
+    back = read_positional(spark, f"{scratch}/songs/songs_in_years",
+                           {"line_no": 0, "title": 1, "artist": 2, "duration": 3, "year": 4})
+    expected = songs.songs_in_years_at(spark, sf001)
+    got = sorted((int(r["line_no"]), r["title"], r["artist"], float(r["duration"]) if r["duration"] else None, r["year"])
+                 for r in back.collect())
+    want = sorted((r["line_no"], r["title"], r["artist"], r["duration"], r["year"]) for r in expected.collect())
+    assert got == want and len(got) > 0
+
+
+def test_table_sinks_round_trip(spark, sf001, scratch):
+    from quarry.sources.bars import type_bars, read_trade_bars
+    jobs.ingest_bars(spark, table_path(sf001, "trade_bars"), f"{scratch}/bars")
+    stored = spark.read.parquet(f"{scratch}/bars/bars")
+    live = type_bars(read_trade_bars(spark, table_path(sf001, "trade_bars")))
+    assert normalize(stored.select(*live.columns).collect()) == normalize(live.collect())
