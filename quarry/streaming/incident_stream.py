@@ -62,7 +62,8 @@ def run_incident_current_stream(spark: SparkSession, source: str, output: str |
     state = typed.groupBy("id").agg(F.min(packed).alias("r"))
     run_to_end(state, lambda batch, epoch: changes.write(batch, epoch), checkpoint)
     current = _folded(changes.read(), values)
-    write_table(current, f"{output}/current")
+    # Same layout as the batch current table, so year ranges prune partitions.
+    write_table(current, f"{output}/current", partition_by=["year"])
     return spark.read.parquet(f"{output}/current").select(*INCIDENT_COLUMNS)
 
 
