@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 1000,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         src: str = "src", dst: str = "dst", checkpoint_every: int = 4) -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
     Each round's labels are cached, and every ``checkpoint_every`` rounds they are
-    checkpointed, so the plan stays short without writing every round.
+    checkpointed, so the plan stays short without writing every round. Labels only
+    decrease, so the loop ends after at most the graph diameter plus one rounds.
     """
     und = edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v")).union(
         edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))).distinct()
     und = und.checkpoint(eager=True)
     labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_l", F.col("_n"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         offers = und.join(labels, und["_u"] == labels["_n"]).select(F.col("_v").alias("_n"), F.col("_l"))
         nxt = labels.unionByName(offers).groupBy("_n").agg(F.min("_l").alias("_l"))
         nxt = nxt.join(labels.select("_n"), "_n", "left_semi")
