@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import incidents, ngrams, songs
-from quarry.sources.incidents import INCIDENT_FEED_SCHEMA, current_incidents
+from quarry.sources.incidents import INCIDENT_FEED_SCHEMA, current_incidents, incident_history, incident_rejects
 from quarry.sources.ngrams import NGRAM_LINES_SCHEMA, ngram_rejects, parse_ngrams
 from quarry.sources.songs import SONG_LINES_SCHEMA
 
@@ -105,7 +105,6 @@ def test_latest_version_wins_and_header_is_dropped(spark):
         ("ID", "Case Number", "Date", "Block", "IUCR", "Primary Type", "Description", "Arrest", "Domestic", "Beat", "District", "Year", "Updated On"),
     ]
     feed = spark.createDataFrame(rows, INCIDENT_FEED_SCHEMA)
-    from quarry.sources.incidents import current_incidents, incident_history, incident_rejects
     cur = {r["id"]: r for r in current_incidents(feed).collect()}
     # the later update wins; of the two equally recent versions the first one in the feed wins
     assert cur[7]["arrest"] is True and cur[7]["beat"] == "0111"
