@@ -82,7 +82,7 @@ def block_summaries(typed: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
 
 
 def bar_block_summaries(bars: DataFrame) -> DataFrame:
-    return block_summaries(type_bars(bars))
+    return block_summaries(type_bars(bars, ["profit"]))
 
 
 def bar_block_summaries_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +315,7 @@ def profit_forecast_holdout_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profit_quantiles_by_year(bars: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per year: bar count and approximate 10th, 50th and 90th profit percentiles."""
-    typed = type_bars(bars).where(F.col("profit").isNotNull() & F.col("year").isNotNull())
+    typed = type_bars(bars, ["profit", "year"]).where(F.col("profit").isNotNull() & F.col("year").isNotNull())
     q = F.percentile_approx("profit", [0.1, 0.5, 0.9], accuracy)
     return (typed.groupBy("year").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("year", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p10", "p50", "p90"))]))
@@ -327,7 +327,7 @@ def approx_profit_quantiles_by_year_at(spark: SparkSession, data_dir: str) -> Da
 
 def bar_monthly_profile(bars: DataFrame) -> DataFrame:
     """Per (year, month): bars, distinct trades, mean profit and zero-profit bars."""
-    typed = type_bars(bars).where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    typed = type_bars(bars, ["year", "month", "profit"]).where(F.col("year").isNotNull() & F.col("month").isNotNull())
     return typed.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("bars"), F.countDistinct("trade_id").alias("trades"),
         F.avg("profit").alias("avg_profit"), F.count_if(F.col("profit") == 0).alias("zero_profit"))

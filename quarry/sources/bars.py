@@ -8,6 +8,8 @@ of a bar collapse to one row per (trade_id, bar_num).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,16 +46,18 @@ def _typed(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                               "_reason": reason})
 
 
-def type_bars(bars: DataFrame) -> DataFrame:
+def type_bars(bars: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Typed, valid bars, one row per (trade_id, bar_num).
 
     Copies of a bar are identical, so any one may stand for them; the smallest
-    value tuple is taken to keep the choice fixed.
+    value tuple is taken to keep the choice fixed. ``columns`` limits the carried
+    columns to what a query needs, so the scan reads only those.
     """
     ok = _typed(bars).where(F.col("_reason").isNull())
-    values = [c for c in BAR_COLUMNS if c not in ("trade_id", "bar_num")]
+    wanted = [c for c in BAR_COLUMNS if columns is None or c in columns or c in ("trade_id", "bar_num")]
+    values = [c for c in wanted if c not in ("trade_id", "bar_num")]
     out = first_by_key(ok, ["trade_id", "bar_num"], [F.col(c) for c in values], values)
-    return out.select(*BAR_COLUMNS)
+    return out.select(*wanted)
 
 
 def bar_rejects(bars: DataFrame) -> DataFrame:

@@ -75,3 +75,10 @@ def test_busiest_user_scan_broadcasts_the_single_user(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bar_profile_scan_reads_only_needed_columns(spark, sf001):
+    from quarry.plans import bars
+    plan = _plan(bars.bar_monthly_profile_at(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "var12" not in scan and "var78" not in scan and "profit" in scan and "time_stamp" in scan
