@@ -92,7 +92,7 @@ def messages_per_user_month(messages: DataFrame) -> DataFrame:
 
 
 def messages_per_user_month_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages_per_user_month(ingest_messages(_files(spark, data_dir)))
+    return messages_per_user_month(ingest_messages(_files(spark, data_dir), ["user", "month"]))
 
 
 def scan_message_table(spark: SparkSession, table: str, user: str | None = None,

@@ -90,15 +90,18 @@ def accepted_messages(files: DataFrame) -> DataFrame:
             .select("row_key", "user", "month", "body", F.col("modified_at").alias("written_at")))
 
 
-def keep_latest_messages(messages: DataFrame) -> DataFrame:
-    """One row per row_key: the copy with the latest written_at (exact repeats collapse)."""
-    return latest_by_key(messages, ["row_key"], ntz_epoch_micros("written_at"), [],
-                         ["written_at", "user", "month", "body"]).select(*MESSAGE_COLUMNS)
-
-
-def ingest_messages(files: DataFrame) -> DataFrame:
-    """The keyed message table: latest accepted copy per row_key."""
-    return keep_latest_messages(accepted_messages(files))
+def keep_latest_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per row_key: the copy with the latest written_at (exact repeats collapse).
+    ``columns`` limits the carried columns (a body need not cross the shuffle when a
+    query only counts)."""
+    wanted = [c for c in MESSAGE_COLUMNS if columns is None or c in columns or c == "row_key"]
+    values = ["written_at"] + [c for c in ("user", "month", "body") if c in wanted]
+    return latest_by_key(messages, ["row_key"], ntz_epoch_micros("written_at"), [], values).select(*wanted)
+
+
+def ingest_messages(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The keyed message table: latest accepted copy per row_key (optionally only ``columns``)."""
+    return keep_latest_messages(accepted_messages(files), columns)
 
 
 def mail_rejects(files: DataFrame) -> DataFrame:

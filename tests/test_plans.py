@@ -82,3 +82,9 @@ def test_bar_profile_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(bars.bar_monthly_profile_at(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "var12" not in scan and "var78" not in scan and "profit" in scan and "time_stamp" in scan
+
+
+def test_message_counts_do_not_shuffle_bodies(spark, sf001):
+    plan = _plan(mail.messages_per_user_month_at(spark, sf001))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert not any("body" in line for line in exchanges)
