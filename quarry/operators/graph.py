@@ -1,10 +1,10 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by alternating star contractions.
 
-Each round every node takes the smallest label among itself and its
-neighbours; the loop stops when no label changes, after at most the graph
-diameter plus one rounds. Every round is a join and an aggregate on Spark; the
-label table is cached per round and checkpointed to the session's checkpoint
-folder every few rounds, so the plan does not grow with the number of rounds.
+Every round links each node's neighbours to the smallest node among them, first the
+larger neighbours, then the smaller ones. Chains shrink by a constant factor, so the
+number of rounds follows the logarithm of the longest path, not its length. A round is
+joins and partial aggregates over the edge table, checkpointed so that the plan stays
+short and a lost executor costs no earlier round.
 """
 
 from __future__ import annotations
@@ -12,31 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         src: str = "src", dst: str = "dst", checkpoint_every: int = 4) -> DataFrame:
-    """(node, component) where component is the smallest node id in the node's component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round's labels are cached, and every ``checkpoint_every`` rounds they are
-    checkpointed, so the plan stays short without writing every round. Labels only
-    decrease, so the loop ends after at most the graph diameter plus one rounds.
-    """
-    und = edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v")).union(
-        edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_l", F.col("_n"))
-    labels = labels.checkpoint(eager=True)
-    round_no = 0
-    while True:
-        round_no += 1
-        offers = und.join(labels, und["_u"] == labels["_n"]).select(F.col("_v").alias("_n"), F.col("_l"))
-        nxt = labels.unionByName(offers).groupBy("_n").agg(F.min("_l").alias("_l"))
-        nxt = nxt.join(labels.select("_n"), "_n", "left_semi")
-        nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.alias("x").join(labels.alias("y"), "_n").where(F.col("x._l") != F.col("y._l")).limit(1).count()
-        labels.unpersist()
-        labels = nxt
-        if changed == 0:
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over edges (u, v) with u > v: afterwards they are again u > v."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
+    large = (both.join(least, "u").where(F.col("v") > F.col("u"))
+             .select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct())
+    lowest = large.groupBy("u").agg(F.min("v").alias("_m"))
+    small = large.join(lowest, "u").where(F.col("v") != F.col("_m")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    return small.union(lowest.select("u", F.col("_m").alias("v"))).distinct()
+
+
+def component_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node that ``edges`` joins to a smaller one; component is the
+    smallest node it can reach. Nodes missing here are the smallest of their component."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    now = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+
+    def state(table: DataFrame):
+        return table.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    before = state(now)
+    while before[0]:
+        now = _contract(now).checkpoint()
+        after = state(now)
+        if after == before:
             break
-    return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
+        before = after
+    return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
+                         src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every distinct node, where component is the smallest node id in the node's
+    component. ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (undirected)."""
+    found = component_of(edges, src, dst).withColumnRenamed("node", "_n")
+    every = nodes.select(F.col(node)).distinct()
+    return every.join(found, F.col(node) == F.col("_n"), "left").select(
+        node, F.coalesce("component", F.col(node)).alias("component"))
