@@ -6,15 +6,18 @@ No link between different texts is lost, and no group of copies is expanded into
 1. Equal sets are one entry from here on.
 2. A set is dealt over blocks by hash, and each block keeps the XOR of its shingles'
    hashes. A shingle that only one of two sets holds changes one block, so the number of
-   differing blocks is at most the symmetric difference. Sets of similar size use one more
-   block than a linked pair can differ by, so linked sets agree on a whole block. Sizes are
-   cut into bands; a set near the top of its band also joins the next.
+   differing blocks is at most the symmetric difference. Sets of similar size use more
+   blocks than a linked pair can differ by, so linked sets agree on a whole block. Sizes
+   are cut into bands; a set also joins the bands in which larger partners may be.
 3. Sets that agree on a block form families (connected components over a star for each
-   block). The texts of a family meet in tiles of bounded size; a large family is cut into
-   parts, and every two parts meet in a tile of their own.
-4. In a tile, parity sketches (one bit flipped by each shingle) rule out pairs whose
-   Hamming distance exceeds the allowed difference. Pairs not yet in one group are then
-   compared exactly, so a tile gives at most one link for each document.
+   block). A parity sketch of a set has one bit flipped by each shingle, so the Hamming
+   distance of two sketches is also at most the symmetric difference. Sketches that are
+   too far apart split the families into smaller ones.
+4. The texts of a family meet and are compared exactly, unless already in one group.
+
+Families meet in tiles of bounded size: a large family is cut by set size and into parts,
+and every two parts meet in a tile of their own. A tile gives fewer links than it has
+documents, which join its groups as all its links would.
 
 Sets hold 64-bit shingle hashes. NULL, empty and blank texts have no shingles and link
 with nothing. Repeated rows of a document count once.
@@ -22,9 +25,11 @@ with nothing. Repeated rows of a document count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from math import log
+from functools import cache
+from math import ceil, exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +42,13 @@ from quarry.operators.graph import component_of
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
-BAND = 1.5  # sizes of a band differ by at most this factor
 TEXT_SLICE = 4 << 20
+DEALS = 40  # times that a set is dealt anew if too many of its blocks stay empty
+
+#: Largest size of each band: 1, 2, 3, 4, 5, 6, 7, 8, 10, ... each about a quarter more than the last.
+TOPS = [1]
+while TOPS[-1] < 1 << 40:
+    TOPS.append(max(TOPS[-1] + 1, TOPS[-1] * 5 // 4))
 
 
 def most_different(total: int | np.ndarray, least: Fraction):
@@ -47,114 +57,144 @@ def most_different(total: int | np.ndarray, least: Fraction):
     return total * (least.denominator - least.numerator) // (least.denominator + least.numerator)
 
 
-def _bands(size: int, least: Fraction) -> list[tuple[int, int]]:
-    """(band, number of blocks) for each band in which a set of ``size`` shingles meets its partners."""
-    band = int(log(size) / log(BAND) + 1e-9)
-    top = lambda b: int(BAND ** (b + 1) * (1 + 1e-9))  # no size of the band is larger
-    own = [band] if size <= top(band) else [band + 1]
-    if int(size / least) > int(BAND ** (own[0] + 1) * (1 - 1e-9)):
-        own.append(own[0] + 1)
-    return [(b, int(most_different(2 * top(b), least)) + 1) for b in own]
+@cache
+def band_blocks(band: int, least: Fraction) -> tuple[int, int]:
+    """(number of blocks, how many of them may stay empty) for the sets that meet in a band."""
+    differ, spare = int(most_different(2 * TOPS[band], least)), 0
+    for _ in range(4):
+        empty = (differ + 1 + spare) * exp(-0.8 * TOPS[band] / (differ + 1 + spare))  # expected of the smaller sets
+        spare = ceil(empty + 2 * sqrt(empty)) if empty > 0.1 else 0
+    return differ + 1 + spare, spare
 
 
 def block_keys(own: np.ndarray, least: Fraction) -> np.ndarray:
-    """64-bit keys of a set's blocks; linked sets share at least one."""
+    """64-bit keys of a set's blocks; linked sets share at least one.
+
+    Empty blocks have no key. Linked sets agree on more blocks than may stay empty; where more do, the set is dealt
+    anew by other hashes. Both sets of a pair whose agreement is all in empty blocks are, so they meet in a later deal."""
     keys = []
-    for band, blocks in _bands(len(own), least):
-        place = (own >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)  # sorted, as ``own`` is
-        at = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        sketch = np.zeros(blocks, dtype=np.uint64)
-        sketch[place[at]] = np.bitwise_xor.reduceat(mix(own), at)
-        keys.append(mix(sketch + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32))))
+    for band in range(bisect_left(TOPS, len(own)), bisect_left(TOPS, len(own) * least.denominator // least.numerator) + 1):
+        blocks, spare = band_blocks(band, least)
+        for deal in range(DEALS):
+            dealt = mix(own + np.uint64(deal))
+            place = ((dealt >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+            order = np.argsort(place)
+            place = place[order]
+            at = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            name = place[at] + np.uint64((band * DEALS + deal) << 32)
+            keys.append(mix(np.bitwise_xor.reduceat(mix(dealt[order]), at) + mix(name)))
+            if blocks - len(at) <= spare:
+                break
+        else:
+            keys.append(mix(np.array([band], dtype=np.uint64)))  # the few such sets of a band all meet
     return np.concatenate(keys)
 
 
+def parity_sketch(own: np.ndarray) -> bytes:
+    """One bit flipped by each shingle, in four to eight times as many bits as there are shingles."""
+    bits = 1 << max(6, (4 * len(own)).bit_length())
+    flips = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
 def _sets_table(docs: DataFrame, n: int, least: Fraction, key: str, text: str) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.binary_length(batch.column(1)).fill_null(0).to_pylist(), TEXT_SLICE):
                 rows = batch.slice(part.start, part.stop - part.start)
                 sets = shingle_sets(rows.column(1).to_pylist(), n)
-                whole = [None if not len(s) else np.array([np.bitwise_xor.reduce(mix(s)), s.sum(dtype=np.uint64), len(s)],
-                                                          dtype=np.uint64).tobytes() for s in sets]
+                whole = [np.array([np.bitwise_xor.reduce(mix(s)), s.sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
                 keys = [block_keys(s, least).view(np.int64) if len(s) else np.zeros(0, dtype=np.int64) for s in sets]
                 offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.binary()),
+                     pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(offsets, np.concatenate(keys))],
-                    names=["doc", "n_shingles", "whole", "blocks"])
+                    names=["doc", "n_shingles", "whole", "sketch", "blocks"])
 
     return docs.select(F.col(key).cast("bigint"), F.col(text).cast("binary")).mapInArrow(
-        build, "doc bigint, n_shingles bigint, whole binary, blocks array<bigint>")
-
-
-def tile_links(docs: np.ndarray, part: np.ndarray, sets: list[np.ndarray], least: Fraction) -> list[tuple[int, int]]:
-    """Links that join the documents of a tile exactly as all their links would. With two different parts, only
-    documents of different parts are compared."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    docs, part, sets = docs[order], part[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    bits = 1 << max(10, int(4 * sizes.mean()).bit_length())
-    sketches = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    for row, s in zip(sketches, sets):
-        flips = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-        row[:] = np.packbits(flips.astype(np.uint8)).view(np.uint64)
-    group, links, two = np.arange(len(sets)), [], part.min() != part.max()
-    upto = np.searchsorted(sizes, sizes * least.denominator // least.numerator, side="right")
-    for i in range(len(sets)):
-        rest = np.arange(i + 1, upto[i])
-        rest = rest[group[rest] != group[i]]
-        if two:
-            rest = rest[part[rest] != part[i]]
-        if not len(rest):
-            continue
-        allowed = most_different(sizes[rest] + sizes[i], least)
-        apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        for j in rest[apart <= allowed]:
-            if group[j] != group[i]:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if both * least.denominator >= (sizes[i] + sizes[j] - both) * least.numerator:
+        build, "doc bigint, n_shingles bigint, whole binary, sketch binary, blocks array<bigint>")
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of the width of the shortest. A wider sketch is folded by XOR, which gives the narrower one."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+
+
+def tile_links(tile: pa.Table, least: Fraction, confirm: Callable[[int, int], bool] | None = None) -> pa.Table:
+    """Links (src, dst) that join the documents of a tile into the same groups as all its links would. Pairs are tested by
+    their sketches, then by ``confirm``, which takes row numbers. A tile of two parts compares documents of different parts
+    alone, and documents that are only guests from a lower size are not compared with each other."""
+    docs, part, guest = (np.asarray(tile[c]) for c in ("member", "part", "guest"))
+    sizes, sketches = np.asarray(tile["n_shingles"]), _folded(tile["sketch"].to_pylist())
+    order = np.argsort(sizes, kind="stable")
+    group, links, two = np.arange(len(docs)), [], part.min() != part.max()
+    for at, i in enumerate(order):
+        last = np.searchsorted(sizes, sizes[i] * least.denominator // least.numerator, side="right", sorter=order)
+        rest = order[at + 1:last]
+        rest = rest[(group[rest] != group[i]) & ~(guest[rest] & guest[i]) & ((part[rest] != part[i]) | (not two))]
+        if len(rest):
+            apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            for j in rest[apart <= most_different(sizes[rest] + sizes[i], least)]:
+                if group[j] != group[i] and (confirm is None or confirm(i, j)):
                     links.append((int(docs[i]), int(docs[j])))
                     group[group == group[j]] = group[i]
-    return links
-
-
-def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id", text: str = "text",
-                   tile_shingles: int = 1_000_000, tile_documents: int = 2_000) -> DataFrame:
+    return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+
+
+def _tiles(edges: DataFrame, sets: DataFrame, least: Fraction, shingles: int, documents: int) -> DataFrame:
+    """A row for each tile that a document of a family is in: member, n_shingles, sketch, part, guest, and the tile's name
+    (family, size, a, b). A part has about so many shingles or documents at most."""
+    found = component_of(edges)
+    family = found.union(found.select("component", "component")).distinct().toDF("member", "family")
+    family = family.join(sets.select(F.col("doc").alias("member"), "n_shingles", "sketch"), "member")
+    weight = F.greatest(F.col("n_shingles") / shingles, F.lit(1 / documents))
+    whole = family.groupBy("family").agg((F.sum(weight) <= 1).alias("small"))
+    # in a large family, a document meets those of its own size class and is a guest in the next
+    own = F.floor(F.log("n_shingles") / log(1 / least) + 1e-9).cast("int")
+    seat = lambda size, guest: F.struct(size.alias("size"), F.lit(guest).alias("guest"))
+    seats = F.when(F.col("small"), F.array(seat(F.lit(-1), False))).otherwise(F.array(seat(own, False), seat(own + 1, True)))
+    family = family.join(whole, "family").select("member", "family", "n_shingles", "sketch", F.inline(seats))
+    parts = family.groupBy("family", "size").agg(F.ceil(F.sum(weight)).cast("int").alias("parts"))
+    family = family.join(parts, ["family", "size"]).withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    return family.select("*", other).select("member", "n_shingles", "sketch", "part", "guest", "family", "size",
+                                            F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+
+
+def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """One row per distinct ``key`` (a whole number): ``n_shingles`` (size of its set of ``n``-word shingles) and
-    ``component_id``, the smallest key reachable by links of at least ``similarity``, itself included.
-
-    A part of a family has about ``tile_shingles`` shingles or ``tile_documents`` documents at most."""
+    ``component_id``, the smallest key reachable by links of at least ``similarity``, itself included."""
     ensure_checkpoint_dir(docs.sparkSession)
     sets = _sets_table(docs, n, similarity, key, text).checkpoint()
-    classes = sets.where("whole is not null").groupBy("whole").agg(F.min("doc").alias("first"))
     plain = sets.select("doc", "n_shingles", "whole")
-    firsts = sets.join(classes, (sets["whole"] == classes["whole"]) & (sets["doc"] == classes["first"]), "left_semi")
+    classes = plain.where("whole is not null").groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"))
+    firsts = sets.join(classes, ["whole", "n_shingles", "doc"], "left_semi").dropDuplicates(["doc"])
 
     # a star for each block that several sets share
     blocks = firsts.select("doc", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("doc").alias("centre"), F.max("doc").alias("_last")).where("centre < _last")
-    stars = blocks.join(shared.select("block", "centre"), "block").where("doc != centre").select("doc", "centre").distinct()
-    member = component_of(stars, "doc", "centre")
-    family = member.union(member.select("component", "component")).distinct().toDF("member", "family")
-
-    # each family is cut into parts by hash, and every two parts meet
-    family = family.join(plain.select(F.col("doc").alias("member"), "n_shingles").distinct(), "member")
-    weight = F.ceil(F.greatest(F.sum("n_shingles") / tile_shingles, F.count("*") / tile_documents)).cast("int")
-    family = family.join(family.groupBy("family").agg(weight.alias("parts")), "family")
-    family = family.withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
-    seats = family.select("member", "family", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    seats = seats.select("member", "family", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    shared = blocks.groupBy("block").agg(F.min("doc").alias("dst"), F.max("doc").alias("last")).where("dst < last").drop("last")
+    stars = blocks.join(shared, "block").where("doc != dst").select(F.col("doc").alias("src"), "dst").distinct()
+
+    name, links = ["family", "size", "a", "b"], "src bigint, dst bigint"
+    near = _tiles(stars, firsts, similarity, 1 << 24, 4_000).groupBy(*name).applyInArrow(lambda tile: tile_links(tile, similarity), links)
+    tiles = _tiles(near.checkpoint(), firsts, similarity, 1 << 20, 2_000)
     texts = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).cast("binary").alias("text"))
 
     def compare(tile: pa.Table) -> pa.Table:
         own = shingle_sets(tile["text"].to_pylist(), n)
-        links = tile_links(np.asarray(tile["member"]), np.asarray(tile["part"]), own, similarity)
-        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
-    links = texts.join(seats, "member").groupBy("family", "a", "b").applyInArrow(compare, "src bigint, dst bigint")
-    same = plain.join(classes, "whole").where("doc != first").select(F.col("doc").alias("src"), F.col("first").alias("dst"))
-    component = component_of(links.union(same), "src", "dst")
+        def alike(i: int, j: int) -> bool:
+            both = len(np.intersect1d(own[i], own[j], assume_unique=True))
+            return both * similarity.denominator >= (len(own[i]) + len(own[j]) - both) * similarity.numerator
+
+        return tile_links(tile, similarity, alike)
+
+    exact = texts.join(tiles, "member").groupBy(*name).applyInArrow(compare, links)
+    same = plain.join(classes.withColumnRenamed("doc", "dst"), ["whole", "n_shingles"]).select(F.col("doc").alias("src"), "dst")
+    component = component_of(exact.union(same))
     found = plain.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles"))
     return found.join(component, found["doc"] == component["node"], "left").select(
         F.col("doc").alias(key), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
