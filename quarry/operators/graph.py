@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
+ROWS_PER_PARTITION = 200_000
 
 def _contract(edges: DataFrame) -> DataFrame:
     """One round over edges (u, v) with u > v: afterwards they are again u > v."""
@@ -32,18 +33,14 @@ def component_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     now = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
-
-    def state(table: DataFrame):
-        return table.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-
-    before = state(now)
-    while before[0]:
-        now = _contract(now).checkpoint()
-        after = state(now)
-        if after == before:
-            break
-        before = after
-    return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    while True:
+        # done when every larger node has one edge, to a node that has no smaller neighbour itself
+        ends = now.select(F.col("u").alias("n"), F.lit(1).alias("up")).union(now.select("v", F.lit(0)))
+        ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("low"))
+        rows, open_nodes = ends.agg(F.sum("up"), F.count_if("up > 1 or (up = 1 and low = 0)")).first()
+        if not open_nodes:
+            return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        now = _contract(now).coalesce(rows // ROWS_PER_PARTITION + 1).checkpoint()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
