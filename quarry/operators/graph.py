@@ -37,7 +37,7 @@ def component_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         # done when every larger node has one edge, to a node that has no smaller neighbour itself
         ends = now.select(F.col("u").alias("n"), F.lit(1).alias("up")).union(now.select("v", F.lit(0)))
         ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("low"))
-        rows, open_nodes = ends.agg(F.sum("up"), F.count_if("up > 1 or (up = 1 and low = 0)")).first()
+        rows, open_nodes = ends.agg(F.sum("up"), F.count_if(F.expr("up > 1 or (up = 1 and low = 0)"))).first()
         if not open_nodes:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
         now = _contract(now).coalesce(rows // ROWS_PER_PARTITION + 1).checkpoint()
