@@ -10,7 +10,7 @@ No link between different texts is lost, and no group of copies is expanded into
    blocks than a linked pair can differ by, so linked sets agree on a whole block. Sizes
    are cut into bands; a set also joins the bands in which larger partners may be.
 3. Sets that agree on a block form families (connected components over a star for each
-   block). A parity sketch of a set has one bit flipped by each shingle, so the Hamming
+   block; within a batch of documents, shared blocks are joined before the exchange). A parity sketch of a set has one bit flipped by each shingle, so the Hamming
    distance of two sketches is also at most the symmetric difference. Sketches that are
    too far apart split the families into smaller ones.
 4. The texts of a family meet and are compared exactly, unless already in one group.
@@ -29,12 +29,12 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import cache
-from math import ceil, exp, log, sqrt
+from math import exp, inf, lgamma, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, shingle_sets, slices
@@ -45,10 +45,12 @@ from quarry.sources.tables import table_path
 TEXT_SLICE = 4 << 20
 DEALS = 40  # times that a set is dealt anew if too many of its blocks stay empty
 
-#: Largest size of each band: 1, 2, 3, 4, 5, 6, 7, 8, 10, ... each about a quarter more than the last.
+MIDDLING = 0.5  # size of a rather small set that meets others in a band, as a share of the band's largest
+
+#: Largest size of each band: 1, 2, 3, 4, 6, 9, 14, 22, ... each about 1.6 times the last.
 TOPS = [1]
 while TOPS[-1] < 1 << 40:
-    TOPS.append(max(TOPS[-1] + 1, TOPS[-1] * 5 // 4))
+    TOPS.append(max(TOPS[-1] + 1, TOPS[-1] * 8 // 5))
 
 
 def most_different(total: int | np.ndarray, least: Fraction):
@@ -59,12 +61,15 @@ def most_different(total: int | np.ndarray, least: Fraction):
 
 @cache
 def band_blocks(band: int, least: Fraction) -> tuple[int, int]:
-    """(number of blocks, how many of them may stay empty) for the sets that meet in a band."""
-    differ, spare = int(most_different(2 * TOPS[band], least)), 0
-    for _ in range(4):
-        empty = (differ + 1 + spare) * exp(-0.8 * TOPS[band] / (differ + 1 + spare))  # expected of the smaller sets
-        spare = ceil(empty + 2 * sqrt(empty)) if empty > 0.1 else 0
-    return differ + 1 + spare, spare
+    """(number of blocks, how many of them may stay empty) for the sets that meet in a band: what costs the fewest keys,
+    given how often a rather small set of the band would have to be dealt anew."""
+    differ, size, best = int(most_different(2 * TOPS[band], least)), MIDDLING * TOPS[band], (inf, 0, 0)
+    for spare in range(differ // 2 + 2):
+        blocks = differ + 1 + spare
+        empty = blocks * exp(-size / blocks)  # expected number, about Poisson-distributed
+        enough = sum(exp(k * log(empty) - empty - lgamma(k + 1)) for k in range(spare + 1)) if blocks > 1 else 1
+        best = min(best, (blocks / max(enough, 1e-9), blocks, spare))
+    return best[1:]
 
 
 def block_keys(own: np.ndarray, least: Fraction) -> np.ndarray:
@@ -97,24 +102,61 @@ def parity_sketch(own: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
-def _sets_table(docs: DataFrame, n: int, least: Fraction, key: str, text: str) -> DataFrame:
+def _parts(batch: pa.RecordBatch, n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """A batch (key, text) in slices of bounded text, with the shingle set of each row."""
+    for part in slices(pc.binary_length(batch.column(1)).fill_null(0).to_pylist(), TEXT_SLICE):
+        rows = batch.slice(part.start, part.stop - part.start)
+        yield rows, shingle_sets(rows.column(1).to_pylist(), n)
+
+
+def _identity(own: np.ndarray) -> bytes | None:
+    """128 bits that stand for a set; None for an empty one."""
+    return np.array([np.bitwise_xor.reduce(mix(own)), own.sum(dtype=np.uint64)]).tobytes() if len(own) else None
+
+
+def _sets_table(texts: DataFrame, n: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch.column(1)).fill_null(0).to_pylist(), TEXT_SLICE):
-                rows = batch.slice(part.start, part.stop - part.start)
-                sets = shingle_sets(rows.column(1).to_pylist(), n)
-                whole = [np.array([np.bitwise_xor.reduce(mix(s)), s.sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
-                keys = [block_keys(s, least).view(np.int64) if len(s) else np.zeros(0, dtype=np.int64) for s in sets]
-                offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
+            for rows, sets in _parts(batch, n):
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.binary()),
-                     pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(offsets, np.concatenate(keys))],
-                    names=["doc", "n_shingles", "whole", "sketch", "blocks"])
+                    [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_identity, sets), pa.binary()),
+                     pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                    names=["doc", "n_shingles", "whole", "sketch"])
+
+    return texts.mapInArrow(build, "doc bigint, n_shingles bigint, whole binary, sketch binary")
 
-    return docs.select(F.col(key).cast("bigint"), F.col(text).cast("binary")).mapInArrow(
-        build, "doc bigint, n_shingles bigint, whole binary, sketch binary, blocks array<bigint>")
 
+def _stars(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
+    """Links (src, dst) that connect all documents that share a block.
+
+    Documents that share one within a batch are linked there, and the first alone stands for the block from then on.
+    So a block that many documents share has at most one row for each batch in the exchange."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, keys, owners = set(), [], []
+            for rows, sets in _parts(batch, n):
+                ids = np.asarray(rows.column(0))
+                for i in np.argsort(ids):
+                    if (same := _identity(sets[i])) and same not in seen:
+                        seen.add(same)
+                        keys.append(block_keys(sets[i], least).view(np.int64))
+                        owners.append(np.full(len(keys[-1]), ids[i]))
+            if keys:
+                key, doc = np.concatenate(keys), np.concatenate(owners)
+                order = np.lexsort((doc, key))
+                key, doc = key[order], doc[order]
+                first = np.concatenate([[True], key[1:] != key[:-1]])
+                to = doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
+                near = np.unique(np.column_stack([doc, to])[doc != to], axis=0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([key[first], mix(near[:, 0].view(np.uint64)).view(np.int64)])),
+                     pa.array(np.concatenate([doc[first], near[:, 0]])),
+                     pa.array(np.concatenate([doc[first], near[:, 1]]))], names=["block", "src", "dst"])
+
+    found = texts.mapInArrow(build, "block bigint, src bigint, dst bigint")
+    first = F.min("dst").over(Window.partitionBy("block"))
+    return found.select("src", F.when(F.col("src") == F.col("dst"), first).otherwise(F.col("dst")).alias("dst")).where("src != dst")
 
 def _folded(sketches: list[bytes]) -> np.ndarray:
     """Sketches as rows of the width of the shortest. A wider sketch is folded by XOR, which gives the narrower one."""
@@ -168,20 +210,16 @@ def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(
     """One row per distinct ``key`` (a whole number): ``n_shingles`` (size of its set of ``n``-word shingles) and
     ``component_id``, the smallest key reachable by links of at least ``similarity``, itself included."""
     ensure_checkpoint_dir(docs.sparkSession)
-    sets = _sets_table(docs, n, similarity, key, text).checkpoint()
+    texts = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).cast("binary").alias("text"))
+    sets = _sets_table(texts, n).checkpoint()
     plain = sets.select("doc", "n_shingles", "whole")
     classes = plain.where("whole is not null").groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"))
     firsts = sets.join(classes, ["whole", "n_shingles", "doc"], "left_semi").dropDuplicates(["doc"])
-
-    # a star for each block that several sets share
-    blocks = firsts.select("doc", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("doc").alias("dst"), F.max("doc").alias("last")).where("dst < last").drop("last")
-    stars = blocks.join(shared, "block").where("doc != dst").select(F.col("doc").alias("src"), "dst").distinct()
+    stars = _stars(texts, n, similarity)
 
     name, links = ["family", "size", "a", "b"], "src bigint, dst bigint"
     near = _tiles(stars, firsts, similarity, 1 << 24, 4_000).groupBy(*name).applyInArrow(lambda tile: tile_links(tile, similarity), links)
     tiles = _tiles(near.checkpoint(), firsts, similarity, 1 << 20, 2_000)
-    texts = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).cast("binary").alias("text"))
 
     def compare(tile: pa.Table) -> pa.Table:
         own = shingle_sets(tile["text"].to_pylist(), n)
