@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
-_ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 
 
 class _WordIds(dict):
@@ -47,6 +47,9 @@ class _WordIds(dict):
         if self.tokenizer.encode("a b\nc", add_special_tokens=False).ids != [
                 i for w in "abc" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
             raise ValueError(f"{path} does not encode words one by one")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: str) -> bytes:
         parts = _ASCII_PARTS.findall(word.lower()) if word.isascii() and "<|" not in word else [word]
@@ -60,8 +63,22 @@ class _WordIds(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+    def learn(self, words: set[str]) -> None:
+        """Encode the new parts of ``words`` many at a time; the last token of a part is known by its mark."""
+        parts = [p for w in words - self.keys() if w.isascii() and "<|" not in w for p in _ASCII_PARTS.findall(w.lower())]
+        new = [p for p in dict.fromkeys(parts) if len(p) <= 64 and p not in self]
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(some):
+                self.update(zip(some, (x.tobytes() for x in np.split(ids, ends))))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Token ids of each text."""
+        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+        self.learn(set().union(*words))
+        return (b"".join(map(self.__getitem__, w)) for w in words)
 
 
 _encoders: dict[str, _WordIds] = {}
@@ -79,8 +96,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, separator:
         words = _encoders[tokenizer_file]
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for i, t in enumerate(batch.column(1)):
-                ids = words.encode(t.as_py()) + end
+            encoded = (x for at in range(0, batch.num_rows, 500) for x in words.encode(batch.column(1)[at:at + 500].to_pylist()))
+            for i, ids in enumerate(encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((i, piece, at // 4, len(part) // 4, crc32(part)))
