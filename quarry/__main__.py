@@ -53,12 +53,12 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("stream jobs need --checkpoint")
         STREAMS[args.job](spark, args.input, args.output, args.checkpoint, args.files_per_batch)
     elif args.job == "incident-merge":
-        jobs.merge_incidents(spark, args.base, args.input, args.output)
+        jobs.merge_incidents(spark, args.base, args.input, args.output, fmt=args.format)
     elif args.job == "mail-scan":
         jobs.scan_mail(spark, args.input, args.output, user=args.user, month=args.month)
     elif args.job == "mail-merge":
-        jobs.merge_mail(spark, args.base, args.input, args.output)
-    elif args.job in ("incident-ingest", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest"):
+        jobs.merge_mail(spark, args.base, args.input, args.output, fmt=args.format)
+    elif args.job in ("incident-ingest", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest", "mail-load"):
         BATCH[args.job](spark, args.input, args.output, fmt=args.format)
     else:
         BATCH[args.job](spark, args.input, args.output)

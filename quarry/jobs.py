@@ -36,8 +36,8 @@ from quarry.streaming import bar_stream, incident_stream, mail_stream
 def ingest_incidents(spark: SparkSession, feed_path: str, output: str, fmt: str = "parquet") -> None:
     """Typed history (partitioned by year), current table and quarantine of the feed."""
     feed = read_incident_feed(spark, feed_path, fmt)
-    write_table(incident_history(feed), f"{output}/history", partition_by=["year"])
-    write_table(current_incidents(feed), f"{output}/current", partition_by=["year"])
+    write_table(incident_history(feed), f"{output}/history", partition_by=["year"], sort_by=["id"])
+    write_table(current_incidents(feed), f"{output}/current", partition_by=["year"], sort_by=["id"])
     write_table(incident_rejects(feed), f"{output}/rejects")
 
 
@@ -47,7 +47,7 @@ def merge_incidents(spark: SparkSession, current_path: str, feed_path: str, outp
     if current_path.rstrip("/") == output.rstrip("/"):
         raise ValueError("write the merged table to a new location")
     merged = upsert_current(spark.read.parquet(current_path), read_incident_feed(spark, feed_path, fmt))
-    write_table(merged, output, partition_by=["year"], mode="errorifexists")
+    write_table(merged, output, partition_by=["year"], sort_by=["id"], mode="errorifexists")
 
 
 def ingest_bars(spark: SparkSession, bars_path: str, output: str, fmt: str = "parquet") -> None:
@@ -75,10 +75,15 @@ def parse_song_file(spark: SparkSession, lines_path: str, output: str, fmt: str
     write_table(song_rejects(raw), f"{output}/rejects")
 
 
+def _mail(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Mail files from a table, or from a folder tree (``<root>/<user>/<file>``) for 'tree'."""
+    return read_mail_tree(spark, path) if fmt == "tree" else read_mail_files(spark, path)
+
+
 def ingest_mail(spark: SparkSession, files_path: str, output: str, fmt: str = "parquet") -> None:
     """Keyed message table partitioned by month token, and quarantine of rejected files.
     ``fmt`` 'tree' reads a mail folder tree (``<root>/<user>/<file>``) instead of a table."""
-    files = read_mail_tree(spark, files_path) if fmt == "tree" else read_mail_files(spark, files_path)
+    files = _mail(spark, files_path, fmt)
     write_message_snapshot(ingest_messages(files), f"{output}/messages")
     write_table(mail_rejects(files), f"{output}/rejects")
 
@@ -92,13 +97,13 @@ def scan_mail(spark: SparkSession, table: str, output: str, user: str | None = N
     return rows
 
 
-def merge_mail(spark: SparkSession, snapshot: str, files_path: str, output: str) -> None:
+def merge_mail(spark: SparkSession, snapshot: str, files_path: str, output: str, fmt: str = "parquet") -> None:
     """Merge newly arrived mail files into a snapshot, writing a new snapshot."""
-    upsert_snapshot(spark, snapshot, read_mail_files(spark, files_path), output)
+    upsert_snapshot(spark, snapshot, _mail(spark, files_path, fmt), output)
 
 
-def load_mail_snapshot(spark: SparkSession, files_path: str, output: str) -> None:
-    create_snapshot(read_mail_files(spark, files_path), output)
+def load_mail_snapshot(spark: SparkSession, files_path: str, output: str, fmt: str = "parquet") -> None:
+    create_snapshot(_mail(spark, files_path, fmt), output)
 
 
 def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> None:

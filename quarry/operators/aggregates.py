@@ -75,5 +75,7 @@ def pivot_series(df: DataFrame, period: str, key: str, value: str, fill=0) -> Da
     """Period x key matrix of ``value``: one row per period, one column per key value.
     Run it on pre-aggregated rows; the number of columns is the number of keys."""
     wide = df.groupBy(period).pivot(key).agg(F.first(value))
-    cols = [c for c in wide.columns if c != period]
-    return (wide.fillna(fill, subset=cols) if fill is not None else wide).orderBy(period)
+    if fill is not None:  # quoted, since keys may hold dots
+        quoted = {c: F.col("`" + c.replace("`", "``") + "`") for c in wide.columns}
+        wide = wide.select(*[q if c == period else F.coalesce(q, F.lit(fill)).alias(c) for c, q in quoted.items()])
+    return wide.orderBy(period)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import scan_keyed, to_cells
 from quarry.sources import mail as mail_source
+from quarry.plans.snapshots import read_messages
 from quarry.sources.mail import ingest_messages, mail_rejects, read_mail_files
 from quarry.sources.tables import table_path
 
@@ -99,8 +100,7 @@ def scan_message_table(spark: SparkSession, table: str, user: str | None = None,
                        month: str | None = None) -> DataFrame:
     """Filtered scan of a stored message table: the month filter prunes partitions,
     the user filter is pushed into the Parquet reader."""
-    equals = {k: v for k, v in (("month", month), ("user", user)) if v is not None}
-    return scan_keyed(spark.read.parquet(table), SCAN_COLUMNS, equals)
+    return scan_keyed(read_messages(spark, table, month), SCAN_COLUMNS, {} if user is None else {"user": user})
 
 
 _MESSAGES_CTE = f"messages AS ({MAIL_INGEST_SQL})"

@@ -9,12 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from quarry.sources.mail import ingest_messages, upsert_messages
+from quarry.sources.mail import MESSAGE_COLUMNS, ingest_messages, upsert_messages
 from quarry.sources.sinks import write_table
 
-MESSAGE_PARTITION = "month"
+MONTH_FOLDER = "month_folder"  # the month token behind a mark, so that a folder name is never empty or a number
+STORED_MESSAGES = StructType([StructField(c, TimestampNTZType() if c == "written_at" else StringType())
+                              for c in (*MESSAGE_COLUMNS, MONTH_FOLDER)])
+
+
+def month_folder(month: Column) -> Column:
+    return F.concat(F.lit("m-"), month)
 
 
 def _normalized(path: str) -> str:
@@ -26,8 +34,17 @@ def _same_location(a: str, b: str) -> bool:
 
 
 def write_message_snapshot(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a keyed message table, partitioned by month token."""
-    write_table(messages, path, partition_by=[MESSAGE_PARTITION], mode=mode)
+    """Write a keyed message table in a folder per month token, sorted by user."""
+    stored = messages.select(*MESSAGE_COLUMNS, month_folder(F.col("month")).alias(MONTH_FOLDER))
+    write_table(stored, path, partition_by=[MONTH_FOLDER], mode=mode, sort_by=["user", "row_key"])
+
+
+def read_messages(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """A stored message table as it was written, of one month token if given (other folders are not read)."""
+    stored = spark.read.schema(STORED_MESSAGES).parquet(path)
+    if month is not None:
+        stored = stored.where(F.col(MONTH_FOLDER) == month_folder(F.lit(month)))
+    return stored.select(*MESSAGE_COLUMNS)
 
 
 def create_snapshot(files: DataFrame, path: str) -> None:
@@ -40,6 +57,6 @@ def upsert_snapshot(spark: SparkSession, snapshot: str, batch_files: DataFrame,
     ``output`` (a different location). Returns the new snapshot as read back."""
     if _same_location(snapshot, output):
         raise ValueError("the new snapshot must not overwrite the one being read")
-    current = spark.read.parquet(snapshot)
+    current = read_messages(spark, snapshot)
     write_message_snapshot(upsert_messages(current, batch_files), output, mode="errorifexists")
-    return spark.read.parquet(output).select("row_key", "user", "month", "body", "written_at")
+    return read_messages(spark, output)

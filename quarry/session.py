@@ -63,8 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint folder for one run of one job."""
+    """A new, unique folder below the checkpoint folder for one run of one job. It is removed when the
+    session's process ends."""
     root = ensure_checkpoint_dir(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return folder

@@ -97,12 +97,11 @@ def with_feed_position(feed: DataFrame) -> DataFrame:
     """Add the row's place in the feed (``_file``, ``_row``). For Parquet input it is
     the file and row index, which costs no column I/O; for other input it is the
     partition order."""
-    if feed.inputFiles():
-        try:
-            return feed.select("*", F.col("_metadata.file_path").alias("_file"),
-                               F.col("_metadata.row_index").alias("_row"))
-        except AnalysisException:
-            pass
+    try:
+        return feed.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        pass
     return feed.select("*", F.lit(None).cast("string").alias("_file"),
                        F.monotonically_increasing_id().alias("_row"))
 

@@ -42,7 +42,7 @@ def read_mail_tree(spark: SparkSession, root: str) -> DataFrame:
     files whose names start with '_' or '.'."""
     files = spark.read.text(f"{root}/*/*", wholetext=True)
     full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(F.url_decode(full), r"([^/]+/[^/]+/[^/]+)\z", 1)
+    rel = F.regexp_extract(F.url_decode(F.replace(full, F.lit("+"), F.lit("%2B"))), r"([^/]+/[^/]+/[^/]+)\z", 1)
     return files.select(rel.alias("path"), F.col("value").alias("content"),
                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
 

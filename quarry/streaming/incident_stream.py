@@ -63,8 +63,8 @@ def run_incident_current_stream(spark: SparkSession, source: str, output: str |
     run_to_end(state, lambda batch, epoch: changes.write(batch, epoch), checkpoint)
     current = _folded(changes.read(), values)
     # Same layout as the batch current table, so year ranges prune partitions.
-    write_table(current, f"{output}/current", partition_by=["year"])
-    return spark.read.parquet(f"{output}/current").select(*INCIDENT_COLUMNS)
+    write_table(current, f"{output}/current", partition_by=["year"], sort_by=["id"])
+    return spark.read.schema(current.schema).parquet(f"{output}/current").select(*INCIDENT_COLUMNS)
 
 
 def _kept(rows: DataFrame, required: list[str]) -> DataFrame:
@@ -83,7 +83,9 @@ def _first_kept_rows(spark: SparkSession, source: str, name: str, values: list[s
     kept = _kept(_typed_stream(spark, source, ["id", *values], files_per_batch), required)
     state = kept.groupBy("id").agg(F.min(F.struct("_file", "_row", *values)).alias("r"))
     run_to_end(state, lambda batch, epoch: changes.write(batch, epoch), checkpoint)
-    return output, _folded(changes.read(), values)
+    # a file that arrives later but sorts first does not take over an id that is counted already
+    first = changes.read().groupBy("id").agg(F.min_by("r", "batch").alias("r"))
+    return output, first.select("id", *[F.col(f"r.{v}").alias(v) for v in values])
 
 
 def hour_start(ts: str) -> F.Column:
@@ -102,7 +104,7 @@ def run_incident_hourly_stream(spark: SparkSession, source: str, output: str | N
     result = first.groupBy("district", hour_start("event_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"))
     write_table(result, f"{output}/result")
-    return spark.read.parquet(f"{output}/result")
+    return spark.read.schema(result.schema).parquet(f"{output}/result")
 
 
 PANEL_COLUMNS = ["event_time", "updated_at", "year", "beat", "arrest", "domestic", "iucr"]
@@ -113,8 +115,9 @@ def run_incident_weekly_stream(spark: SparkSession, source: str, output: str | N
     """Stream the feed into the weekly beat panel; the result table is written to ``<output>/result``."""
     output, first = _first_kept_rows(spark, source, "incident-weekly", PANEL_COLUMNS, ["year", "beat"],
                                      output, checkpoint, files_per_batch)
-    write_table(weekly_panel_from(first), f"{output}/result")
-    return spark.read.parquet(f"{output}/result")
+    result = weekly_panel_from(first)
+    write_table(result, f"{output}/result")
+    return spark.read.schema(result.schema).parquet(f"{output}/result")
 
 
 def incident_stream_current_at(spark: SparkSession, data_dir: str) -> DataFrame:

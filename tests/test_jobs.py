@@ -5,7 +5,10 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from quarry import jobs
+from quarry.sources.incidents import incident_rejects
 from quarry.sources.tables import table_path
 from tests.conftest import normalize
 
@@ -17,24 +20,28 @@ def test_incident_ingest_writes_partitioned_history_and_reruns(spark, sf0001, sc
     assert any(d.startswith("year=") for d in os.listdir(f"{out}/history"))
     jobs.ingest_incidents(spark, table_path(sf0001, "incident_feed"), out)
     assert normalize(spark.read.parquet(f"{out}/history").collect()) == first
-    assert spark.read.parquet(f"{out}/rejects").count() >= 0
+    raw = spark.read.parquet(table_path(sf0001, "incident_feed"))
+    assert spark.read.parquet(f"{out}/rejects").count() == incident_rejects(raw).count() > 0
+    files = sum(f.endswith(".parquet") for _, _, names in os.walk(f"{out}/current") for f in names)
+    years = sum(d.startswith("year=") for d in os.listdir(f"{out}/current"))
+    assert files <= years + int(spark.conf.get("spark.sql.shuffle.partitions"))  # not one for each task and year
 
 
 def test_incident_merge_in_two_batches_equals_one_load(spark, sf0001, scratch):
     feed = spark.read.parquet(table_path(sf0001, "incident_feed"))
-    a, b = feed.randomSplit([0.5, 0.5], seed=5)
-    a.write.parquet(f"{scratch}/a.parquet")
-    b.write.parquet(f"{scratch}/b.parquet")
+    early = F.col("_metadata.row_index") < feed.count() // 2  # of equally recent versions, the first in the feed stays
+    feed.where(early).write.parquet(f"{scratch}/a.parquet")
+    feed.where(~early).write.parquet(f"{scratch}/b.parquet")
     jobs.ingest_incidents(spark, f"{scratch}/a.parquet", f"{scratch}/one")
     jobs.merge_incidents(spark, f"{scratch}/one/current", f"{scratch}/b.parquet", f"{scratch}/merged")
     jobs.ingest_incidents(spark, table_path(sf0001, "incident_feed"), f"{scratch}/all")
-    merged = normalize(spark.read.parquet(f"{scratch}/merged").select("id").collect())
-    assert merged == normalize(spark.read.parquet(f"{scratch}/all/current").select("id").collect())
+    merged = normalize(spark.read.parquet(f"{scratch}/merged").collect())
+    assert merged == normalize(spark.read.parquet(f"{scratch}/all/current").collect())
 
 
 def test_mail_ingest_partitions_by_month(spark, sf0001, scratch):
     jobs.ingest_mail(spark, table_path(sf0001, "mail_files"), f"{scratch}/mail")
-    assert any(d.startswith("month=") for d in os.listdir(f"{scratch}/mail/messages"))
+    assert any(d.startswith("month_folder=m-") for d in os.listdir(f"{scratch}/mail/messages"))
 
 
 def test_text_reports(spark, sf0001, scratch):

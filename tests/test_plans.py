@@ -36,7 +36,7 @@ def test_stored_message_scan_prunes_partitions_and_pushes_filters(spark, sf001,
     write_message_snapshot(ingest_messages(read_mail_files(spark, table_path(sf001, "mail_files"))), path)
     df = mail.scan_message_table(spark, path, user="someone", month="Jan")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan and "Jan" in plan
+    assert "PartitionFilters: [isnotnull(month_folder" in plan and "Jan" in plan
     assert "PushedFilters: [IsNotNull(user), EqualTo(user,someone)]" in plan
 
 

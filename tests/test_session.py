@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from quarry.session import ensure_checkpoint_dir, work_dir
 from quarry.sources.tables import table_path
@@ -18,7 +19,7 @@ def test_checkpoint_folder_comes_from_the_session(spark):
 def test_stream_command_runs_and_resumes(spark, sf0001, scratch):
     from quarry.__main__ import main
     os.makedirs(f"{scratch}/in")
-    os.link(table_path(sf0001, "incident_feed"), f"{scratch}/in/part-000.parquet")
+    shutil.copyfile(table_path(sf0001, "incident_feed"), f"{scratch}/in/part-000.parquet")
     args = ["incident-stream", "--input", f"{scratch}/in", "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"]
     main(args)
     first = spark.read.parquet(f"{scratch}/out/current/current").count()
