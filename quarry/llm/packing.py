@@ -29,7 +29,14 @@ from tokenizers import Tokenizer
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
-_ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+#: Words of these characters fall into parts that are encoded alone, whatever stands beside them.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-`{-~]+")
+
+
+def _parts(word: str) -> list[str]:
+    """The lower-case parts of a word; a word with other characters or a special token is left whole."""
+    return _PARTS.findall(word.lower()) if _PLAIN.fullmatch(word) and "<|" not in word else [word]
 
 
 class _WordIds(dict):
@@ -52,7 +59,7 @@ class _WordIds(dict):
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: str) -> bytes:
-        parts = _ASCII_PARTS.findall(word.lower()) if word.isascii() and "<|" not in word else [word]
+        parts = _parts(word)
         if parts != [word]:
             ids = b"".join(map(self.__getitem__, parts))
         else:
@@ -64,15 +71,20 @@ class _WordIds(dict):
         return ids
 
     def learn(self, words: set[str]) -> None:
-        """Encode the new parts of ``words`` many at a time; the last token of a part is known by its mark."""
-        parts = [p for w in words - self.keys() if w.isascii() and "<|" not in w for p in _ASCII_PARTS.findall(w.lower())]
-        new = [p for p in dict.fromkeys(parts) if len(p) <= 64 and p not in self]
+        """Encode new words, their parts many at a time; the last token of a part is known by its mark."""
+        if len(self) >= self.most:
+            self.clear()
+        split = {w: _parts(w) for w in words - self.keys() if len(w) <= 64}
+        new = {p for w, parts in split.items() for p in parts if p != w or (_PLAIN.fullmatch(p) and "<|" not in p)}
+        new = list(new - self.keys() - {""})
         for at in range(0, len(new), 1000):
             some = new[at:at + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             if len(ends) == len(some):
-                self.update(zip(some, (x.tobytes() for x in np.split(ids, ends))))
+                data = ids.tobytes()
+                self.update((p, data[a:b]) for p, a, b in zip(some, [0, *ends], ends))
+        self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in split.items() if parts != [w])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Token ids of each text."""
