@@ -104,8 +104,6 @@ NGRAM_VOLUME_STDDEV_SQL = f"SELECT stddev_pop(volumes) AS stddev FROM ({PARSED_N
 
 def ngram_year_means(lines: DataFrame) -> DataFrame:
     """Parsed lines and their mean volumes per four-digit year."""
-    # a word can hold a pattern only if its line does, and few lines do: the others are not parsed
-    lines = lines.where(reduce(or_, (F.contains("line", F.lit(p)) for p in patterns), F.lit(False)))
     parsed = filter_valid_year(parse_ngrams(lines), "year")
     return parsed.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg("volumes").alias("avg_volumes"))
 
@@ -140,8 +138,6 @@ GROUP BY word ORDER BY total DESC, word LIMIT 20
 
 def approx_distinct_words_by_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct word texts per four-digit year."""
-    # a word can hold a pattern only if its line does, and few lines do: the others are not parsed
-    lines = lines.where(reduce(or_, (F.contains("line", F.lit(p)) for p in patterns), F.lit(False)))
     parsed = filter_valid_year(parse_ngrams(lines), "year")
     words = parsed.select("year", F.explode("words").alias("word"))
     return words.groupBy("year").agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
