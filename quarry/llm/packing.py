@@ -22,28 +22,44 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.words import slices
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
-#: Words of these characters fall into parts that are encoded alone, whatever stands beside them.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+#: Texts of these characters fall into parts that are encoded alone, whatever stands beside them.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ \t\n\r]*")
 _PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-`{-~]+")
+#: Characters that are worked on at a time.
+_SLICE = 1 << 20
 
 
-def _parts(word: str) -> list[str]:
-    """The lower-case parts of a word; a word with other characters or a special token is left whole."""
-    return _PARTS.findall(word.lower()) if _PLAIN.fullmatch(word) and "<|" not in word else [word]
+def _parts(text: str) -> list[str]:
+    """The lower-case parts of a text. A word with other characters or a special token is left whole."""
+    if _PLAIN.fullmatch(text) and "<|" not in text:
+        return _PARTS.findall(text.lower())
+    words = text.replace("\n", " ").split(" ")
+    return [part for word in words for part in _parts(word)] if len(words) > 1 else words
 
 
-class _WordIds(dict):
-    """Token ids of each word as little-endian 32-bit numbers, encoded when first asked for.
+def _spans(text: str) -> Iterator[str]:
+    """The text in slices that end before a space, so that memory does not follow the longest text."""
+    at = 0
+    while (cut := text.find(" ", at + _SLICE)) > 0:
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
+class _PartIds(dict):
+    """Token ids of each part as little-endian 32-bit numbers, encoded when first asked for.
 
     The tokenizer drops white space and never joins tokens across it, so a text's ids are those of
-    its words in a row. Emptied when ``most`` words are held."""
+    its parts in a row. Emptied when ``most`` parts are held."""
 
     def __init__(self, path: str, most: int = 400_000):
         super().__init__()
@@ -58,42 +74,41 @@ class _WordIds(dict):
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        parts = _parts(word)
-        if parts != [word]:
-            ids = b"".join(map(self.__getitem__, parts))
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= 64:  # long words hardly come again
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
+    def __missing__(self, part: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(part) <= 64:  # long parts hardly come again
+            self[part] = ids
         return ids
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words, their parts many at a time; the last token of a part is known by its mark."""
+    def learn(self, parts: set[str]) -> None:
+        """Encode new parts, many at a time; the last token of a part is known by its mark."""
         if len(self) >= self.most:
             self.clear()
-        split = {w: _parts(w) for w in words - self.keys() if len(w) <= 64}
-        new = {p for w, parts in split.items() for p in parts if p != w or (_PLAIN.fullmatch(p) and "<|" not in p)}
-        new = list(new - self.keys() - {""})
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
+        new = [p for p in parts - self.keys() if len(p) <= 64 and _PARTS.fullmatch(p)]
+        for at in range(0, len(new), 200):
+            some = new[at:at + 200]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
             ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             if len(ends) == len(some):
-                data = ids.tobytes()
-                self.update((p, data[a:b]) for p, a, b in zip(some, [0, *ends], ends))
-        self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in split.items() if parts != [w])
+                self.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
-        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        self.learn(set().union(*words))
-        return (b"".join(map(self.__getitem__, w)) for w in words)
+        parts = [_parts(t) for t in texts]
+        self.learn(set().union(*parts))
+        return [b"".join(map(self.__getitem__, p)) for p in parts]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """Token ids of each text, a few megabytes of text at a time."""
+        for some in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), 2 * _SLICE):
+            some = [t or "" for t in texts[some].to_pylist()]
+            if len(some) > 1:
+                yield from self.encode(some)
+            else:
+                yield b"".join(self.encode([span])[0] for span in _spans(some[0]))
 
 
-_encoders: dict[str, _WordIds] = {}
+_encoders: dict[str, _PartIds] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, separator: int = 0,
@@ -104,12 +119,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, separator:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _encoders:  # once for each Python worker
-            _encoders[tokenizer_file] = _WordIds(tokenizer_file)
-        words = _encoders[tokenizer_file]
+            _encoders[tokenizer_file] = _PartIds(tokenizer_file)
+        encoder = _encoders[tokenizer_file]
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            encoded = (x for at in range(0, batch.num_rows, 500) for x in words.encode(batch.column(1)[at:at + 500].to_pylist()))
-            for i, ids in enumerate(encoded):
+            for i, ids in enumerate(encoder.encode_column(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
@@ -172,8 +186,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id", slice_row
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each is packed. ``pieces`` is read more than once,
     so it should be stored. Pieces of one length are ranked in slices of about ``slice_rows`` rows at most, so that
     a common length is not one task's work."""
-    slices = max(8, -(-pieces.count() // slice_rows))
-    ranked = pieces.withColumn("_slice", F.pmod(F.xxhash64(key, "piece"), F.lit(slices)))
+    shares = max(8, -(-pieces.count() // slice_rows))
+    ranked = pieces.withColumn("_slice", F.pmod(F.xxhash64(key, "piece"), F.lit(shares)))
     sizes = ranked.groupBy("length", "_slice").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
