@@ -7,11 +7,13 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm.decontamination import find_items
 from quarry.llm.ngram_join import link_documents
-from quarry.llm.packing import pack_documents, plan_sequences
+from quarry.llm.packing import _PartIds, pack_documents, plan_sequences
 from quarry.llm.preferences import CLOSE, OPEN, format_preferences
 from quarry.llm.sharding import copy_key, shard_rows
 from pyspark.sql import functions as F
@@ -67,6 +69,15 @@ def test_packing_round_trip(spark):
     assert len(places) <= 1.05 * sum(r["length"] for r in got) / 64 + 1
 
 
+def test_encoded_parts_equal_the_tokenizer():
+    encoder = _PartIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = ["a", "É", "ß", "'s", "'RE", "'", " ", "\n", "\t", "\xa0", "7", "!", "<|", "<|endoftext|>", "İ", "K", "é", "мир", "日本", "Stone"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)] + ["River stone, " * 200_000, "", None]
+    wanted = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert all(np.frombuffer(ids, "<u4").tolist() == w.ids for ids, w in zip(encoder.encode_column(pa.array(texts)), wanted, strict=True))
+
+
 def test_two_documents_replace_the_smallest():
     # greedy filling puts 6 and 3 together; 6 with 2 and 2 fills the sequence
     assert (sorted(plan_sequences({6: 1, 3: 1, 2: 2}, 10)[0][0])) == [2, 2, 6]
