@@ -134,16 +134,15 @@ def _stars(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, keys, owners = set(), [], []
+            firsts, keys = {}, []  # each set's smallest document in the whole batch; the keys are in the same order
             for rows, sets in _parts(batch, n):
-                ids = np.asarray(rows.column(0))
-                for i in np.argsort(ids):
-                    if (same := _identity(sets[i])) and same not in seen:
-                        seen.add(same)
-                        keys.append(block_keys(sets[i], least).view(np.int64))
-                        owners.append(np.full(len(keys[-1]), ids[i]))
+                for doc, own in zip(rows.column(0).to_pylist(), sets):
+                    if same := _identity(own):
+                        if same not in firsts:
+                            keys.append(block_keys(own, least).view(np.int64))
+                        firsts[same] = min(firsts.get(same, doc), doc)
             if keys:
-                key, doc = np.concatenate(keys), np.concatenate(owners)
+                key, doc = np.concatenate(keys), np.repeat(np.array([*firsts.values()], dtype=np.int64), [len(k) for k in keys])
                 order = np.lexsort((doc, key))
                 key, doc = key[order], doc[order]
                 first = np.concatenate([[True], key[1:] != key[:-1]])

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from quarry.llm.decontamination import find_items
-from quarry.llm.ngram_join import link_documents
+from quarry.llm.ngram_join import TEXT_SLICE, link_documents
 from quarry.llm.packing import _PartIds, pack_documents, plan_sequences
 from quarry.llm.preferences import CLOSE, OPEN, format_preferences
 from quarry.llm.sharding import copy_key, shard_rows
@@ -53,6 +53,14 @@ def test_links_equal_all_pairs(spark, n, least):
     assert len(got) == len(sets)
 
 
+def test_copies_in_any_order_keep_their_links(spark):
+    base = [f"w{i}" for i in range(60)]
+    text, near, long = " ".join(base), " ".join([*base[:-1], "other"]), "x" * (TEXT_SLICE + 1)  # the long one parts the two copies
+    rows = [(9, text, 0), (8, long, 0), (5, text, 0), (7, near, 0)]
+    got = link_documents(spark.createDataFrame(rows, DOCS).coalesce(1), 3, Fraction(9, 10)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {9: 5, 8: 8, 5: 5, 7: 5}
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(3)
