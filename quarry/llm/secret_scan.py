@@ -27,12 +27,13 @@ from quarry.sources.tables import table_path
 
 class Rule(NamedTuple):
     """A kind of secret. A match whose ``group`` is shorter than ``least`` is dropped, but still
-    uses up its characters."""
+    uses up its characters. What ``rest`` matches right after the pattern belongs to the secret too."""
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
     ignore_case: bool = False
+    rest: str = ""
 
 
 GENERAL_RULES = (
@@ -40,9 +41,15 @@ GENERAL_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),  # a run is matched whole, so the length can be part of the rule
 )
+# Line ends may be escaped, and lines indented, quoted or commented out.
+_GAP = r"""([\x20\x09\x0a\x0d"',>#*|]|\\[nrt])"""
+_LINE_END = r"(\x0d?\x0a|(\\r)?\\n)[\x20\x09]*"
+#: A key up to its END line, or without one, its header fields, full lines and the line after them.
+PEM_BODY = (r"""((-?[A-Za-z0-9+/=\x20\x09\x0a\x0d\\"',:;<>#&*|])*-----+END [A-Z ]*PRIVATE KEY-----"""
+            rf"|({_GAP}+(Proc-Type|DEK-Info): [A-Za-z0-9,-]+)*({_GAP}+[A-Za-z0-9+/=]{{40,}})+({_LINE_END}[A-Za-z0-9+/=]+)?)?")
 #: Published credential formats with a fixed prefix.
 VENDOR_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=PEM_BODY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
@@ -57,7 +64,7 @@ class Scanner:
         self.rules = tuple(rules)
         plain = [(r.pattern, r.ignore_case) for r in rules]
         self.starts = compile_rules(plain, backwards=True, anywhere=True)
-        self.ends = [compile_rules([p], backwards=False, anywhere=False) for p in plain]
+        self.ends = [compile_rules([(r.pattern + r.rest, r.ignore_case)], backwards=False, anywhere=False) for r in rules]
         self.rows: list | None = None
 
     def _open(self) -> None:
@@ -71,7 +78,7 @@ class Scanner:
         # with each rule's own automaton goes the state that no byte leads out of
         self.walks = [(t.tolist(), a.tolist(), int(np.flatnonzero((t == np.arange(len(t))[:, None]).all(axis=1) & (a == 0))[0]))
                       for t, a in self.ends]
-        self.checks = [re.compile(r.pattern.encode(), re.IGNORECASE if r.ignore_case else 0) for r in self.rules]
+        self.checks = [re.compile((r.pattern + r.rest).encode(), re.IGNORECASE if r.ignore_case else 0) for r in self.rules]
 
     def __getstate__(self):
         return {"rules": self.rules, "starts": self.starts, "ends": self.ends, "rows": None}

@@ -44,6 +44,19 @@ def test_secrets_in_odd_rows(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_are_blanked_to_their_end(spark):
+    # made up for the test: no such keys exist
+    head, foot, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIE" + "aB3/" * 15, "x+Z9" * 16, "Qk0="]
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n\n"
+    keys = ["\n".join([head, *lines, foot]), "\\n".join([head, *lines, foot]), "\r\n  ".join([head, *lines, foot]),
+            f"{head}\n{fields}" + "\n".join([*lines, foot]), "\n-".join([head, *lines, foot]), f"{head}\n{foot}", head,
+            "\n".join([head, *lines]), f"{head}\n{fields}" + "\n".join(lines)]
+    docs = spark.createDataFrame([(i, f"é {k}\n\nThe end. {k} (more)", None, 1) for i, k in enumerate(keys)], DOCS)
+    assert {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()} == {
+        i: "é [secret]\n\nThe end. [secret] (more)" for i in range(len(keys))}
+    assert Scanner().scan(f"{head} is a first line (see above), {foot} a last one".encode()) == [(0, 3, len(head))]
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counter, library, rng = TokenCounter(path), Tokenizer.from_file(path), random.Random(2)
