@@ -7,7 +7,8 @@ that bit's classifier did on texts set aside from training. A text is ambiguous
 second-best language costs nearly the same.
 
 A text is seen as its lower-case (A-Z) UTF-8 bytes. NULL texts and texts without a letter
-are ``und``. The model is fitted on a bounded sample and is a small table of weights.
+are ``und``. The model is fitted on a bounded sample and is a small table of weights. If no
+text is labelled, there is no language to choose: texts with letters are ``und`` and ambiguous.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def codewords(classes: int) -> np.ndarray:
     """A row of -1 and 1 for each class. Up to six classes get every split into two sides, so any two rows differ in more
     than half of their bits; more classes get random splits."""
     if classes <= 6:
-        splits = range(1, max(2, 1 << (classes - 1)))
-        bits = np.array([[s >> c & 1 for s in splits] for c in range(classes)])
+        splits = range(1, max(2, (1 << classes) // 2))
+        bits = np.array([[s >> c & 1 for s in splits] for c in range(classes)]).reshape(classes, len(splits))
     else:
         bits = np.random.default_rng(7).integers(0, 2, (classes, 12 * classes.bit_length()))
     return bits * 2.0 - 1
@@ -101,9 +102,9 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """(language, score from 0 to 1, ambiguous or not) of each text."""
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts]) & bool(self.langs)
-        if not known.any():
-            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
+        known = np.array([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        if not self.langs or not known.any():
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), known
         said = self.margins([t.encode() if k else b"" for t, k in zip(texts, known)])
         cost = np.stack([(np.logaddexp(0, -said * code) * self.trust).sum(axis=1) for code in self.codes], axis=1)
         chance = np.exp(cost.min(axis=1, keepdims=True) - cost)  # a cost is a mean negative log-likelihood

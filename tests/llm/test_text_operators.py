@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from quarry.llm.fingerprints import compare_with_next, fingerprints, near_fingerprints
 from quarry.llm.language_id import codewords, fit_languages, predict_languages
 from quarry.llm.licenses import LicenseModel, find_licenses
@@ -106,6 +107,15 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert min((codes[i] != codes[j]).sum() for i in range(4) for j in range(i)) == 4
 
 
+def test_no_labelled_text_to_learn_languages_from(spark):
+    docs = spark.createDataFrame([(1, "Some words", None, 0), (2, "12 !", None, 0), (3, None, None, 0)], DOCS)
+    got = predict_languages(docs, fit_languages(docs)).collect()
+    assert {r["doc_id"]: (r["lang_pred"], r["score"], r["ambiguous"]) for r in got} == {
+        1: ("und", 0.0, True), 2: ("und", 0.0, False), 3: ("und", 0.0, False)}
+    assert [(r["doc_id"], r["lang"]) for r in keep_known_languages(spark, docs, "").collect()] == [(1, None)]
+    assert keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 def test_licence_notices_and_look_alikes(spark):
     model = LicenseModel([f"word{i} and text{i} about nothing in particular".encode() for i in range(400)])
     text = "Intro.\nReleased under the MIT License.\nThe license of a driver.\nlicensed under the apache license, version 2.0"
