@@ -24,10 +24,10 @@ from quarry.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised; a missing ``lang`` is filled in. If no document has a ``lang`` to learn
+    """Documents whose language is recognised; a missing ``lang`` is filled in unless ambiguous. If no document has a ``lang`` to learn
     from, all with letters stay."""
     said = predict_languages(docs, fit_languages(docs)).where((F.col("lang_pred") != UNKNOWN) | F.col("ambiguous"))
-    return said.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
+    return said.withColumn("lang", F.coalesce("lang", F.when(~F.col("ambiguous"), F.col("lang_pred")))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -116,6 +116,13 @@ def test_no_labelled_text_to_learn_languages_from(spark):
     assert keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_ambiguous_languages_are_not_filled_in(spark, monkeypatch):
+    said = lambda docs, model: docs.selectExpr("*", "'en' as lang_pred", "0.5D as score", "doc_id = 1 as ambiguous")
+    monkeypatch.setattr("corpus_pipeline.predict_languages", said)
+    docs = spark.createDataFrame([(1, "a", None, 0), (2, "b", None, 0), (3, "c", "de", 0)], DOCS)
+    assert {r["doc_id"]: r["lang"] for r in keep_known_languages(spark, docs, "").collect()} == {1: None, 2: "en", 3: "de"}
+
+
 def test_licence_notices_and_look_alikes(spark):
     model = LicenseModel([f"word{i} and text{i} about nothing in particular".encode() for i in range(400)])
     text = "Intro.\nReleased under the MIT License.\nThe license of a driver.\nlicensed under the apache license, version 2.0"
