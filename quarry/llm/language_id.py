@@ -45,14 +45,13 @@ def _grams(data: np.ndarray) -> Iterator[np.ndarray]:
             yield ((h * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)).astype(np.int64)
 
 
-def gram_shares(texts: Sequence[bytes]) -> np.ndarray:
-    """How the n-grams of each text are shared out over the buckets (rows of length 1)."""
-    out = np.zeros((len(texts), BUCKETS), dtype=np.float32)
-    for row, text in zip(out, texts):
-        for grams in _grams(np.frombuffer(text, dtype=np.uint8)):
-            row += np.bincount(grams, minlength=BUCKETS)
-        row /= max(np.linalg.norm(row), 1)
-    return out
+def gram_counts(text: bytes) -> np.ndarray:
+    """How many n-grams of the whole text fall into each bucket."""
+    counts = np.zeros(BUCKETS)
+    for at in range(0, len(text), TEXT_SLICE):
+        for grams in _grams(np.frombuffer(text[at:at + TEXT_SLICE + max(ORDERS) - 1], dtype=np.uint8)):
+            counts += np.bincount(grams[:TEXT_SLICE], minlength=BUCKETS)
+    return counts
 
 
 def codewords(classes: int) -> np.ndarray:
@@ -67,13 +66,12 @@ def codewords(classes: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """Fitted on (text, language) pairs."""
+    """Fitted on texts, given as rows ``x`` of n-gram shares (of length 1), and their languages."""
 
-    def __init__(self, texts: Sequence[bytes], langs: Sequence[str], steps: int = 150, rate: float = 30.0, decay: float = 1e-5):
+    def __init__(self, x: np.ndarray, langs: Sequence[str], steps: int = 150, rate: float = 30.0, decay: float = 1e-5):
         self.langs = sorted(set(langs))
         self.codes = codewords(len(self.langs))
-        x = gram_shares(texts)
-        y = self.codes[np.searchsorted(self.langs, langs)] if len(texts) else np.zeros((0, self.codes.shape[1]))
+        y = self.codes[np.searchsorted(self.langs, langs)] if len(x) else np.zeros((0, self.codes.shape[1]))
         test = np.arange(len(x)) % 5 == 4
         w, b = np.zeros((BUCKETS, y.shape[1]), dtype=np.float32), np.zeros(y.shape[1], dtype=np.float32)
         fit, goal = x[~test], y[~test].astype(np.float32)
@@ -91,10 +89,7 @@ class LanguageModel:
         """What each bit's classifier says of each text."""
         sums, squares = np.zeros((len(texts), len(self.bias))), np.zeros(len(texts))
         for i, text in enumerate(texts):
-            counts = np.zeros(BUCKETS)
-            for at in range(0, len(text), TEXT_SLICE):
-                for grams in _grams(np.frombuffer(text[at:at + TEXT_SLICE + max(ORDERS) - 1], dtype=np.uint8)):
-                    counts += np.bincount(grams[:TEXT_SLICE], minlength=BUCKETS)
+            counts = gram_counts(text)
             used = np.flatnonzero(counts)
             sums[i] = counts[used] @ self.weights[used]
             squares[i] = counts[used] @ counts[used]
@@ -116,18 +111,33 @@ class LanguageModel:
         return [self.langs[i] if k else UNKNOWN for i, k in zip(best, known)], score, known & (score - second < 0.02)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 600, longest: int = 4000, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """A model of the languages in ``docs``, from ``per_language`` texts each, chosen by a hash of the text; at most
-    ``longest`` characters of each are used for fitting. The driver holds that sample alone."""
+def fit_languages(docs: DataFrame, per_language: int = 600, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """A model of the languages in ``docs``, from ``per_language`` texts each, chosen by a hash of the text. Whole
+    texts are counted in tasks; the driver holds the n-gram counts of that sample alone."""
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"), F.substring(text, 1, longest).alias("text"))
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"), F.col(text).cast("binary").alias("text"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     chosen: Column = F.lit(False)
     for name, n in sizes.items():  # hashes are spread evenly, so a range of them holds its share of the texts
         upto = min(int(per_language / n * (1 << 64)) - (1 << 63), (1 << 63) - 1)
         chosen = chosen | ((F.col("lang") == name) & (F.col("draw") <= F.lit(upto)))
-    rows = labelled.where(chosen).distinct().orderBy("draw", "text", "lang").limit(2 * per_language * max(1, len(sizes))).collect()
-    return LanguageModel([r["text"].encode() for r in rows], [r["lang"] for r in rows])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = []
+            for t in batch.column(2):
+                counts = gram_counts(t.as_py())
+                used = np.flatnonzero(counts)
+                grams.append(np.stack([used, counts[used]]).astype(np.uint32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(grams, pa.binary())], names=["lang", "draw", "grams"])
+
+    counted = labelled.where(chosen).mapInArrow(count, "lang string, draw bigint, grams binary").distinct()
+    rows = counted.orderBy("draw", "grams", "lang").limit(2 * per_language * max(1, len(sizes))).collect()
+    x = np.zeros((len(rows), BUCKETS), dtype=np.float32)
+    for shares, row in zip(x, rows):
+        used, counts = np.frombuffer(row["grams"], dtype=np.uint32).reshape(2, -1)
+        shares[used] = counts / max(np.linalg.norm(counts), 1)
+    return LanguageModel(x, [r["lang"] for r in rows])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -116,6 +116,13 @@ def test_no_labelled_text_to_learn_languages_from(spark):
     assert keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    words = {"aa": "la li lu ", "bb": "ko ke ki "}
+    docs = spark.createDataFrame([(i, "12 " * 1500 + w * (1000 + i), lang, 0) for i in range(15) for lang, w in words.items()], DOCS)
+    said = predict_languages(spark.createDataFrame([(0, w * 9, lang, 0) for lang, w in words.items()], DOCS), fit_languages(docs))
+    assert all(r["lang"] == r["lang_pred"] and not r["ambiguous"] for r in said.collect())
+
+
 def test_ambiguous_languages_are_not_filled_in(spark, monkeypatch):
     said = lambda docs, model: docs.selectExpr("*", "'en' as lang_pred", "0.5D as score", "doc_id = 1 as ambiguous")
     monkeypatch.setattr("corpus_pipeline.predict_languages", said)
