@@ -4,7 +4,8 @@ Every round links each node's neighbours to the smallest node among them, first
 larger neighbours, then the smaller ones. Chains shrink by a constant factor, so the
 number of rounds follows the logarithm of the longest path, not its length. A round is
 joins and partial aggregates over the edge table, checkpointed so that the plan stays
-short and a lost executor costs no earlier round.
+short and a lost executor costs no earlier round. The edges of a hub, a node with a large
+share of them, are joined where they are.
 """
 
 from __future__ import annotations
@@ -12,18 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.hot_keys import hot_limit, join_by_key
 from quarry.session import ensure_checkpoint_dir
 
 ROWS_PER_PARTITION = 200_000
 
-def _contract(edges: DataFrame) -> DataFrame:
+
+def _least_of(edges: DataFrame, least: DataFrame, hubs: int | None) -> DataFrame:
+    """``edges`` with ``_m`` of their ``u``; ``hubs`` is the number of edges above which a node is one, if there are any."""
+    return edges.join(least.drop("_n"), "u") if hubs is None else join_by_key(edges, least, ["u"], "_n", hubs)
+
+
+def _contract(edges: DataFrame, hubs: int | None) -> DataFrame:
     """One round over edges (u, v) with u > v: afterwards they are again u > v."""
-    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
-    large = (both.join(least, "u").where(F.col("v") > F.col("u"))
-             .select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct())
-    lowest = large.groupBy("u").agg(F.min("v").alias("_m"))
-    small = large.join(lowest, "u").where(F.col("v") != F.col("_m")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    count = F.count("*").alias("_n")
+    turned = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    least = edges.union(turned).groupBy("u").agg(F.min("v").alias("_m"), count).withColumn("_m", F.least("u", "_m"))
+    large = _least_of(turned, least, hubs).select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
+    lowest = large.groupBy("u").agg(F.min("v").alias("_m"), count)
+    small = _least_of(large, lowest, hubs).where(F.col("v") != F.col("_m")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
     return small.union(lowest.select("u", F.col("_m").alias("v"))).distinct()
 
 
@@ -36,11 +44,12 @@ def component_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     while True:
         # done when every larger node has one edge, to a node that has no smaller neighbour itself
         ends = now.select(F.col("u").alias("n"), F.lit(1).alias("up")).union(now.select("v", F.lit(0)))
-        ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("low"))
-        rows, open_nodes = ends.agg(F.sum("up"), F.count_if(F.expr("up > 1 or (up = 1 and low = 0)"))).first()
+        ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("low"), F.count("*").alias("edges"))
+        rows, most, open_nodes = ends.agg(F.sum("up"), F.max("edges"), F.count_if(F.expr("up > 1 or (up = 1 and low = 0)"))).first()
         if not open_nodes:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        now = _contract(now).coalesce(rows // ROWS_PER_PARTITION + 1).checkpoint()
+        hubs = hot_limit(2 * rows)
+        now = _contract(now, hubs if most > hubs else None).coalesce(rows // ROWS_PER_PARTITION + 1).checkpoint()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
