@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, shingle_sets, slices
 from quarry.operators.graph import component_of
+from quarry.operators.hot_keys import hot_limit, join_by_key
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
@@ -127,22 +128,23 @@ def _sets_table(texts: DataFrame, n: int) -> DataFrame:
 
 
 def _stars(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
-    """Links (src, dst) that connect all documents that share a block.
+    """Links (src, dst) that connect all sets that share a block, each by the smallest document that has it.
 
-    Documents that share one within a batch are linked there, and the first alone stands for the block from then on.
-    So a block that many documents share has at most one row for each batch in the exchange."""
+    Texts are worked on in slices. Documents of a slice that share a block are linked there, and the first alone stands for the
+    block from then on. So a block that many documents share has at most one row for each slice in the exchange, and a
+    task holds the keys of one slice. Copies in other slices do no harm: they share all blocks."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts, keys = {}, []  # each set's smallest document in the whole batch; the keys are in the same order
             for rows, sets in _parts(batch, n):
+                firsts = {}  # each set's smallest document
                 for doc, own in zip(rows.column(0).to_pylist(), sets):
-                    if same := _identity(own):
-                        if same not in firsts:
-                            keys.append(block_keys(own, least).view(np.int64))
-                        firsts[same] = min(firsts.get(same, doc), doc)
-            if keys:
-                key, doc = np.concatenate(keys), np.repeat(np.array([*firsts.values()], dtype=np.int64), [len(k) for k in keys])
+                    if (same := _identity(own)) and (same not in firsts or doc < firsts[same][0]):
+                        firsts[same] = doc, own
+                if not firsts:
+                    continue
+                keys = [block_keys(own, least).view(np.int64) for _, own in firsts.values()]
+                key, doc = np.concatenate(keys), np.repeat(np.array([d for d, _ in firsts.values()], dtype=np.int64), [len(k) for k in keys])
                 order = np.lexsort((doc, key))
                 key, doc = key[order], doc[order]
                 first = np.concatenate([[True], key[1:] != key[:-1]])
@@ -157,6 +159,7 @@ def _stars(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
     first = F.min("dst").over(Window.partitionBy("block"))
     return found.select("src", F.when(F.col("src") == F.col("dst"), first).otherwise(F.col("dst")).alias("dst")).where("src != dst")
 
+
 def _folded(sketches: list[bytes]) -> np.ndarray:
     """Sketches as rows of the width of the shortest. A wider sketch is folded by XOR, which gives the narrower one."""
     width = min(map(len, sketches))
@@ -207,12 +210,13 @@ def _tiles(edges: DataFrame, sets: DataFrame, least: Fraction, shingles: int, do
 def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """One row per distinct ``key`` (a whole number): ``n_shingles`` (size of its set of ``n``-word shingles) and
-    ``component_id``, the smallest key reachable by links of at least ``similarity``, itself included."""
+    ``component_id``, the smallest key reachable by links of at least ``similarity``, itself included. Rows without a key
+    stay as they are, linked with nothing. If rows of one key differ in their text, the one with most shingles counts."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).cast("binary").alias("text"))
     sets = _sets_table(texts, n).checkpoint()
-    plain = sets.select("doc", "n_shingles", "whole")
-    classes = plain.where("whole is not null").groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"))
+    texts, plain = texts.where("member is not null"), sets.where("doc is not null and whole is not null").select("doc", "n_shingles", "whole")
+    classes = plain.groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     firsts = sets.join(classes, ["whole", "n_shingles", "doc"], "left_semi").dropDuplicates(["doc"])
     stars = _stars(texts, n, similarity)
 
@@ -230,11 +234,13 @@ def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(
         return tile_links(tile, similarity, alike)
 
     exact = texts.join(tiles, "member").groupBy(*name).applyInArrow(compare, links)
-    same = plain.join(classes.withColumnRenamed("doc", "dst"), ["whole", "n_shingles"]).select(F.col("doc").alias("src"), "dst")
-    component = component_of(exact.union(same))
-    found = plain.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles"))
-    return found.join(component, found["doc"] == component["node"], "left").select(
-        F.col("doc").alias(key), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
+    component = component_of(exact)
+    groups = classes.join(component, classes["doc"] == component["node"], "left").select(
+        "whole", "n_shingles", "copies", F.coalesce("component", "doc").alias("component_id"))
+    found = join_by_key(plain, groups, ["whole", "n_shingles"], "copies", hot_limit(sets.count())).select("doc", "n_shingles", "component_id")
+    alone = sets.where("whole is null or doc is null").select("doc", "n_shingles", F.col("doc").alias("component_id"))
+    once = found.union(alone.where("doc is not null")).groupBy("doc").agg(F.max(F.struct("n_shingles", "component_id")).alias("best"))
+    return once.select("doc", "best.*").union(alone.where("doc is null")).withColumnRenamed("doc", key)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_copies_in_any_order_keep_their_links(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {9: 5, 8: 8, 5: 5, 7: 5}
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one two three four", 0), (None, None, 0), (3, "one two three four", 0), (2, "one two three four", 0)]
+    got = link_documents(spark.createDataFrame(rows, DOCS), 3, Fraction(9, 10)).collect()
+    assert sorted(map(tuple, got), key=str) == [(2, 2, 2), (3, 2, 2), (None, 0, None), (None, 2, None)]
+    assert link_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(3)
