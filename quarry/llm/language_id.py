@@ -13,7 +13,6 @@ text is labelled, there is no language to choose: texts with letters are ``und``
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,7 +28,6 @@ UNKNOWN = "und"
 BUCKETS = 1 << 13
 ORDERS = (2, 3, 4)
 TEXT_SLICE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[9, 10, 13]] = 32
@@ -97,7 +95,7 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """(language, score from 0 to 1, ambiguous or not) of each text."""
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         if not self.langs or not known.any():
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), known
         said = self.margins([t.encode() if k else b"" for t, k in zip(texts, known)])
@@ -140,9 +138,9 @@ def fit_languages(docs: DataFrame, per_language: int = 600, text: str = "text",
     return LanguageModel(x, [r["lang"] for r in rows])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a table of BUCKETS rows
+def language_of(spark: SparkSession, text: str, model: LanguageModel) -> Column:
+    """(lang, score from 0 to 1, ambiguous) of the texts of a column."""
+    shared = spark.sparkContext.broadcast(model)  # a table of BUCKETS rows
 
     @F.arrow_udf("struct<lang string, score double, ambiguous boolean>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -153,8 +151,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(unclear, pa.bool_())],
                                           names=["lang", "score", "ambiguous"])
 
-    return docs.withColumn("_said", predict(F.col(text))).select(
-        *docs.columns, F.col("_said.lang").alias("lang_pred"), F.col("_said.score").alias("score"), F.col("_said.ambiguous").alias("ambiguous"))
+    return predict(F.col(text))
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, in place of columns of these names."""
+    new = {"lang_pred": "lang", "score": "score", "ambiguous": "ambiguous"}
+    said = docs.withColumn("_said", language_of(docs.sparkSession, text, model))
+    return said.select(*[c for c in docs.columns if c not in new], *[F.col(f"_said.{field}").alias(name) for name, field in new.items()])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
@@ -123,11 +124,20 @@ def test_languages_are_learnt_from_whole_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and not r["ambiguous"] for r in said.collect())
 
 
-def test_ambiguous_languages_are_not_filled_in(spark, monkeypatch):
-    said = lambda docs, model: docs.selectExpr("*", "'en' as lang_pred", "0.5D as score", "doc_id = 1 as ambiguous")
-    monkeypatch.setattr("corpus_pipeline.predict_languages", said)
-    docs = spark.createDataFrame([(1, "a", None, 0), (2, "b", None, 0), (3, "c", "de", 0)], DOCS)
-    assert {r["doc_id"]: r["lang"] for r in keep_known_languages(spark, docs, "").collect()} == {1: None, 2: "en", 3: "de"}
+def test_unclear_languages_are_dropped_unless_stated(spark, monkeypatch):
+    said = lambda spark, text, model: F.struct(F.when(F.col(text) == "12", "und").otherwise("en").alias("lang"), (F.col(text) == "mm").alias("ambiguous"))
+    monkeypatch.setattr("corpus_pipeline.language_of", said)
+    rows = [(1, "mm", None, 0), (2, "mm", "de", 0), (3, "stone", None, 0), (4, "12", "en", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("lang_pred", F.lit("own")).withColumn("said", F.lit(1))
+    got = keep_known_languages(spark, docs, "")
+    assert got.columns == docs.columns and {r["doc_id"]: (r["lang"], r["lang_pred"]) for r in got.collect()} == {2: ("de", "own"), 3: ("en", "own")}
+
+
+def test_numbers_are_no_letters(spark):
+    words = {"en": "the stone and the river ", "de": "der Stein und der Fluss "}
+    model = fit_languages(spark.createDataFrame([(i, w * 9, lang, 0) for i in range(9) for lang, w in words.items()], DOCS))
+    odd = spark.createDataFrame([(0, "² ½ ① Ⅷ 7", None, 0), (1, "² é", None, 0)], DOCS).withColumn("score", F.lit("x"))
+    assert [r["lang_pred"] == "und" for r in predict_languages(odd, model).orderBy("doc_id").collect()] == [True, False]
 
 
 def test_licence_notices_and_look_alikes(spark):
