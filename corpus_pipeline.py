@@ -1,6 +1,6 @@
 """Prepare a table of documents for language-model training.
 
-The stages, in order: drop documents without a recognisable language, keep one document of each
+The stages, in order: drop documents in no recognisable language, keep one document of each
 group of near duplicates, drop documents that hold benchmark items, blank out secrets, and pack the
 rest into training sequences. Every stage takes (spark, documents, data folder) and all but the last
 return the columns of ``documents``.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_items
-from quarry.llm.language_id import UNKNOWN, fit_languages, predict_languages
+from quarry.llm.language_id import UNKNOWN, fit_languages, language_of
 from quarry.llm.ngram_join import link_documents
 from quarry.llm.packing import pack_documents
 from quarry.llm.secret_scan import redact_secrets
@@ -24,10 +24,14 @@ from quarry.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised; a missing ``lang`` is filled in unless ambiguous. If no document has a ``lang`` to learn
-    from, all with letters stay."""
-    said = predict_languages(docs, fit_languages(docs)).where((F.col("lang_pred") != UNKNOWN) | F.col("ambiguous"))
-    return said.withColumn("lang", F.coalesce("lang", F.when(~F.col("ambiguous"), F.col("lang_pred")))).select(*docs.columns)
+    """Documents whose language is recognised or, if that is ambiguous, stated in ``lang``; a missing ``lang`` is filled in.
+    If no document has a ``lang`` to learn from, all with letters stay."""
+    model = fit_languages(docs)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), language_of(spark, "text", model).alias("said"))
+    if not model.langs:
+        return rows.where("said.ambiguous").select("doc.*")
+    clear = rows.where((F.col("said.lang") != UNKNOWN) & (~F.col("said.ambiguous") | F.col("doc.lang").isNotNull()))
+    return clear.select(*[F.coalesce("doc.lang", "said.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
