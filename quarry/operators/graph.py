@@ -3,36 +3,40 @@
 Every round links each node's neighbours to the smallest node among them, first the
 larger neighbours, then the smaller ones. Chains shrink by a constant factor, so the
 number of rounds follows the logarithm of the longest path, not its length. A round is
-joins and partial aggregates over the edge table, checkpointed so that the plan stays
-short and a lost executor costs no earlier round. The edges of a hub, a node with a large
-share of them, are joined where they are.
+three exchanges of the edge table, checkpointed so that the plan stays short and a lost
+executor costs no earlier round. The edges of a hub, a node with a large share of them,
+are not brought together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.hot_keys import hot_limit, join_by_key
+from quarry.operators.hot_keys import hot_limit
 from quarry.session import ensure_checkpoint_dir
 
 ROWS_PER_PARTITION = 200_000
 
 
-def _least_of(edges: DataFrame, least: DataFrame, hubs: int | None) -> DataFrame:
-    """``edges`` with ``_m`` of their ``u``; ``hubs`` is the number of edges above which a node is one, if there are any."""
-    return edges.join(least.drop("_n"), "u") if hubs is None else join_by_key(edges, least, ["u"], "_n", hubs)
+def _with_least(edges: DataFrame, hubs: int | None) -> DataFrame:
+    """``edges`` with ``_m``, the smallest ``v`` of their ``u``. Nodes with more than ``hubs`` edges, if there are any, are so few
+    that their ``_m`` is broadcast."""
+    rest = edges
+    if hubs is not None:
+        least = edges.groupBy("u").agg(F.min("v").alias("_m"), F.count("*").alias("_n"))
+        least = F.broadcast(least.where(F.col("_n") > hubs).drop("_n"))
+        rest = edges.join(least.select("u"), "u", "left_anti")
+    rest = rest.withColumn("_m", F.min("v").over(Window.partitionBy("u")))
+    return rest if hubs is None else rest.union(edges.join(least, "u"))
 
 
 def _contract(edges: DataFrame, hubs: int | None) -> DataFrame:
     """One round over edges (u, v) with u > v: afterwards they are again u > v."""
-    count = F.count("*").alias("_n")
-    turned = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    least = edges.union(turned).groupBy("u").agg(F.min("v").alias("_m"), count).withColumn("_m", F.least("u", "_m"))
-    large = _least_of(turned, least, hubs).select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
-    lowest = large.groupBy("u").agg(F.min("v").alias("_m"), count)
-    small = _least_of(large, lowest, hubs).where(F.col("v") != F.col("_m")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
-    return small.union(lowest.select("u", F.col("_m").alias("v"))).distinct()
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    large = _with_least(both, hubs).where("v > u").select(F.col("v").alias("u"), F.least("u", "_m").alias("v"))
+    least = F.col("_m")  # a node's other smaller neighbours are linked to the smallest, and so is the node
+    return _with_least(large, hubs).select(F.when(F.col("v") != least, F.col("v")).otherwise(F.col("u")).alias("u"), least.alias("v")).distinct()
 
 
 def component_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
