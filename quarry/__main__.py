@@ -14,6 +14,7 @@ from quarry.session import build_session
 
 BATCH = {
     "incident-ingest": jobs.ingest_incidents,
+    "incident-versions": jobs.write_incident_versions,
     "bar-ingest": jobs.ingest_bars,
     "ngram-parse": jobs.parse_ngram_file,
     "song-parse": jobs.parse_song_file,
@@ -25,6 +26,11 @@ BATCH = {
     "profit-backtest": jobs.write_backtest_report,
     "weekly-predictions": jobs.write_weekly_predictions,
 }
+MERGES = {
+    "incident-merge": jobs.merge_incidents,
+    "incident-versions-merge": jobs.merge_incident_versions,
+    "mail-merge": jobs.merge_mail,
+}
 STREAMS = {
     "incident-stream": jobs.stream_incidents,
     "bar-stream": jobs.stream_bars,
@@ -34,7 +40,7 @@ STREAMS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry")
-    parser.add_argument("job", choices=sorted([*BATCH, *STREAMS, "incident-merge", "mail-merge", "mail-scan"]))
+    parser.add_argument("job", choices=sorted([*BATCH, *STREAMS, *MERGES, "mail-scan"]))
     parser.add_argument("--input", required=True, help="raw table, or data folder for report jobs")
     parser.add_argument("--output", required=True)
     parser.add_argument("--base", help="stored table to merge into (merge jobs)")
@@ -52,13 +58,13 @@ def main(argv: list[str] | None = None) -> None:
         if not args.checkpoint:
             parser.error("stream jobs need --checkpoint")
         STREAMS[args.job](spark, args.input, args.output, args.checkpoint, args.files_per_batch)
-    elif args.job == "incident-merge":
-        jobs.merge_incidents(spark, args.base, args.input, args.output, fmt=args.format)
+    elif args.job in MERGES:
+        if not args.base:
+            parser.error("merge jobs need --base")
+        MERGES[args.job](spark, args.base, args.input, args.output, fmt=args.format)
     elif args.job == "mail-scan":
         jobs.scan_mail(spark, args.input, args.output, user=args.user, month=args.month)
-    elif args.job == "mail-merge":
-        jobs.merge_mail(spark, args.base, args.input, args.output, fmt=args.format)
-    elif args.job in ("incident-ingest", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest", "mail-load"):
+    elif args.job in ("incident-ingest", "incident-versions", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest", "mail-load"):
         BATCH[args.job](spark, args.input, args.output, fmt=args.format)
     else:
         BATCH[args.job](spark, args.input, args.output)

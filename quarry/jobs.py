@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from quarry.plans import bars as bar_plans
 from quarry.plans import forecasts, incidents, mail, ngrams, songs
 from quarry.plans.snapshots import create_snapshot, upsert_snapshot, write_message_snapshot
+from quarry.plans.versions import VERSION_SCHEMA, incident_versions, merge_versions
 from quarry.sources.bars import bar_rejects, read_trade_bars, type_bars
 from quarry.sources.incidents import (
+    INCIDENT_TYPED_SCHEMA,
     current_incidents,
     incident_history,
     incident_rejects,
@@ -46,7 +48,19 @@ def merge_incidents(spark: SparkSession, current_path: str, feed_path: str, outp
     """Upsert a feed batch into a stored current table, writing a new table at ``output``."""
     if current_path.rstrip("/") == output.rstrip("/"):
         raise ValueError("write the merged table to a new location")
-    merged = upsert_current(spark.read.parquet(current_path), read_incident_feed(spark, feed_path, fmt))
+    current = spark.read.schema(INCIDENT_TYPED_SCHEMA).parquet(current_path)  # a table without rows has no file to infer it from
+    merged = upsert_current(current, read_incident_feed(spark, feed_path, fmt))
+    write_table(merged, output, partition_by=["year"], sort_by=["id"], mode="errorifexists")
+
+
+def write_incident_versions(spark: SparkSession, feed_path: str, output: str, fmt: str = "parquet") -> None:
+    """Version history of the feed, partitioned by year."""
+    write_table(incident_versions(read_incident_feed(spark, feed_path, fmt)), output, partition_by=["year"], sort_by=["id"])
+
+
+def merge_incident_versions(spark: SparkSession, history_path: str, feed_path: str, output: str, fmt: str = "parquet") -> None:
+    """Merge another feed, older or newer, into a stored version history, writing a new history at ``output``."""
+    merged = merge_versions(spark.read.schema(VERSION_SCHEMA).parquet(history_path), read_incident_feed(spark, feed_path, fmt))
     write_table(merged, output, partition_by=["year"], sort_by=["id"], mode="errorifexists")
 
 

@@ -10,6 +10,7 @@ archive may hold several copies of a file: the latest accepted copy wins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,21 @@ def split_headers(content: str) -> tuple[F.Column, F.Column]:
     return headers, body
 
 
+def header_addresses(content: str, names: Sequence[str]) -> F.Column:
+    """Mail addresses in the headers ``names`` (any case, repeated headers in order) of a message, in lower case (A-Z).
+
+    Lines that begin with a space or tab continue the header before them. A list is cut at commas; the address of a piece is
+    what stands in its first <...>, else the whole piece. Pieces without an @ are skipped."""
+    headers = F.regexp_replace(split_headers(content)[0], r"\r?\n([ \t])", "$1")
+    lists = F.regexp_extract_all(headers, F.lit(rf"(?imd)^(?:{'|'.join(names)}):([^\n]*)"), F.lit(1))
+
+    def address(piece: F.Column) -> F.Column:
+        inner = F.when(piece.rlike("<[^>]*>"), F.regexp_extract(piece, "<([^>]*)>", 1)).otherwise(piece)
+        return F.translate(F.regexp_replace(inner, r"\A\s+|\s+\z", ""), ascii_uppercase, ascii_lowercase)
+
+    return F.filter(F.transform(F.split(F.array_join(lists, ","), ","), address), lambda a: a.contains("@"))
+
+
 def parse_mail(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every copy with row_key, user, month, body, modified_at and a reject reason
     ('no_date' or 'short_date', NULL when accepted)."""
@@ -124,7 +140,7 @@ def upsert_messages(current: DataFrame, batch_files: DataFrame) -> DataFrame:
                          ["written_at", "user", "month", "body"]).select(*MESSAGE_COLUMNS)
 
 
-_PARSED_MAIL_SQL = r"""
+PARSED_MAIL_SQL = r"""
 SELECT row_key, user, modified_at, body, h,
        regexp_matches(h, '(?im)^date:') AS has_date,
        string_split(trim(regexp_extract(h, '(?im)^date:([^\r\n]*)', 1), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), ' ') AS tokens
@@ -142,12 +158,12 @@ MAIL_INGEST_SQL = f"""
 SELECT row_key, user, month, body, written_at FROM (
   SELECT row_key, user, tokens[3] AS month, body, modified_at AS written_at,
          row_number() OVER (PARTITION BY row_key ORDER BY modified_at DESC, user, tokens[3], body) AS rn
-  FROM ({_PARSED_MAIL_SQL}) WHERE has_date AND len(tokens) >= 3)
+  FROM ({PARSED_MAIL_SQL}) WHERE has_date AND len(tokens) >= 3)
 WHERE rn = 1
 """
 
 MAIL_REJECTS_SQL = f"""
 SELECT DISTINCT row_key, user, modified_at,
        CASE WHEN NOT has_date THEN 'no_date' ELSE 'short_date' END AS reason
-FROM ({_PARSED_MAIL_SQL}) WHERE NOT has_date OR len(tokens) < 3
+FROM ({PARSED_MAIL_SQL}) WHERE NOT has_date OR len(tokens) < 3
 """

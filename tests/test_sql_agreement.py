@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import bars, incidents, mail, ngrams, songs
+from quarry.plans import bars, contacts, incidents, mail, ngrams, places, songs, versions
 from quarry.streaming import incident_stream
 from tests.conftest import assert_same, duck
 
@@ -29,6 +29,7 @@ CASES = [
     (songs, "song_parse"), (songs, "song_rejects"), (songs, "songs_in_years"), (songs, "artist_longest_song"), (songs, "songs_per_year"),
     (mail, "mail_ingest"), (mail, "mail_rejects"), (mail, "messages_by_user"), (mail, "messages_by_month"),
     (mail, "messages_by_user_month"), (mail, "message_cells"), (mail, "messages_per_user_month"),
+    (versions, "incident_version_history"), (places, "repeat_incidents_by_place"), (contacts, "mail_contacts"),
 ]
 
 STREAM_CASES = [
