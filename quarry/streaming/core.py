@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarry.session import work_dir
@@ -63,16 +64,21 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_b
                      F.col("_metadata.row_index").alias("_row"))
 
 
-def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "update") -> None:
-    """Run a streaming query over everything available now, then stop.
+def start_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "update",
+                 keep_running: bool = False) -> StreamingQuery:
+    """Start a streaming query, which takes up new input until it is stopped, or ends with what is available now.
 
     ``checkpoint`` holds the consumed offsets and the state store; starting again
     with the same folder resumes after the last committed batch.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer if keep_running else writer.trigger(availableNow=True)).start()
+
+
+def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "update") -> None:
+    """Run a streaming query over everything available now, then stop."""
+    query = start_stream(stream, process, checkpoint, output_mode)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

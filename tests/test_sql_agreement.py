@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import bars, contacts, incidents, mail, ngrams, places, songs, versions
-from quarry.streaming import incident_stream
+from quarry.plans import (alerts, bars, collocations, contacts, incidents, mail, ngrams, places, portfolio, songs, versions,
+                          word_index)
+from quarry.streaming import arrest_notices, incident_stream
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -30,9 +31,11 @@ CASES = [
     (mail, "mail_ingest"), (mail, "mail_rejects"), (mail, "messages_by_user"), (mail, "messages_by_month"),
     (mail, "messages_by_user_month"), (mail, "message_cells"), (mail, "messages_per_user_month"),
     (versions, "incident_version_history"), (places, "repeat_incidents_by_place"), (contacts, "mail_contacts"),
+    (alerts, "beat_week_alerts"), (portfolio, "portfolio_daily_equity"), (collocations, "word_collocations"), (word_index, "mail_word_index"),
 ]
 
 STREAM_CASES = [
+    (arrest_notices.incident_stream_arrest_notices_at, arrest_notices.ARREST_NOTICES_SQL),
     (incident_stream.incident_stream_current_at, incidents.INCIDENT_CURRENT_SQL),
     (incident_stream.incident_stream_hourly_counts_at, incident_stream.INCIDENT_STREAM_HOURLY_COUNTS_SQL),
     (incident_stream.incident_stream_weekly_panel_at, incident_stream.INCIDENT_STREAM_WEEKLY_PANEL_SQL),
