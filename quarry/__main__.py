@@ -20,11 +20,13 @@ BATCH = {
     "song-parse": jobs.parse_song_file,
     "mail-ingest": jobs.ingest_mail,
     "mail-load": jobs.load_mail_snapshot,
+    "mail-index": jobs.index_mail,
     "incident-reports": jobs.write_incident_reports,
     "ngram-reports": jobs.write_ngram_reports,
     "song-reports": jobs.write_song_reports,
     "profit-backtest": jobs.write_backtest_report,
     "weekly-predictions": jobs.write_weekly_predictions,
+    "next-week": jobs.write_next_week,
 }
 MERGES = {
     "incident-merge": jobs.merge_incidents,
@@ -33,6 +35,7 @@ MERGES = {
 }
 STREAMS = {
     "incident-stream": jobs.stream_incidents,
+    "arrest-notices": jobs.stream_arrest_notices,
     "bar-stream": jobs.stream_bars,
     "mail-stream": jobs.stream_mail,
 }
@@ -64,7 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         MERGES[args.job](spark, args.base, args.input, args.output, fmt=args.format)
     elif args.job == "mail-scan":
         jobs.scan_mail(spark, args.input, args.output, user=args.user, month=args.month)
-    elif args.job in ("incident-ingest", "incident-versions", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest", "mail-load"):
+    elif args.job in ("incident-ingest", "incident-versions", "bar-ingest", "ngram-parse", "song-parse", "mail-ingest", "mail-load", "mail-index",
+                      "incident-reports", "next-week"):
         BATCH[args.job](spark, args.input, args.output, fmt=args.format)
     else:
         BATCH[args.job](spark, args.input, args.output)

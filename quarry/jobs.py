@@ -10,14 +10,16 @@ checkpoint folder they are given and resume from it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import bars as bar_plans
 from quarry.plans import forecasts, incidents, mail, ngrams, songs
+from quarry.plans.next_week import next_week_forecast
+from quarry.plans.reports import incident_reports
 from quarry.plans.snapshots import create_snapshot, upsert_snapshot, write_message_snapshot
 from quarry.plans.versions import VERSION_SCHEMA, incident_versions, merge_versions
+from quarry.plans.word_index import write_word_index
 from quarry.sources.bars import bar_rejects, read_trade_bars, type_bars
 from quarry.sources.incidents import (
     INCIDENT_TYPED_SCHEMA,
@@ -32,7 +34,7 @@ from quarry.sources.ngrams import ngram_rejects, parse_ngrams, read_ngram_lines
 from quarry.sources.sinks import write_csv, write_delimited, write_report, write_sorted_buckets, write_table
 from quarry.sources.songs import parse_songs, read_song_lines, song_rejects
 from quarry.sources.text import read_numbered_lines
-from quarry.streaming import bar_stream, incident_stream, mail_stream
+from quarry.streaming import arrest_notices, bar_stream, incident_stream, mail_stream
 
 
 def ingest_incidents(spark: SparkSession, feed_path: str, output: str, fmt: str = "parquet") -> None:
@@ -102,6 +104,11 @@ def ingest_mail(spark: SparkSession, files_path: str, output: str, fmt: str = "p
     write_table(mail_rejects(files), f"{output}/rejects")
 
 
+def index_mail(spark: SparkSession, files_path: str, output: str, fmt: str = "parquet") -> None:
+    """Search index over the words of the latest accepted copy of each message."""
+    write_word_index(ingest_messages(_mail(spark, files_path, fmt), ["body"]), output)
+
+
 def scan_mail(spark: SparkSession, table: str, output: str, user: str | None = None,
               month: str | None = None) -> DataFrame:
     """Filtered scan of a stored message table (month prunes partitions, user is pushed
@@ -120,21 +127,14 @@ def load_mail_snapshot(spark: SparkSession, files_path: str, output: str, fmt: s
     create_snapshot(_mail(spark, files_path, fmt), output)
 
 
-def write_incident_reports(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Ranked and profile reports as CSV with a header. The current rows (four columns)
-    are derived once and kept for the four reports."""
-    current = current_incidents(incidents.feed_at(spark, data_dir), ["event_time", "year", "block", "beat"])
-    current = current.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        neighbors = incidents.neighbors_at(spark, data_dir)
-        write_report({
-            "monthly_profile": incidents.monthly_incident_profile(current).coalesce(1).orderBy("month"),
-            "top_blocks": incidents.top_blocks(current).coalesce(1),
-            "correlated_beats": incidents.correlated_beats(current).coalesce(1),
-            "correlated_adjacent_beats": incidents.correlated_adjacent_beats(current, neighbors).coalesce(1),
-        }, output)
-    finally:
-        current.unpersist()
+def write_incident_reports(spark: SparkSession, data_dir: str, output: str, fmt: str = "parquet") -> None:
+    """Every incident report as CSV with a header, in a folder of its own, from one load of ``incident_feed`` (a Parquet table, or for 'csv' an
+    export with a header)."""
+    feed = read_incident_feed(spark, f"{data_dir}/incident_feed.{fmt}", fmt)
+    reports = incident_reports(feed, incidents.neighbors_at(spark, data_dir))
+    in_order = {"monthly_incident_profile": "month", "arrests_by_hour": "hour", "arrests_by_weekday": "day_of_week", "arrests_by_month": "month"}
+    write_report({name: table.coalesce(1).orderBy(in_order[name]) if name in in_order else table.coalesce(1)
+                  for name, table in reports.items()}, output)
 
 
 def write_ngram_reports(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -174,6 +174,11 @@ def write_weekly_predictions(spark: SparkSession, feed_path: str, output: str) -
         write_csv(fc.report().coalesce(1), f"{output}/report")
 
 
+def write_next_week(spark: SparkSession, feed_path: str, output: str, fmt: str = "parquet") -> None:
+    """Forecast of the coming week for every beat."""
+    write_table(next_week_forecast(current_incidents(read_incident_feed(spark, feed_path, fmt), incidents.PANEL_COLUMNS)), output)
+
+
 def stream_incidents(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
                      files_per_batch: int | None = None) -> None:
     """Run the three incident streams to the end of the available input."""
@@ -185,6 +190,11 @@ def stream_incidents(spark: SparkSession, feed_path: str, output: str, checkpoin
                                                files_per_batch)
 
 
+def stream_arrest_notices(spark: SparkSession, feed_path: str, output: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Keep the arrest notices up to date with new feed files until the job is stopped; it then resumes where it stopped."""
+    arrest_notices.start_arrest_notices(spark, feed_path, output, checkpoint, files_per_batch).awaitTermination()
+
+
 def stream_bars(spark: SparkSession, bars_path: str, output: str, checkpoint: str,
                 files_per_batch: int | None = None) -> None:
     bar_stream.run_bar_summary_stream(spark, bars_path, output, checkpoint, files_per_batch)

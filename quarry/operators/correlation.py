@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 
 def collect_series(counts: DataFrame, key: str, period: str, value: str,
                    periods_name: str = "periods", values_name: str = "values") -> DataFrame:
@@ -55,13 +57,16 @@ def series_correlation(a_periods: Column, a_values: Column, b_periods: Column,
 def entity_pairs(entities: DataFrame, key: str, blocks: int | None = None) -> DataFrame:
     """Every unordered pair of distinct entities once, as ``a_<col>``/``b_<col>`` with a.key < b.key.
 
-    Entities are hashed into ``blocks`` groups (by default as many as keep a group at about 64 entities, 16 at least); each pair of groups (i <= j) is one
+    Entities are hashed into ``blocks`` groups (by default as many as keep a group at about 64 entities); each pair of groups (i <= j) is one
     join key, so the pair work is spread over blocks*(blocks+1)/2 tasks by an
     equi-join instead of a cartesian product. The output is quadratic in the
     number of entities by definition; entities are one row each (pre-aggregated).
     """
     cols = entities.columns
-    blocks = blocks or max(16, entities.count() // 64)
+    if blocks is None:
+        ensure_checkpoint_dir(entities.sparkSession)
+        entities = entities.checkpoint()
+        blocks = max(4, entities.count() // 64)
     blk = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
     base = entities.withColumn("_blk", blk)
     left = base.withColumn("_j", F.explode(F.sequence(F.col("_blk"), F.lit(blocks - 1)))) \
@@ -84,7 +89,7 @@ def normalized_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def pair_correlation(series: DataFrame, key: str, pairs: DataFrame | None = None,
-                     blocks: int = 16) -> DataFrame:
+                     blocks: int | None = None) -> DataFrame:
     """Correlation for pairs of entities from their series (``periods``, ``values``).
 
     Without ``pairs`` every pair of entities is scored (see ``entity_pairs``);

@@ -404,7 +404,7 @@ def beat_year_matrix_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beat_pair_correlation(current: DataFrame, years: tuple[int, int] = CORRELATION_YEARS,
-                          blocks: int = 16) -> DataFrame:
+                          blocks: int | None = None) -> DataFrame:
     """Pearson r of yearly counts for every pair of beats (beat_a < beat_b), over shared years."""
     return pair_correlation(beat_series(current, years), "beat", blocks=blocks)
 

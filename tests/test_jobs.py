@@ -5,9 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quarry import jobs
+from quarry.plans import incidents, reports
 from quarry.sources.incidents import incident_rejects
 from quarry.sources.tables import table_path
 from tests.conftest import normalize
@@ -135,8 +138,26 @@ def test_incident_reports(spark, sf0001, scratch):
     jobs.write_incident_reports(spark, sf0001, f"{scratch}/reports")
     top = spark.read.option("header", "true").csv(f"{scratch}/reports/top_blocks")
     assert top.columns == ["block", "n"] and 0 < top.count() <= 10
-    months = [r["month"] for r in spark.read.option("header", "true").csv(f"{scratch}/reports/monthly_profile").collect()]
-    assert months == sorted(months)
+    months = [r["month"] for r in spark.read.option("header", "true").csv(f"{scratch}/reports/monthly_incident_profile").collect()]
+    assert months == sorted(months) and len(os.listdir(f"{scratch}/reports")) == 8
+
+
+def test_reports_from_a_csv_export_equal_the_single_queries(spark, sf0001, scratch):
+    spark.read.parquet(table_path(sf0001, "incident_feed")).coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch}/incident_feed.csv")
+    spark.read.parquet(table_path(sf0001, "beat_neighbors")).write.parquet(f"{scratch}/beat_neighbors.parquet")
+    jobs.write_incident_reports(spark, scratch, f"{scratch}/reports", "csv")
+    rows = reports.incident_reports_at(spark, sf0001).collect()
+    for name in ("monthly_incident_profile", "top_blocks", "correlated_beats", "correlated_adjacent_beats", "district_period_ttest",
+                 "arrests_by_hour", "arrests_by_weekday", "arrests_by_month"):
+        single = getattr(incidents, f"{name}_at")(spark, sf0001).collect()
+        if name == "district_period_ttest":
+            wanted = {(item, ""): value for item, value in single[0].asDict().items()}
+        else:
+            wanted = {(str(r[0]), r["beat_b"] if "beat_b" in r else ""): r[-1] for r in single}
+        got = {(r["item"], r["item_b"]): r["value"] for r in rows if r["report"] == name}
+        assert got == pytest.approx(wanted) and got
+        written = spark.read.option("header", True).csv(f"{scratch}/reports/{name}")
+        assert written.columns == list(single[0].asDict()) and written.count() == len(single)
 
 
 def test_text_sink_round_trip(spark, sf001, scratch):

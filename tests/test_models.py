@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.models import forest_pipeline, is_test_row
+from quarry.operators.models import forest_pipeline, is_test_row, mape
 from quarry.plans import bars, forecasts, incidents
 
 
@@ -57,6 +57,12 @@ def test_backtest_folds_and_summary(spark, sf001):
     assert s["avg_mape"] == pytest.approx(sum(mapes) / len(mapes))
 
 
+def test_percentage_error_leaves_out_zero_labels(spark):
+    scored = spark.createDataFrame([(10, 8.0), (-4, -5.0), (0, 3.0), (None, 1.0)], "label int, prediction double")
+    assert scored.agg(mape("label")).first()[0] == pytest.approx((20 + 25) / 2)
+    assert scored.where("label = 0").agg(mape("label")).first()[0] is None
+
+
 def test_fold_rows_match_feature_months(spark, sf001):
     feats = bars.bar_block_features_at(spark, sf001)
     folds = bars.walk_forward_folds_at(spark, sf001)
