@@ -2,12 +2,13 @@
 
 Every window of a document that is as long as an item gets a SimHash fingerprint of its
 words. The window leaves out as many words at either end of the item as a similar passage
-may differ in there; an item so long that a similar passage may differ inside it gets several
+may lack there; an item so long that a similar passage may differ inside it gets several
 windows, of which one is untouched. Lengths are rounded down to a few window widths. A fingerprint is cut into
 blocks, one more than the Hamming radius, so a window within the radius agrees with the
-item on at least one whole block; a table for each block finds those windows. Around each
-of them the item is compared exactly: the similarity is the weighted Jaccard similarity of
-word shingles, each weighted by how often it occurs.
+item on at least one whole block; a table for each block lists the items with each value, so
+the work follows the matches, not the number of items. Around each window found, the item is
+compared exactly with runs of about its length: the similarity is the weighted Jaccard
+similarity of word shingles, each weighted by how often it occurs.
 
 Words are lower-cased. Items without words are never found, NULL texts hold none.
 Items are searched for in blocks of bounded size, each in its own pass over the documents.
@@ -30,6 +31,7 @@ from quarry.sources.tables import table_path
 WIDEST = 120
 ITEM_BLOCK = 20_000
 TEXT_SLICE = 2 << 20
+PAIRS = 1 << 20  # fingerprints compared at a time
 
 
 def window_width(words: int) -> int:
@@ -43,9 +45,12 @@ def window_width(words: int) -> int:
 
 def item_windows(words: int, n: int, similarity: float) -> tuple[int, list[int]]:
     """(width, places) of the windows that stand for an item of so many words."""
-    # replacing k of s shingles leaves a similarity of (s - k) / (s + k); a changed word replaces n of them, or fewer at an end
-    replaced = int(max(words - n + 1, 1) * (1 - similarity) / (1 + similarity))
-    margin, parts = min(n - 1, replaced), replaced // n + 1
+    # what a similar run may lack and have besides, counted in shingles: (s - lacking) / (s + besides) is the similarity
+    spare = max(words - n + 1, 1) * (1 - similarity) + 1e-9
+    margin = int(spare)  # words that may be cut off at an end
+    # two changed words where windows meet break both; one added word breaks one
+    twice, rest = divmod(spare, (n + 1) * (1 + similarity))
+    parts = 2 * int(twice) + (rest >= n - 1 + similarity * n) + 1
     room = (words - 2 * margin) // parts
     width = window_width(room)
     return width, [margin + i * room + (room - width) // 2 for i in range(parts)]
@@ -87,36 +92,62 @@ class ItemIndex:
         for width, rows in sorted(by_width.items()):
             prints = np.array([r[0] for r in rows], dtype=np.uint64)
             tables = []
-            for low, high in zip(self.cuts, self.cuts[1:]):
-                table = np.zeros(1 << (high - low), dtype=bool)
-                table[self._block(prints, low, high)] = True
-                tables.append(table)
+            for low, high in zip(self.cuts, self.cuts[1:]):  # the fingerprints by their block, and where each block's begin
+                own = self._block(prints, low, high)
+                tables.append((np.argsort(own, kind="stable"), np.searchsorted(np.sort(own), np.arange((1 << (high - low)) + 1))))
             self.widths.append((width, prints, np.array([r[1:] for r in rows]), tables))
 
     @staticmethod
     def _block(prints: np.ndarray, low: int, high: int) -> np.ndarray:
         return ((prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)).astype(np.int64)
 
+    def _hits(self, windows: np.ndarray, prints: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Distinct (window, fingerprint) numbers within the radius. A window meets only fingerprints that share a block with it."""
+        hits = [np.zeros((0, 2), dtype=np.int64)]
+        for low, high, (order, begins) in zip(self.cuts, self.cuts[1:], tables):
+            block = self._block(windows, low, high)
+            many = begins[block + 1] - begins[block]
+            met = np.flatnonzero(many)
+            for some in np.split(met, np.flatnonzero(np.diff(np.cumsum(many[met]) // PAIRS)) + 1):
+                n = many[some]
+                w = np.repeat(some, n)
+                p = order[np.arange(len(w)) + np.repeat(begins[block[some]] - np.cumsum(n) + n, n)]
+                near = np.bitwise_count(windows[w] ^ prints[p]) <= self.radius
+                hits.append(np.column_stack([w[near], p[near]]))
+        return np.unique(np.concatenate(hits), axis=0)
+
+    def _best_run(self, own: np.ndarray, text: np.ndarray, first: int) -> tuple[float, int]:
+        """(similarity, first word) of the run most like the item ``own`` that begins near ``first``. Words may be missing or
+        added, so the run's end is moved as far as the least similarity allows, then its beginning."""
+        reach = int(len(own) * (1 / self.similarity - 1))
+        begin, end = max(first, 0), min(first + len(own), len(text))
+        best = weighted_similarity(own, text[begin:end], self.n) if begin < end else 0.0
+        if best == 1:
+            return best, begin
+        for stop in range(max(first + len(own) - reach, begin + 1), min(first + len(own) + reach, len(text)) + 1):
+            if (alike := weighted_similarity(own, text[begin:stop], self.n)) > best:
+                best, end = alike, stop
+        for start in range(max(first - reach, 0), min(first + reach + 1, end)):
+            if (alike := weighted_similarity(own, text[start:end], self.n)) > best:
+                best, begin = alike, start
+        return best, begin
+
     def search(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """{(text number, item number): (similarity, first word)} over texts given by their words in a row."""
         found: dict[tuple[int, int], tuple[float, int]] = {}
+        tried: set[tuple[int, int, int]] = set()
         ends = np.cumsum(counts)
         for width, prints, owners, tables in self.widths:
-            windows = window_fingerprints(words, width)
-            near = np.zeros(len(windows), dtype=bool)
-            for low, high, table in zip(self.cuts, self.cuts[1:], tables):
-                near |= table[self._block(windows, low, high)]
-            for some in np.array_split(at := np.flatnonzero(near), len(at) * len(prints) // 2_000_000 + 1):
-                w, p = np.nonzero(np.bitwise_count(windows[some][:, None] ^ prints[None, :]) <= self.radius)
-                for at, (k, shift) in zip(some[w].tolist(), owners[p].tolist()):
-                    text = int(np.searchsorted(ends, at, side="right"))
-                    own = self.items[k][1]
-                    first = max(at - shift, int(ends[text] - counts[text]))
-                    last = min(at - shift + len(own), int(ends[text]))
-                    if found.get((text, k), (0,))[0] < 1 and last > first:
-                        alike = weighted_similarity(own, words[first:last], self.n)
-                        if alike >= max(self.similarity, found.get((text, k), (0,))[0]):
-                            found[text, k] = (alike, first - int(ends[text] - counts[text]))
+            hits = self._hits(window_fingerprints(words, width), prints, tables)
+            for at, (k, shift) in zip(hits[:, 0].tolist(), owners[hits[:, 1]].tolist()):
+                text = int(np.searchsorted(ends, at, side="right"))
+                begin = int(ends[text] - counts[text])
+                place = (text, k, at - shift)
+                if found.get((text, k), (0,))[0] < 1 and place not in tried:
+                    tried.add(place)
+                    alike, first = self._best_run(self.items[k][1], words[begin:ends[text]], at - shift - begin)
+                    if alike >= self.similarity and alike > found.get((text, k), (0,))[0]:
+                        found[text, k] = (alike, first)
         return found
 
 

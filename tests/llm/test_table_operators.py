@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarry.llm.decontamination import find_items
+from quarry.llm.decontamination import ItemIndex, find_items, weighted_similarity
 from quarry.llm.ngram_join import TEXT_SLICE, link_documents
 from quarry.llm.packing import _PartIds, pack_documents, plan_sequences
 from quarry.llm.preferences import CLOSE, OPEN, format_preferences
 from quarry.llm.sharding import copy_key, shard_rows
+from quarry.llm.words import word_hashes
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, family long"  # the last name clashes with a working column
@@ -125,6 +126,26 @@ def test_benchmark_items_in_documents(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got if r["item_id"] in long} == {x for x in held if x[1] in long}
 
 
+def test_edited_items_equal_a_search_of_all_runs():
+    """Words of made-up items are changed, dropped and added; every run of a text is compared with the item."""
+    rng = random.Random(4)
+    words = [f"v{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(20, 70)))) for i in range(250)]
+    index, found, near = ItemIndex(items, 5, 0.8, 3), 0, 0
+    for i, item in items:
+        own = item.split()
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(own))
+            own[at:at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(2))
+        text = " ".join(rng.choices(words, k=15) + own + rng.choices(words, k=15))
+        run, goal = word_hashes([text.encode()])[0], word_hashes([item.encode()])[0]
+        best = max(weighted_similarity(goal, run[a:b], 5) for a in range(12, 28) for b in range(len(run) - 27, len(run) - 11))
+        got = index.search(run, np.array([len(run)]))
+        assert set(got) <= {(0, i)} and (best >= 0.8 or not got)
+        near, found = near + (best >= 0.8), found + bool(got)
+    assert near > 60 and found >= 0.98 * near
+
+
 def test_shared_turns_are_rendered_once(spark):
     rows = [(1, side, 0, "user", "hi") for side in (True, False)]
     rows += [(1, True, 1, "assistant", "good"), (1, False, 1, "assistant", "bad"), (1, False, 2, "user", None), (2, True, 0, "user", "x")]
