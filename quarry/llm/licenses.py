@@ -1,11 +1,11 @@
 """Find licence notices in the paragraphs of documents and name their licence family.
 
 A softmax regression over hashed words and word pairs scores every paragraph (line) for
-each family and for "no known licence". It learns from the public notice texts below,
-from damaged copies of them, and from a bounded sample of paragraphs of the corpus that
-resemble no notice. The least probability that a family needs is set on set-aside
-paragraphs without a licence. A prediction counts only if the paragraph also shares most
-of its word pairs with a notice of that family.
+each family and for "no known licence". It learns from the usual names of the licences in
+the usual phrases, from damaged copies of their openings, and from a bounded sample of
+paragraphs of the corpus that resemble no notice. Its probabilities are calibrated on rows
+set aside, so a paragraph counts as a notice when a licence is more likely than none, and
+when it also shares most of its word pairs with a name or notice of the family found.
 
 NULL, empty and blank texts have no notices.
 """
@@ -24,38 +24,58 @@ from pyspark.sql import functions as F
 from quarry.llm.words import mix, slices, word_hashes
 from quarry.sources.tables import table_path
 
-#: Usual short notices of each licence family, and the opening of its text where that is customary.
-NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+#: Names of each licence family as notices write them. The first is its SPDX identifier.
+NAMES = {
+    "MIT": ["MIT", "the MIT License", "the MIT license (MIT)", "the Expat License"],
+    "Apache-2.0": ["Apache-2.0", "the Apache License, Version 2.0", "the Apache 2.0 license", "Apache License 2.0"],
+    "GPL": ["GPL-3.0-or-later", "GPL-2.0-only", "the GNU General Public License, version 3", "the GNU General Public License, version 2 or later",
+            "the GNU GPL v3", "the GPLv3"],
+    "LGPL": ["LGPL-2.1-or-later", "LGPL-3.0-only", "the GNU Lesser General Public License, version 3",
+             "the GNU Lesser General Public License, version 2.1", "the GNU LGPL v3", "the LGPLv3"],
+    "AGPL": ["AGPL-3.0-or-later", "the GNU Affero General Public License, version 3", "the GNU AGPL v3", "the AGPLv3"],
+    "BSD": ["BSD-3-Clause", "BSD-2-Clause", "the BSD 3-Clause License", "the BSD 2-Clause License", "the BSD license"],
+    "MPL-2.0": ["MPL-2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License, v. 2.0", "the MPL 2.0"],
+    "ISC": ["ISC", "the ISC License", "the ISC license (ISC)"],
+    "EPL-2.0": ["EPL-2.0", "the Eclipse Public License, version 2.0", "the Eclipse Public License v2.0"],
+    "Unlicense": ["Unlicense", "the Unlicense"],
+    "CC-BY": ["CC-BY-4.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License",
+              "the Creative Commons Attribution License"],
+    "CC-BY-SA": ["CC-BY-SA-4.0", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License",
+                 "the Creative Commons Attribution-ShareAlike License"],
+    "CC-BY-NC": ["CC-BY-NC-4.0", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License",
+                 "the Creative Commons Attribution-NonCommercial License"],
+    "CC0": ["CC0-1.0", "CC0 1.0", "the Creative Commons Zero license", "the CC0 1.0 Universal Public Domain Dedication"],
+}
+#: Ways in which notices bring up a licence.
+PHRASES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This project is licensed under the terms of {}.",
+           "Distributed under {}.", "Text is available under {}.", "The source code is made available under {}; see the LICENSE file.",
+           "SPDX-License-Identifier: {}", "License: {}"]
+#: Openings of the licence texts and of the notices that they recommend.
+OPENINGS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.",
-            "Licensed under the GNU General Public License, version 2 or later.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 3.",
-             "Licensed under the GNU Lesser General Public License, version 2.1."],
-    "AGPL": ["Licensed under the GNU Affero General Public License, version 3."],
-    "BSD": ["Released under the BSD 3-Clause License.", "Licensed under the BSD 2-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation"],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "Licensed under the Mozilla Public License, version 2.0."],
-    "CC-BY": ["Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related "
-            "rights to this work."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 #: Sentences in the same words that name no family.
 OTHER_NOTICES = ["All rights reserved.", "Licensed under a commercial license.", "This work is licensed to the public.",
-                 "Released under the terms of our agreement.", "See the license for details.", "Licensed under the Example License."]
+                 "Released under the terms of our agreement.", "See the license for details.", "Licensed under the Example License.",
+                 "The new license was released by the public office.", "This program is free of charge for members.",
+                 "License: unknown", "The text is available in the library.", "SPDX-License-Identifier: LicenseRef-Proprietary"]
 
 BUCKETS = 1 << 13
 TEXT_SLICE = 2 << 20
@@ -81,6 +101,11 @@ class Paragraphs:
         at, n = self.starts[i], self.counts[i]
         return set((self.pairs[at:at + n - 1] if n > 1 else self.words[at:at + 1]).tolist())
 
+    def joint(self, i: int) -> set[int]:
+        """The word pair where a line meets the next."""
+        at = self.starts[i + 1]
+        return set(mix(self.words[at - 1:at] * np.uint64(3) + self.words[at:at + 1]).tolist())
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """For each line, the weights of its words and pairs, divided by the root of its length. Bucket 0 is no pair."""
         if not len(self.counts):
@@ -101,57 +126,117 @@ class Finding(NamedTuple):
     similarity: float
 
 
-class LicenseModel:
-    """Fitted on ``NOTICES`` and on paragraphs (bytes) that hold no notice, or hardly any."""
+def notices(phrases: Sequence[str] = PHRASES) -> list[tuple[str, str, int]]:
+    """(family, notice, number of the phrase) for every name of a family in every phrase, and for the openings (-1)."""
+    named = [(f, phrase.format(name), i) for f, names in NAMES.items() for name in names for i, phrase in enumerate(phrases)]
+    return named + [(f, text, -1) for f, texts in OPENINGS.items() for text in texts]
 
-    def __init__(self, corpus: Sequence[bytes], confirm: float = 0.7, copies: int = 12, steps: int = 200, rate: float = 0.5):
-        self.families, self.confirm = sorted(NOTICES), confirm
-        templates = [(f, n.lower().encode()) for f in self.families for n in NOTICES[f]]
-        shapes = Paragraphs([t for _, t in templates])
-        self.templates = {f: [shapes.pair_set(i) for i, (g, _) in enumerate(templates) if g == f] for f in self.families}
+
+class LicenseModel:
+    """Fitted on notices in some ``phrases`` and on paragraphs (bytes) that hold no notice, or hardly any."""
+
+    def __init__(self, corpus: Sequence[bytes], confirm: float = 0.7, phrases: Sequence[str] = PHRASES, steps: int = 150,
+                 rate: float = 0.5):
+        self.families, self.confirm = sorted(NAMES), confirm
+        known = [(f, text.lower().encode(), i) for f, text, i in notices(phrases)]
+        compared = [(f, name.lower().encode()) for f in self.families for name in NAMES[f] if len(_words(name)) > 1]
+        compared += [(f, phrase.format(name).lower().encode()) for f in self.families for name in NAMES[f] if len(_words(name)) == 1
+                     for phrase in ("under {}", "license {}", "identifier {}", "of {}")]
+        compared += [(f, text) for f, text, i in known if i < 0]
+        shapes = Paragraphs([t for _, t in compared])
+        self.templates = {f: [shapes.pair_set(i) for i, (g, _) in enumerate(compared) if g == f] for f in self.families}
         rng = np.random.default_rng(11)
-        rows, labels = [t for _, t in templates], [self.families.index(f) for f, _ in templates]
-        for f, notice in templates:  # copies with some words missing
-            words = np.array(notice.split())
-            for _ in range(copies):
-                rows.append(b" ".join(words[rng.random(len(words)) > 0.12]))
-                labels.append(self.families.index(f))
+        rows, labels = [t for _, t, _ in known], [self.families.index(f) for f, _, _ in known]
+        for f, text in [(f, t.lower().encode()) for f, texts in OPENINGS.items() for t in texts] * 12:  # copies with words missing
+            words = np.array(text.split())
+            rows.append(b" ".join(words[rng.random(len(words)) > 0.12]))
+            labels.append(self.families.index(f))
         plain = Paragraphs([x.lower() for x in corpus])
-        known = [max(self.similarity(plain.pair_set(i), f) for f in self.families) > 0.4 for i in range(len(plain.counts))]
-        keep = np.flatnonzero(~np.isin(np.arange(len(corpus)), plain.text[known]))
-        held, used = keep[keep % 4 == 3], keep[keep % 4 != 3]
-        other = [corpus[i].lower().replace(b"\n", b" ") for i in used] + [x.lower().encode() for x in OTHER_NOTICES] * copies
-        train = Paragraphs(rows + other)
-        goal = np.eye(len(self.families) + 1, dtype=np.float32)[np.array(labels + [len(self.families)] * len(other))[train.text]]
-        x = np.zeros((len(train.counts), BUCKETS), dtype=np.float32)
-        row = np.repeat(np.arange(len(train.counts)), train.counts)
-        np.add.at(x, (row, _bucket(train.words)), 1)
-        np.add.at(x, (row[train.pairs > 0], _bucket(train.pairs[train.pairs > 0])), 1)
-        x /= np.sqrt(train.counts)[:, None]
-        share = goal / goal.sum(axis=0)  # every class counts the same
-        weight = share.sum(axis=1, keepdims=True) / goal.shape[1]
-        self.weights, speed = np.zeros((BUCKETS, goal.shape[1]), dtype=np.float32), 0
-        for _ in range(steps):
-            speed = 0.9 * speed + rate * (x.T @ ((goal - _softmax(x @ self.weights)) * weight) - 1e-5 * self.weights)
-            self.weights = self.weights + speed
-        unlicensed = _softmax(Paragraphs([corpus[i].lower() for i in held]).sums(self.weights))[:, :-1]
-        self.least = float(np.clip(np.quantile(unlicensed.max(axis=1), 0.999), 0.5, 0.9)) if len(unlicensed) else 0.5
+        alike = [max(self.similarity(plain.pair_set(i), f) for f in self.families) > 0.4 for i in range(len(plain.counts))]
+        none = [corpus[i].lower().replace(b"\n", b" ") for i in np.setdiff1d(np.arange(len(corpus)), plain.text[alike])]
+        none += [x.lower().encode() for x in OTHER_NOTICES] * 12
+        texts = Paragraphs(rows + none)
+        label = np.array(labels + [len(self.families)] * len(none))[texts.text]
+        x = np.zeros((len(texts.counts), BUCKETS), dtype=np.float32)
+        row = np.repeat(np.arange(len(texts.counts)), texts.counts)
+        np.add.at(x, (row, _bucket(texts.words)), 1)
+        np.add.at(x, (row[texts.pairs > 0], _bucket(texts.pairs[texts.pairs > 0])), 1)
+        x /= np.sqrt(texts.counts)[:, None]
+        goal = np.eye(len(self.families) + 1, dtype=np.float32)[label]
+        weight = (goal / np.maximum(goal.sum(axis=0), 1)).sum(axis=1, keepdims=True) / goal.shape[1]  # every class counts the same
+        aside = rng.random(len(x)) < 0.2
+        aside[:len(known)] = [i % 3 == 1 for _, _, i in known]  # whole phrases, since new notices are worded anew
+        weights = _fit(x[~aside], goal[~aside], weight[~aside], steps, rate)
+        self.scale = self._calibrate(x[aside] @ weights, label[aside])
+        self.weights = _fit(x, goal, weight, steps, rate)
+
+    def _calibrate(self, scores: np.ndarray, label: np.ndarray) -> float:
+        """The factor for all scores (temperature) under which the classes of rows set aside are most likely. Rows with and
+        without a licence weigh the same."""
+        if not len(label):
+            return 1.0
+        none = label == len(self.families)
+        weight = np.where(none, 1 / max(none.sum(), 1), 1 / max((~none).sum(), 1))
+        right = np.arange(len(label)), label
+        return max(np.geomspace(0.25, 16, 25).tolist(), key=lambda f: float(weight @ np.log(_softmax(scores * f)[right] + 1e-12)))
+
+    def chances(self, sums: np.ndarray) -> np.ndarray:
+        """Calibrated probability of each family, and last of no known licence."""
+        return _softmax(sums * self.scale)
 
     def similarity(self, pairs: set[int], family: str) -> float:
-        """Largest share of word pairs that a paragraph has in common with a notice (of the shorter of the two)."""
+        """Largest share of word pairs that a paragraph has in common with a name or notice (of the shorter of the two)."""
         return max(len(pairs & t) / min(len(pairs), len(t)) if len(pairs) * 3 >= len(t) else 0 for t in self.templates[family])
 
     def find(self, texts: Sequence[bytes | None]) -> list[Finding]:
-        """Notices in texts given in lower case."""
+        """Notices in texts given in lower case. A notice is a line, or two neighbouring lines that name a licence only together;
+        lines of one family that touch are one notice, named by its first line."""
         lines = Paragraphs(texts)
-        chance = _softmax(lines.sums(self.weights))[:, :-1]
-        found = []
-        for i in np.flatnonzero(chance.max(axis=1, initial=0) >= self.least):
-            family = self.families[int(chance[i].argmax())]
-            alike = self.similarity(lines.pair_set(i), family)
-            if alike >= self.confirm:
-                found.append(Finding(int(lines.text[i]), int(lines.line[i]), family, float(chance[i].max()), alike))
-        return found
+        sums = lines.sums(self.weights)
+        found: dict[int, tuple[int, str, float, float]] = {}  # first row: last row, family, probability, similarity
+
+        def keep(rows: np.ndarray, chance: np.ndarray, size: int) -> None:
+            for i, own in zip(rows.tolist(), chance):
+                family = self.families[int(own[:-1].argmax())]
+                alike = self.similarity(set().union(*(lines.pair_set(i + k) for k in range(size)), lines.joint(i) if size > 1 else ()), family)
+                if alike >= self.confirm:
+                    found[i] = (i + size - 1, family, float(own[:-1].max()), alike)
+
+        chance = self.chances(sums)
+        likely = np.flatnonzero(chance[:, -1] < 0.5)
+        keep(likely, chance[likely], 1)
+        free = np.ones(len(sums), dtype=bool)
+        free[list(found)] = False
+        first = np.flatnonzero(free[:-1] & free[1:] & (lines.text[:-1] == lines.text[1:]) & (lines.line[:-1] + 1 == lines.line[1:]))
+        root = np.sqrt(lines.counts)[:, None]
+        both = (sums[first] * root[first] + sums[first + 1] * root[first + 1]) / np.sqrt(lines.counts[first] + lines.counts[first + 1])[:, None]
+        chance = self.chances(both)
+        likely = np.flatnonzero(chance[:, -1] < 0.5)
+        keep(first[likely], chance[likely], 2)
+
+        out: list[Finding] = []
+        last = -2
+        for i, (end, family, likelihood, alike) in sorted(found.items()):
+            touches = out and out[-1].text == lines.text[i] and out[-1].family == family and lines.line[i] <= lines.line[last] + 1
+            if not touches:
+                out.append(Finding(int(lines.text[i]), int(lines.line[i]), family, likelihood, alike))
+            elif likelihood > out[-1].probability:
+                out[-1] = out[-1]._replace(probability=likelihood, similarity=alike)
+            last = max(end, last)
+        return out
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(_PLAIN).split()
+
+
+def _fit(x: np.ndarray, goal: np.ndarray, weight: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """Weights of a softmax regression, by gradient steps with momentum."""
+    weights, speed = np.zeros((x.shape[1], goal.shape[1]), dtype=np.float32), 0
+    for _ in range(steps):
+        speed = 0.9 * speed + rate * (x.T @ ((goal - _softmax(x @ weights)) * weight) - 1e-5 * weights)
+        weights = weights + speed
+    return weights
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from quarry.llm.fingerprints import compare_with_next, fingerprints, near_fingerprints
 from quarry.llm.language_id import codewords, fit_languages, predict_languages
-from quarry.llm.licenses import LicenseModel, find_licenses
+from quarry.llm.licenses import NAMES, OPENINGS, PHRASES, LicenseModel, find_licenses
 from quarry.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from quarry.llm.token_counts import TokenCounter, token_counts
 from quarry.llm.words import shingle_sets, word_hashes
@@ -148,6 +149,26 @@ def test_licence_notices_and_look_alikes(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [(1, 1, "MIT"), (1, 3, "Apache-2.0")]
 
 
+def test_licence_notices_in_phrases_never_seen():
+    corpus = [f"word{i} and text{i} about nothing in particular".encode() for i in range(400)]
+    right = every = 0
+    for phrase in PHRASES[::4]:
+        model = LicenseModel(corpus, phrases=[p for p in PHRASES if p != phrase])
+        for family, names in NAMES.items():
+            for name in names:
+                every += 1
+                right += [f.family for f in model.find([phrase.format(name).lower().encode()])] == [family]
+    assert right >= 0.9 * every
+
+
+def test_wrapped_licence_notices_count_once():
+    model = LicenseModel([f"word{i} and text{i} about nothing in particular".encode() for i in range(400)])
+    isc, mit = OPENINGS["ISC"][0].lower(), "spdx-license-identifier: mit"
+    for width in (50, 70, 90):
+        text = "\n".join(["some words", *textwrap.wrap(isc, width), "other words", mit, "more words", mit])
+        assert [f.family for f in model.find([text.encode()])] == ["ISC", "MIT", "MIT"]
+
+
 @pytest.mark.parametrize("pattern", ["a(b", "a\\d", "^a"])
 def test_unsupported_patterns_are_refused(pattern):
     from quarry.llm.automaton import compile_rules
