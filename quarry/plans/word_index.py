@@ -18,10 +18,23 @@ FOLDERS = 64
 INDEX_SCHEMA = "word string, row_key string, n bigint, folder int"
 
 
-def word_index(messages: DataFrame) -> DataFrame:
-    """(word, row_key, n) for the words of each ``body``: runs of letters, combining marks and decimal digits, in lower case."""
-    words = F.regexp_extract_all("body", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
-    return messages.select("row_key", F.explode(words).alias("word")).groupBy(F.lower("word").alias("word"), "row_key").agg(F.count("*").alias("n"))
+def _word_counts(body: str) -> Column:
+    """Array of (word, n) for the words of a text: they are sorted, and each run of equal ones is counted by its ends."""
+    words = F.transform(F.regexp_extract_all(body, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)
+
+    def runs(words: Column) -> Column:
+        last = F.filter(F.transform(words, lambda w, i: F.when(~F.get(words, i + 1).eqNullSafe(w), i)), F.isnotnull)
+        return F.transform(F.array(last), lambda last: F.transform(last, lambda at, k: F.struct(
+            F.get(words, at).alias("word"), (at - F.coalesce(F.get(last, k - 1), F.lit(-1))).cast("bigint").alias("n"))))
+
+    return F.flatten(F.flatten(F.transform(F.array(F.sort_array(words)), runs)))
+
+
+def word_index(messages: DataFrame, keyed: bool = False) -> DataFrame:
+    """(word, row_key, n) for the words of each ``body``: runs of letters, combining marks and decimal digits, in lower case.
+    Each body is counted on its own. With ``keyed``, no two messages have the same ``row_key``, and no counts need to be added up."""
+    counts = messages.select("row_key", F.inline(_word_counts("body"))).select("word", "row_key", "n")
+    return counts if keyed else counts.groupBy("word", "row_key").agg(F.sum("n").alias("n"))
 
 
 def _folder(word: Column) -> Column:
@@ -41,7 +54,7 @@ def search_index(spark: SparkSession, path: str, word: str) -> DataFrame:
 
 
 def mail_word_index_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_index(ingest_messages(read_mail_files(spark, table_path(data_dir, "mail_files")), ["body"]))
+    return word_index(ingest_messages(read_mail_files(spark, table_path(data_dir, "mail_files")), ["body"]), keyed=True)
 
 
 MAIL_WORD_INDEX_SQL = rf"""

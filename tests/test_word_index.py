@@ -25,6 +25,17 @@ def test_words_of_a_body(spark):
     assert {r["word"]: r["n"] for r in got.collect()} == {"café": 2, "bar": 1, "7x": 1}
 
 
+def test_words_are_counted_message_by_message(spark):
+    rows = [("u/1", "b a B, a a"), ("u/2", "b"), ("u/3", None), ("u/4", "--"), (None, "a")]
+    messages = spark.createDataFrame(rows, "row_key string, body string")
+    got = word_index(messages, keyed=True)
+    want = {("a", "u/1", 3), ("b", "u/1", 2), ("b", "u/2", 1), ("a", None, 1)}
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    assert set(map(tuple, word_index(messages.union(messages)).collect())) == {(word, key, 2 * n) for word, key, n in want}
+
+
 def test_phrases_of_a_very_common_word(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "LEAST_HOT", 5)
     monkeypatch.setattr(hot_keys, "MOST_HOT", 10)
