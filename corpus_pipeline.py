@@ -19,6 +19,7 @@ from quarry.llm.language_id import UNKNOWN, fit_languages, language_of
 from quarry.llm.ngram_join import link_documents
 from quarry.llm.packing import pack_documents
 from quarry.llm.secret_scan import redact_secrets
+from quarry.operators.hot_keys import filter_by_key
 from quarry.session import work_dir
 from quarry.sources.tables import table_path
 
@@ -37,13 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group linked by four fifths of their 5-word shingles."""
     copies = link_documents(docs.select("doc_id", "text"), n=5, similarity=Fraction(4, 5)).where("component_id != doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return filter_by_key(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
     leaks = find_items(docs.select("doc_id", "text"), spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return filter_by_key(docs, leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

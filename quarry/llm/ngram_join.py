@@ -9,13 +9,14 @@ No link between different texts is lost, and no group of copies is expanded into
    differing blocks is at most the symmetric difference. Sets of similar size use more
    blocks than a linked pair can differ by, so linked sets agree on a whole block. Sizes
    are cut into bands; a set also joins the bands in which larger partners may be.
-3. Sets that agree on a block form families (connected components over a star for each
-   block; within a batch of documents, shared blocks are joined before the exchange). A parity sketch of a set has one bit flipped by each shingle, so the Hamming
-   distance of two sketches is also at most the symmetric difference. Sketches that are
-   too far apart split the families into smaller ones.
+3. Sets that share a block are compared by their sketches. A parity sketch of a set has one
+   bit flipped by each shingle, so the Hamming distance of two sketches is also at most the
+   symmetric difference. Blocks shared by the same sets are compared once. Sets whose
+   sketches are near enough form families (connected components). Blocks alone do not: unlike
+   texts share some by a common phrase, and chains of those would join most of a large table.
 4. The texts of a family meet and are compared exactly, unless already in one group.
 
-Families meet in tiles of bounded size: a large family is cut by set size and into parts,
+Sets meet in tiles of bounded size: a large block or family is cut by set size and into parts,
 and every two parts meet in a tile of their own. A tile gives fewer links than it has
 documents, which join its groups as all its links would.
 
@@ -39,13 +40,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, shingle_sets, slices
 from quarry.operators.graph import component_of
-from quarry.operators.hot_keys import hot_limit, join_by_key
+from quarry.operators.hot_keys import filter_by_key, hot_limit, join_by_key
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
-TEXT_SLICE = 4 << 20
+TEXT_SLICE = 1 << 20
 DEALS = 40  # times that a set is dealt anew if too many of its blocks stay empty
 
+TILE = ["family", "size", "a", "b"]  # what names a tile
 MIDDLING = 0.5  # size of a rather small set that meets others in a band, as a share of the band's largest
 
 #: Largest size of each band: 1, 2, 3, 4, 6, 9, 14, 22, ... each about 1.6 times the last.
@@ -121,43 +123,32 @@ def _sets_table(texts: DataFrame, n: int) -> DataFrame:
             for rows, sets in _parts(batch, n):
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_identity, sets), pa.binary()),
+                     pa.array([int(np.frombuffer(_identity(s), np.int64)[0]) if len(s) else None for s in sets], pa.int64()),
                      pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())],
-                    names=["doc", "n_shingles", "whole", "sketch"])
+                    names=["doc", "n_shingles", "whole", "half", "sketch"])
 
-    return texts.mapInArrow(build, "doc bigint, n_shingles bigint, whole binary, sketch binary")
+    return texts.mapInArrow(build, "doc bigint, n_shingles bigint, whole binary, half bigint, sketch binary")
 
 
-def _stars(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
-    """Links (src, dst) that connect all sets that share a block, each by the smallest document that has it.
-
-    Texts are worked on in slices. Documents of a slice that share a block are linked there, and the first alone stands for the
-    block from then on. So a block that many documents share has at most one row for each slice in the exchange, and a
-    task holds the keys of one slice. Copies in other slices do no harm: they share all blocks."""
+def _shared_blocks(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
+    """(family, half): the sets that share a block, by the first half of their identity. Blocks that the same sets share are one
+    family. Texts are worked on in slices, so a task holds the keys of one slice."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, sets in _parts(batch, n):
-                firsts = {}  # each set's smallest document
-                for doc, own in zip(rows.column(0).to_pylist(), sets):
-                    if (same := _identity(own)) and (same not in firsts or doc < firsts[same][0]):
-                        firsts[same] = doc, own
-                if not firsts:
-                    continue
-                keys = [block_keys(own, least).view(np.int64) for _, own in firsts.values()]
-                key, doc = np.concatenate(keys), np.repeat(np.array([d for d, _ in firsts.values()], dtype=np.int64), [len(k) for k in keys])
-                order = np.lexsort((doc, key))
-                key, doc = key[order], doc[order]
-                first = np.concatenate([[True], key[1:] != key[:-1]])
-                to = doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
-                near = np.unique(np.column_stack([doc, to])[doc != to], axis=0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([key[first], mix(near[:, 0].view(np.uint64)).view(np.int64)])),
-                     pa.array(np.concatenate([doc[first], near[:, 0]])),
-                     pa.array(np.concatenate([doc[first], near[:, 1]]))], names=["block", "src", "dst"])
+            for _, sets in _parts(batch, n):
+                different = {_identity(own): own for own in sets if len(own)}
+                if different:
+                    keys = [block_keys(own, least).view(np.int64) for own in different.values()]
+                    own = np.frombuffer(b"".join(different), np.int64)[::2]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(own, [len(k) for k in keys]))],
+                                                     names=["block", "half"])
 
-    found = texts.mapInArrow(build, "block bigint, src bigint, dst bigint")
-    first = F.min("dst").over(Window.partitionBy("block"))
-    return found.select("src", F.when(F.col("src") == F.col("dst"), first).otherwise(F.col("dst")).alias("dst")).where("src != dst")
+    block = Window.partitionBy("block")
+    low, high = F.min("half").over(block), F.max("half").over(block)
+    every = F.sum(F.shiftrightunsigned(F.xxhash64("half"), 33)).over(block)
+    found = texts.mapInArrow(build, "block bigint, half bigint").select("half", low.alias("low"), high.alias("high"), every.alias("every"))
+    return found.where("low != high").select(F.xxhash64("low", "high", "every").alias("family"), "half").distinct()
 
 
 def _folded(sketches: list[bytes]) -> np.ndarray:
@@ -166,45 +157,56 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
 
 
-def tile_links(tile: pa.Table, least: Fraction, confirm: Callable[[int, int], bool] | None = None) -> pa.Table:
-    """Links (src, dst) that join the documents of a tile into the same groups as all its links would. Pairs are tested by
+def tile_links(tiles: pa.Table, least: Fraction, confirm: Callable[[int, int], bool] | None = None) -> pa.Table:
+    """Links (src, dst) that join the documents of each tile into the same groups as all its links would. Pairs are tested by
     their sketches, then by ``confirm``, which takes row numbers. A tile of two parts compares documents of different parts
     alone, and documents that are only guests from a lower size are not compared with each other."""
-    docs, part, guest = (np.asarray(tile[c]) for c in ("member", "part", "guest"))
-    sizes, sketches = np.asarray(tile["n_shingles"]), _folded(tile["sketch"].to_pylist())
-    order = np.argsort(sizes, kind="stable")
-    group, links, two = np.arange(len(docs)), [], part.min() != part.max()
-    for at, i in enumerate(order):
-        last = np.searchsorted(sizes, sizes[i] * least.denominator // least.numerator, side="right", sorter=order)
-        rest = order[at + 1:last]
-        rest = rest[(group[rest] != group[i]) & ~(guest[rest] & guest[i]) & ((part[rest] != part[i]) | (not two))]
-        if len(rest):
-            apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            for j in rest[apart <= most_different(sizes[rest] + sizes[i], least)]:
-                if group[j] != group[i] and (confirm is None or confirm(i, j)):
-                    links.append((int(docs[i]), int(docs[j])))
-                    group[group == group[j]] = group[i]
+    docs, parts, guests, sizes = (np.asarray(tiles[c]) for c in ("member", "part", "guest", "n_shingles"))
+    names, sketches, links = [np.asarray(tiles[c]) for c in TILE], tiles["sketch"].to_pylist(), []
+    order = np.lexsort((sizes, *names))
+    cuts = np.flatnonzero(np.any([name[order][1:] != name[order][:-1] for name in names], axis=0)) + 1
+    for rows in np.split(order, cuts):
+        size, part, guest, sketch = sizes[rows], parts[rows], guests[rows], _folded([sketches[i] for i in rows])
+        ends = np.searchsorted(size, size * least.denominator // least.numerator, side="right")
+        group, two = np.arange(len(rows)), part.min() != part.max()
+        for i, end in enumerate(ends):
+            rest = np.arange(i + 1, end)
+            rest = rest[(group[rest] != group[i]) & ~(guest[rest] & guest[i]) & ((part[rest] != part[i]) | (not two))]
+            if len(rest):
+                apart = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                for j in rest[apart <= most_different(size[rest] + size[i], least)]:
+                    if group[j] != group[i] and (confirm is None or confirm(rows[i], rows[j])):
+                        links.append((int(docs[rows[i]]), int(docs[rows[j]])))
+                        group[group == group[j]] = group[i]
     return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
 
-def _tiles(edges: DataFrame, sets: DataFrame, least: Fraction, shingles: int, documents: int) -> DataFrame:
-    """A row for each tile that a document of a family is in: member, n_shingles, sketch, part, guest, and the tile's name
-    (family, size, a, b). A part has about so many shingles or documents at most."""
+def _families(edges: DataFrame) -> DataFrame:
+    """(member, family) for all documents that ``edges`` join."""
     found = component_of(edges)
-    family = found.union(found.select("component", "component")).distinct().toDF("member", "family")
-    family = family.join(sets.select(F.col("doc").alias("member"), "n_shingles", "sketch"), "member")
+    return found.union(found.select("component", "component")).distinct().toDF("member", "family")
+
+
+def _tiles(family: DataFrame, sets: DataFrame, least: Fraction, shingles: int, documents: int) -> DataFrame:
+    """A row for each tile that a document of a family (member, family) is in: member, n_shingles, sketch, part, guest, and the
+    tile's name (family, size, a, b). A part has about so many shingles or documents at most. The tiles of small families are
+    worked on together: those of one ``bundle`` have about as many as a part."""
+    family = family.join(sets.select(F.col("doc").alias("member"), "n_shingles"), "member")
     weight = F.greatest(F.col("n_shingles") / shingles, F.lit(1 / documents))
+    bundles = int(family.agg(F.sum(weight)).first()[0] or 0) + 1
     whole = family.groupBy("family").agg((F.sum(weight) <= 1).alias("small"))
     # in a large family, a document meets those of its own size class and is a guest in the next
     own = F.floor(F.log("n_shingles") / log(1 / least) + 1e-9).cast("int")
     seat = lambda size, guest: F.struct(size.alias("size"), F.lit(guest).alias("guest"))
     seats = F.when(F.col("small"), F.array(seat(F.lit(-1), False))).otherwise(F.array(seat(own, False), seat(own + 1, True)))
-    family = family.join(whole, "family").select("member", "family", "n_shingles", "sketch", F.inline(seats))
+    family = family.join(whole, "family").select("member", "family", "n_shingles", F.inline(seats))
     parts = family.groupBy("family", "size").agg(F.ceil(F.sum(weight)).cast("int").alias("parts"))
     family = family.join(parts, ["family", "size"]).withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    return family.select("*", other).select("member", "n_shingles", "sketch", "part", "guest", "family", "size",
-                                            F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    tiles = family.select("*", other).select("member", "n_shingles", "part", "guest", "family", "size",
+                                             F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    bundle = F.when(F.col("size") < 0, F.pmod(F.xxhash64("family"), F.lit(bundles))).otherwise(F.xxhash64(*TILE))
+    return tiles.withColumn("bundle", bundle).join(sets.select(F.col("doc").alias("member"), "sketch"), "member")
 
 
 def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(4, 5), key: str = "doc_id",
@@ -215,14 +217,15 @@ def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("bigint").alias("member"), F.col(text).cast("binary").alias("text"))
     sets = _sets_table(texts, n).checkpoint()
-    texts, plain = texts.where("member is not null"), sets.where("doc is not null and whole is not null").select("doc", "n_shingles", "whole")
-    classes = plain.groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
+    texts, plain = texts.where("member is not null"), sets.where("doc is not null and whole is not null").select("doc", "n_shingles", "whole", "half")
+    classes = plain.groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"), F.min("half").alias("half"), F.count("*").alias("copies"))
     firsts = sets.join(classes, ["whole", "n_shingles", "doc"], "left_semi").dropDuplicates(["doc"])
-    stars = _stars(texts, n, similarity)
+    shared = _shared_blocks(texts, n, similarity).join(classes.select("half", F.col("doc").alias("member")), "half")
+    shared = shared.select("member", "family").distinct().checkpoint()
 
-    name, links = ["family", "size", "a", "b"], "src bigint, dst bigint"
-    near = _tiles(stars, firsts, similarity, 1 << 24, 4_000).groupBy(*name).applyInArrow(lambda tile: tile_links(tile, similarity), links)
-    tiles = _tiles(near.checkpoint(), firsts, similarity, 1 << 20, 2_000)
+    links = "src bigint, dst bigint"
+    near = _tiles(shared, firsts, similarity, 1 << 24, 4_000).groupBy("bundle").applyInArrow(lambda tile: tile_links(tile, similarity), links)
+    tiles = _tiles(_families(near), firsts, similarity, 1 << 20, 2_000).checkpoint()
 
     def compare(tile: pa.Table) -> pa.Table:
         own = shingle_sets(tile["text"].to_pylist(), n)
@@ -233,7 +236,7 @@ def link_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(
 
         return tile_links(tile, similarity, alike)
 
-    exact = texts.join(tiles, "member").groupBy(*name).applyInArrow(compare, links)
+    exact = filter_by_key(texts, tiles, "member", "left_semi").join(tiles, "member").groupBy("bundle").applyInArrow(compare, links)
     component = component_of(exact)
     groups = classes.join(component, classes["doc"] == component["node"], "left").select(
         "whole", "n_shingles", "copies", F.coalesce("component", "doc").alias("component_id"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from quarry.llm.decontamination import ItemIndex, find_items, weighted_similarity
-from quarry.llm.ngram_join import TEXT_SLICE, link_documents
+from quarry.llm.ngram_join import TEXT_SLICE, _shared_blocks, link_documents
 from quarry.llm.packing import _PartIds, pack_documents, plan_sequences
 from quarry.llm.preferences import CLOSE, OPEN, format_preferences
 from quarry.llm.sharding import copy_key, shard_rows
@@ -54,6 +54,19 @@ def test_links_equal_all_pairs(spark, n, least):
     assert len(got) == len(sets)
 
 
+def test_common_phrases_do_not_chain_unlike_texts(spark):
+    word = iter(range(10**6))
+    fresh = lambda n: [f"w{next(word)}" for _ in range(n)]
+    phrases = [fresh(24) for _ in range(121)]
+    rows = [(i, " ".join(phrases[i] + fresh(60) + phrases[i + 1])) for i in range(120)]  # each shares a phrase with the next
+    rows.append((500, rows[7][1] + " more"))
+    docs = spark.createDataFrame(rows, "member long, text string").coalesce(1)
+    met = _shared_blocks(docs.select("member", F.col("text").cast("binary")), 5, Fraction(4, 5)).groupBy("family").count()
+    assert 1 < met.count() and met.agg(F.max("count")).first()[0] <= 4
+    linked = link_documents(docs, key="member").where("component_id != member").collect()
+    assert [(r["member"], r["component_id"]) for r in linked] == [(500, 7)]
+
+
 def test_copies_in_any_order_keep_their_links(spark):
     base = [f"w{i}" for i in range(60)]
     text, near, long = " ".join(base), " ".join([*base[:-1], "other"]), "x" * (TEXT_SLICE + 1)  # the long one parts the two copies

@@ -7,6 +7,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from quarry.operators import hot_keys
 from quarry.plans import incidents
 from quarry.sources.incidents import INCIDENT_FEED_SCHEMA, current_incidents
 
@@ -36,3 +37,15 @@ def test_hot_id_and_hot_beat(spark):
     assert "partial_min" in plan
     top = incidents.top_beats(current_incidents(feed, ["beat"]), k=1).first()
     assert top["beat"] == "0823" and top["n"] == 1 + sum(1 for i in range(n) if i % 3 and i % 2)
+
+
+def test_wide_rows_stay_in_place_when_few_keys_filter_them(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 50 or None, "x" * i) for i in range(200)], "id long, text string")
+    keys = spark.createDataFrame([(i,) for i in (3, 3, 7, None, 99)], "id long")
+    for how, n in (("left_semi", 8), ("left_anti", 192)):
+        few = hot_keys.filter_by_key(rows, keys, "id", how)
+        assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(hot_keys, "MOST_SENT", 0)
+        many = hot_keys.filter_by_key(rows, keys, "id", how)
+        monkeypatch.undo()
+        assert few.count() == many.count() == n and few.exceptAll(many).isEmpty()
